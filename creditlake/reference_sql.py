@@ -1,0 +1,145 @@
+"""Reference SQL (DuckDB dialect) stating what the named queries return.
+
+Each constant is a self-contained statement over the raw feeds registered as
+views under their table names. They are written for clarity, not speed, and
+serve as the independent statement of the results the Spark plans must
+reproduce.
+"""
+
+from __future__ import annotations
+
+
+def parse_date(c: str) -> str:
+    """Feed date text to DATE: ``yyyy-MM-dd`` or ``M/d/yyyy``; anything else NULL."""
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END)"
+    )
+
+
+def plain_number(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"THEN TRY_CAST(trim({c}) AS DOUBLE) END)"
+    )
+
+
+def run_month(c: str, start: str = "2023-01-01", end: str = "2024-12-01") -> str:
+    return f"({c} BETWEEN DATE '{start}' AND DATE '{end}' AND day({c}) = 1)"
+
+
+MONTHS_2023_2024 = (
+    "(SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS m)"
+)
+
+BRONZE_LOANS_CTE = f"""
+bronze_loans AS (
+  SELECT loan_id, Customer_ID, {parse_date('loan_start_date')} AS loan_start_date, tenure, installment_num,
+         loan_amt, due_amt, paid_amt, overdue_amt, balance, {parse_date('snapshot_date')} AS snapshot_date
+  FROM loan_daily
+  WHERE {run_month(parse_date('snapshot_date'))}
+)"""
+
+SILVER_LOANS_CTE = f"""{BRONZE_LOANS_CTE},
+silver_missed AS (
+  SELECT *, installment_num AS mob,
+         TRY_CAST(ceil(round(overdue_amt / nullif(due_amt, 0), 9)) AS INTEGER) AS installments_missed
+  FROM bronze_loans
+),
+silver_filled AS (
+  SELECT loan_id, Customer_ID, loan_start_date, coalesce(tenure, 0) AS tenure,
+         coalesce(installment_num, 0) AS installment_num, coalesce(loan_amt, 0) AS loan_amt,
+         coalesce(due_amt, 0) AS due_amt, coalesce(paid_amt, 0) AS paid_amt,
+         coalesce(overdue_amt, 0) AS overdue_amt, coalesce(balance, 0) AS balance, snapshot_date,
+         coalesce(mob, 0) AS mob, coalesce(installments_missed, 0) AS installments_missed
+  FROM silver_missed
+),
+silver_loans AS (
+  SELECT *, CASE WHEN overdue_amt > 0 THEN CAST(date_diff('day', first_missed_date, snapshot_date) AS INTEGER)
+                 ELSE 0 END AS dpd
+  FROM (SELECT *, CASE WHEN installments_missed > 0
+                       THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date
+        FROM silver_filled)
+)"""
+
+LABELS_CTE = f"""{SILVER_LOANS_CTE},
+labels AS (
+  SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label,
+         '30dpd_6mob' AS label_def, snapshot_date
+  FROM silver_loans WHERE mob = 6
+)"""
+
+BRONZE_LOAN_BACKFILL = f"""WITH {BRONZE_LOANS_CTE}
+SELECT * FROM bronze_loans"""
+
+BRONZE_LOAN_SNAPSHOT = f"""
+SELECT loan_id, Customer_ID, {parse_date('loan_start_date')} AS loan_start_date, tenure, installment_num,
+       loan_amt, due_amt, paid_amt, overdue_amt, balance, {parse_date('snapshot_date')} AS snapshot_date
+FROM loan_daily WHERE {parse_date('snapshot_date')} = DATE '2024-06-01'"""
+
+SILVER_LOAN = f"""WITH {SILVER_LOANS_CTE}
+SELECT loan_id, Customer_ID, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt,
+       balance, snapshot_date, mob, installments_missed, first_missed_date, dpd
+FROM silver_loans"""
+
+GOLD_LABEL_STORE = f"""WITH {LABELS_CTE}
+SELECT * FROM labels"""
+
+DEFAULT_RATE_BY_MONTH = f"""WITH {LABELS_CTE}
+SELECT snapshot_date, count(*) AS loans, CAST(sum(label) AS BIGINT) AS defaults,
+       sum(label) / count(*) AS default_rate
+FROM labels GROUP BY snapshot_date ORDER BY snapshot_date"""
+
+MONTH_SPINE = f"""
+SELECT s.m AS snapshot_date, CAST(coalesce(c.n, 0) AS BIGINT) AS loan_rows
+FROM {MONTHS_2023_2024} s
+LEFT JOIN (SELECT date_trunc('month', {parse_date('snapshot_date')}) AS m, count(*) AS n
+           FROM loan_daily GROUP BY 1) c ON c.m = s.m
+ORDER BY 1"""
+
+BRONZE_CLICKSTREAM_BACKFILL = f"""
+SELECT Customer_ID, {parse_date('snapshot_date')} AS snapshot_date, {', '.join(f'fe_{j}' for j in range(1, 21))}
+FROM clickstream_monthly WHERE {run_month(parse_date('snapshot_date'))}"""
+
+
+def latest_as_of_sql(table: str, values: list[str], key: str = "Customer_ID") -> str:
+    order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
+    cols = ", ".join(values)
+    return f"""
+WITH h AS (SELECT {key}, {cols}, {parse_date('snapshot_date')} AS snapshot_date FROM {table}),
+ranked AS (
+  SELECT h.*, s.m AS processing_date,
+         row_number() OVER (PARTITION BY h.{key}, s.m ORDER BY h.snapshot_date DESC, {order}) AS rn
+  FROM h JOIN {MONTHS_2023_2024} s ON h.snapshot_date <= s.m
+)
+SELECT {key}, {cols}, snapshot_date, processing_date FROM ranked WHERE rn = 1"""
+
+
+ATTRIBUTE_VALUES = ["Name", "Age", "SSN", "Occupation"]
+FINANCIAL_VALUES = [
+    "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card", "Interest_Rate",
+    "Num_of_Loan", "Type_of_Loan", "Delay_from_due_date", "Num_of_Delayed_Payment", "Changed_Credit_Limit",
+    "Num_Credit_Inquiries", "Credit_Mix", "Outstanding_Debt", "Credit_Utilization_Ratio", "Credit_History_Age",
+    "Payment_of_Min_Amount", "Total_EMI_per_month", "Amount_invested_monthly", "Payment_Behaviour",
+    "Monthly_Balance",
+]
+BRONZE_ATTRIBUTES_ASOF = latest_as_of_sql("attribute_history", ATTRIBUTE_VALUES)
+BRONZE_FINANCIALS_ASOF = latest_as_of_sql("financial_history", FINANCIAL_VALUES)
+
+LOAN_MARTS_PREFIX = f"WITH {SILVER_LOANS_CTE}\n"
+
+BAD_RATE_BY_MOB = LOAN_MARTS_PREFIX + """
+SELECT mob, count(*) AS loans, avg(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END) AS bad_rate
+FROM silver_loans WHERE loan_start_date < DATE '2024-01-01' GROUP BY mob ORDER BY mob"""
+
+MATURED_LOAN_OUTCOMES = LOAN_MARTS_PREFIX + """
+SELECT loan_id, Customer_ID, snapshot_date, dpd, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS dpd_flag
+FROM silver_loans WHERE loan_start_date < DATE '2024-01-01' AND installment_num = 10"""
+
+DISTINCT_MOBS = LOAN_MARTS_PREFIX + "SELECT DISTINCT snapshot_date, mob FROM silver_loans"
+
+VINTAGE_BAD_RATE = LOAN_MARTS_PREFIX + """
+SELECT loan_start_date AS vintage, mob, count(*) AS loans, avg(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END) AS bad_rate
+FROM silver_loans WHERE loan_start_date IS NOT NULL GROUP BY 1, 2"""
