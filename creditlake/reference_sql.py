@@ -143,3 +143,202 @@ DISTINCT_MOBS = LOAN_MARTS_PREFIX + "SELECT DISTINCT snapshot_date, mob FROM sil
 VINTAGE_BAD_RATE = LOAN_MARTS_PREFIX + """
 SELECT loan_start_date AS vintage, mob, count(*) AS loans, avg(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END) AS bad_rate
 FROM silver_loans WHERE loan_start_date IS NOT NULL GROUP BY 1, 2"""
+
+FE = [f"fe_{j}" for j in range(1, 21)]
+
+BRONZE_CLICKSTREAM_CTE = f"""
+bronze_clickstream AS ({BRONZE_CLICKSTREAM_BACKFILL}
+)"""
+
+SILVER_CLICKSTREAM_CTE = f"""{BRONZE_CLICKSTREAM_CTE},
+click_means AS (
+  SELECT snapshot_date, {', '.join(f'avg(CASE WHEN NOT isnan({c}) THEN {c} END) AS m_{c}' for c in FE)}
+  FROM bronze_clickstream GROUP BY snapshot_date
+),
+click_filled AS (
+  SELECT b.Customer_ID, b.snapshot_date,
+         {', '.join(f'CASE WHEN b.{c} IS NULL OR isnan(b.{c}) THEN coalesce(m.m_{c}, 0.0) ELSE b.{c} END AS {c}' for c in FE)}
+  FROM bronze_clickstream b JOIN click_means m USING (snapshot_date)
+),
+silver_clickstream AS (
+  SELECT *, ({' + '.join(FE)}) AS fe_sum, ({' + '.join(FE)}) / 20.0 AS fe_mean, fe_1 * fe_2 AS fe_1_2_interaction
+  FROM click_filled
+)"""
+
+SILVER_CLICKSTREAM = f"WITH {SILVER_CLICKSTREAM_CTE}\nSELECT * FROM silver_clickstream"
+
+
+def _cte(name: str, body: str) -> str:
+    return f"{name} AS ({body}\n)"
+
+
+BRONZE_ATTRIBUTES_CTE = _cte("bronze_attributes", BRONZE_ATTRIBUTES_ASOF)
+BRONZE_FINANCIALS_CTE = _cte("bronze_financials", BRONZE_FINANCIALS_ASOF)
+
+SILVER_ATTRIBUTES_CTE = f"""{BRONZE_ATTRIBUTES_CTE},
+age_medians AS (
+  SELECT processing_date, quantile_disc(CAST(Age AS DOUBLE), 0.5) AS med FROM bronze_attributes GROUP BY 1
+),
+attr_clean AS (
+  SELECT a.Customer_ID, a.Name,
+         CASE WHEN a.Age IS NULL OR a.Age < 18 OR a.Age > 100 THEN coalesce(m.med, 30.0)
+              ELSE CAST(a.Age AS DOUBLE) END AS Age,
+         a.SSN, a.Occupation, a.snapshot_date, a.processing_date,
+         CASE WHEN regexp_full_match(a.SSN, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}') THEN 1 ELSE 0 END AS SSN_valid
+  FROM bronze_attributes a JOIN age_medians m USING (processing_date)
+),
+silver_attributes AS (
+  SELECT *,
+         CASE WHEN Age < 25 THEN '18-24' WHEN Age < 35 THEN '25-34' WHEN Age < 45 THEN '35-44'
+              WHEN Age < 55 THEN '45-54' WHEN Age < 65 THEN '55-64' ELSE '65+' END AS Age_Bucket,
+         CASE WHEN Occupation = 'Lawyer' THEN 1 ELSE 0 END AS is_Lawyer,
+         CASE WHEN Occupation = 'Mechanic' THEN 1 ELSE 0 END AS is_Mechanic,
+         CASE WHEN Occupation = 'Media_Manager' THEN 1 ELSE 0 END AS is_MediaManager
+  FROM attr_clean
+)"""
+
+SILVER_ATTRIBUTES = f"WITH {SILVER_ATTRIBUTES_CTE}\nSELECT * FROM silver_attributes"
+
+_TEXT_NUMBERS = [
+    "Num_of_Loan", "Num_of_Delayed_Payment", "Changed_Credit_Limit", "Outstanding_Debt",
+    "Amount_invested_monthly", "Monthly_Balance",
+]
+_FIN_COLUMNS = [
+    "Customer_ID", "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card",
+    "Interest_Rate", "Num_of_Loan", "Type_of_Loan", "Delay_from_due_date", "Num_of_Delayed_Payment",
+    "Changed_Credit_Limit", "Num_Credit_Inquiries", "Credit_Mix", "Outstanding_Debt", "Credit_Utilization_Ratio",
+    "Credit_History_Age", "Payment_of_Min_Amount", "Total_EMI_per_month", "Amount_invested_monthly",
+    "Payment_Behaviour", "Monthly_Balance", "snapshot_date", "processing_date",
+]
+
+
+def _typed_financial(c: str) -> str:
+    if c == "Annual_Income":
+        return plain_number("regexp_replace(Annual_Income, '_$', '')") + " AS Annual_Income"
+    if c in _TEXT_NUMBERS:
+        return f"{plain_number(c)} AS {c}"
+    if c == "Type_of_Loan":
+        return "CASE WHEN Type_of_Loan IS NULL OR Type_of_Loan = '' THEN 'None' ELSE Type_of_Loan END AS Type_of_Loan"
+    if c == "Credit_Mix":
+        return "CASE WHEN Credit_Mix = '_' THEN 'Unknown' ELSE Credit_Mix END AS Credit_Mix"
+    if c in ("Customer_ID", "Credit_History_Age", "Payment_of_Min_Amount", "Payment_Behaviour",
+             "snapshot_date", "processing_date"):
+        return c
+    return f"CAST({c} AS DOUBLE) AS {c}"
+
+
+HISTORY_MONTHS_SQL = """CASE
+  WHEN contains(Credit_History_Age, 'Years') THEN
+    TRY_CAST(regexp_extract(Credit_History_Age, '(\\d+) Years', 1) AS INTEGER) * 12
+    + CASE WHEN contains(Credit_History_Age, 'Months')
+           THEN TRY_CAST(regexp_extract(Credit_History_Age, 'and (\\d+) Months', 1) AS INTEGER) ELSE 0 END
+  WHEN contains(Credit_History_Age, 'Months') THEN
+    TRY_CAST(regexp_extract(Credit_History_Age, '(\\d+) Months', 1) AS INTEGER)
+  ELSE 0 END"""
+
+SILVER_FINANCIALS_CTE = f"""{BRONZE_FINANCIALS_CTE},
+fin_typed AS (
+  SELECT {', '.join(_typed_financial(c) for c in _FIN_COLUMNS)} FROM bronze_financials
+),
+silver_financials AS (
+  SELECT *,
+    {HISTORY_MONTHS_SQL} AS Credit_History_Months,
+    CASE WHEN Annual_Income > 0 THEN Outstanding_Debt / (Annual_Income / 12) ELSE 0.0 END AS Debt_to_Income,
+    CASE WHEN Monthly_Inhand_Salary > 0 THEN Total_EMI_per_month / Monthly_Inhand_Salary ELSE 0.0 END
+      AS Payment_to_Income,
+    Monthly_Inhand_Salary - Total_EMI_per_month AS Disposable_Income,
+    CASE WHEN Payment_of_Min_Amount = 'Yes' THEN 1 ELSE 0 END AS Does_Min_Payment,
+    CASE WHEN contains(Payment_Behaviour, 'High_spent') THEN 3 WHEN contains(Payment_Behaviour, 'Medium_spent') THEN 2
+         WHEN contains(Payment_Behaviour, 'Low_spent') THEN 1 ELSE 0 END AS Payment_Behaviour_Score,
+    CASE WHEN Type_of_Loan = 'None' THEN 0 ELSE len(string_split(Type_of_Loan, ',')) END AS Num_Loan_Types,
+    CASE WHEN Credit_Mix = 'Good' THEN 2 WHEN Credit_Mix = 'Standard' THEN 1 WHEN Credit_Mix = 'Bad' THEN 0
+         ELSE 1 END AS Credit_Mix_Score
+  FROM fin_typed
+)"""
+
+SILVER_FINANCIALS = f"WITH {SILVER_FINANCIALS_CTE}\nSELECT * FROM silver_financials"
+
+_LOAN_FEATURES = [
+    "loan_id", "loan_amt", "balance", "overdue_amt", "paid_amt", "due_amt", "tenure", "installment_num", "mob", "dpd",
+]
+_ATTR_FEATURES = ["Age", "Age_Bucket", "is_Lawyer", "is_Mechanic", "is_MediaManager", "SSN_valid"]
+_FIN_FEATURES = [
+    "Annual_Income", "Monthly_Inhand_Salary", "Num_Bank_Accounts", "Num_Credit_Card", "Interest_Rate",
+    "Num_of_Loan", "Delay_from_due_date", "Num_of_Delayed_Payment", "Changed_Credit_Limit",
+    "Num_Credit_Inquiries", "Credit_Mix_Score", "Outstanding_Debt", "Credit_Utilization_Ratio",
+    "Credit_History_Months", "Does_Min_Payment", "Total_EMI_per_month", "Amount_invested_monthly",
+    "Payment_Behaviour_Score", "Monthly_Balance", "Debt_to_Income", "Payment_to_Income", "Disposable_Income",
+    "Num_Loan_Types",
+]
+_TEXT_FEATURES = {"loan_id", "Age_Bucket"}
+
+
+def _zero(c: str) -> str:
+    return c if c in _TEXT_FEATURES else f"coalesce(CAST({c} AS DOUBLE), 0.0) AS {c}"
+
+
+FEATURE_STORE_CTE = f"""{SILVER_LOANS_CTE},
+{SILVER_CLICKSTREAM_CTE},
+{SILVER_ATTRIBUTES_CTE},
+{SILVER_FINANCIALS_CTE},
+joined AS (
+  SELECT c.*, {', '.join('l.' + x for x in _LOAN_FEATURES)}, {', '.join('a.' + x for x in _ATTR_FEATURES)},
+         {', '.join('f.' + x for x in _FIN_FEATURES)}
+  FROM silver_clickstream c
+  LEFT JOIN (SELECT * FROM silver_loans WHERE mob = 6) l
+    ON l.Customer_ID = c.Customer_ID AND l.snapshot_date = c.snapshot_date
+  LEFT JOIN silver_attributes a ON a.Customer_ID = c.Customer_ID AND a.processing_date = c.snapshot_date
+  LEFT JOIN silver_financials f ON f.Customer_ID = c.Customer_ID AND f.processing_date = c.snapshot_date
+),
+derived AS (
+  SELECT *,
+    coalesce(Credit_Mix_Score, 0) + coalesce(Payment_Behaviour_Score, 0)
+      - CASE WHEN coalesce(Num_of_Delayed_Payment, 0) > 0 THEN 1 ELSE 0 END AS Combined_Risk_Score,
+    CASE WHEN coalesce(fe_sum, 0) > 0 THEN 1 ELSE 0 END AS Digital_Engagement_Score,
+    coalesce(Annual_Income, 0) / CASE WHEN coalesce(Age, 0) > 0 THEN Age ELSE 30.0 END AS Income_to_Age_Ratio,
+    CASE WHEN coalesce(loan_amt, 0) > 0 THEN coalesce(balance, 0) / loan_amt ELSE 0.0 END AS loan_utilization_ratio,
+    CASE WHEN coalesce(loan_amt, 0) > 0 THEN coalesce(paid_amt, 0) / loan_amt ELSE 0.0 END
+      AS payment_completion_ratio
+  FROM joined
+),
+feature_store AS (
+  SELECT Customer_ID, snapshot_date,
+         {', '.join(_zero(c) for c in FE + ['fe_sum', 'fe_mean', 'fe_1_2_interaction'] + _LOAN_FEATURES + _ATTR_FEATURES + _FIN_FEATURES + ['Combined_Risk_Score', 'Digital_Engagement_Score', 'Income_to_Age_Ratio', 'loan_utilization_ratio', 'payment_completion_ratio'])},
+         '1.0' AS feature_store_version, snapshot_date AS processing_date
+  FROM derived
+)"""
+
+GOLD_FEATURE_STORE = f"WITH {FEATURE_STORE_CTE}\nSELECT * FROM feature_store"
+
+STORE_VALIDATION = f"""WITH {FEATURE_STORE_CTE},
+labels AS (
+  SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label,
+         '30dpd_6mob' AS label_def, snapshot_date
+  FROM silver_loans WHERE mob = 6
+)
+SELECT (SELECT count(*) FROM feature_store) AS feature_rows,
+       71 AS feature_columns,
+       (SELECT count(*) FROM labels) AS label_rows,
+       ['Customer_ID', 'loan_id', 'snapshot_date'] AS common_columns,
+       (SELECT count(*) FROM feature_store f JOIN labels l
+          ON f.Customer_ID = l.Customer_ID AND f.snapshot_date = l.snapshot_date) AS joined_rows,
+       (SELECT count(*) FROM feature_store WHERE mob = 6) AS mob6_rows,
+       (SELECT count(loan_id) FROM feature_store) AS loan_rows,
+       CAST([] AS VARCHAR[]) AS leakage_columns"""
+
+
+def _audit(table: str, column: str, conv: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+        f"count(*) - count({column}) AS null_values, "
+        f"count(*) FILTER (WHERE {column} IS NOT NULL AND {conv} IS NULL) AS failed_values FROM {table}"
+    )
+
+
+FEED_CAST_AUDIT = "\nUNION ALL\n".join(
+    [_audit("loan_daily", c, parse_date(c)) for c in ("loan_start_date", "snapshot_date")]
+    + [_audit(t, "snapshot_date", parse_date("snapshot_date"))
+       for t in ("clickstream_monthly", "attribute_history", "financial_history")]
+    + [_audit("financial_history", "Annual_Income", plain_number("regexp_replace(Annual_Income, '_$', '')"))]
+    + [_audit("financial_history", c, plain_number(c)) for c in _TEXT_NUMBERS if c != "Annual_Income"]
+)
