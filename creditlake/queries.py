@@ -182,3 +182,212 @@ def distinct_mobs(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def vintage_bad_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
     return marts.vintage_bad_rate(_silver_loans(spark, landing_dir))
+
+
+# ---------------------------------------------------------------- enhanced loans
+
+from creditlake.plans import enhanced  # noqa: E402
+
+
+def calendar_mob(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Calendar months on book beside the delivered instalment number."""
+    df = enhanced.with_calendar_mob(_bronze_loans(spark, landing_dir))
+    return df.select(
+        "loan_id", "Customer_ID", "snapshot_date", "loan_start_date", "installment_num", "months_diff",
+        F.col("calendar_mob").alias("mob"),
+    )
+
+
+def schedule_dpd(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days past the scheduled due date of a 30-day instalment cycle."""
+    df = enhanced.with_schedule_dpd(_bronze_loans(spark, landing_dir), "dpd")
+    return df.select("loan_id", "Customer_ID", "snapshot_date", "installment_num", "overdue_amt", "dpd")
+
+
+def loan_progress(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_loan_progress(_silver_loans(spark, landing_dir))
+    return df.select(
+        "loan_id", "Customer_ID", "snapshot_date", "installment_completion_pct", "payment_completion_pct",
+        "monthly_installment", "debt_burden_pct", "remaining_installments",
+    )
+
+
+def payment_discipline(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_payment_discipline(_silver_loans(spark, landing_dir))
+    return df.select(
+        "loan_id", "Customer_ID", "snapshot_date", "has_missed_payment", "has_overdue_amt", "paid_to_due_ratio"
+    )
+
+
+def loan_health(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_loan_health(enhanced.with_payment_discipline(_silver_loans(spark, landing_dir)))
+    return df.select("loan_id", "Customer_ID", "snapshot_date", "loan_health_score", "risk_level")
+
+
+def silver_loan_enhanced(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """Enhanced silver loans for the run months, written partitioned by month."""
+    store = _store(spark, "enhanced_datamart", landing_dir)
+    b = jobs.write_bronze_loans(store, Feeds(spark, landing_dir), list(months))
+    return store.write(enhanced.silver_loans_enhanced(b), "silver", "loan_daily_enhanced", "snapshot_date", list(months))
+
+
+# ---------------------------------------------------------------- enhanced clickstream
+
+
+def _silver_clickstream(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    b = bronze.bronze_clickstream(Feeds(spark, landing_dir).clickstream_monthly, list(months))
+    return silver.silver_clickstream(b)
+
+
+def clickstream_row_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_row_stats(_silver_clickstream(spark, landing_dir))
+    return df.select(
+        "Customer_ID", "snapshot_date", "fe_std", "fe_min", "fe_max", "fe_range", "fe_3_4_interaction",
+        "fe_sum_positive", "fe_sum_negative", "fe_count_positive", "fe_count_negative",
+    )
+
+
+def engagement_indicators(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_engagement(enhanced.with_row_stats(_silver_clickstream(spark, landing_dir)))
+    return df.select("Customer_ID", "snapshot_date", "high_engagement", "engagement_variability")
+
+
+def silver_clickstream_enhanced(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    store = _store(spark, "enhanced_datamart", landing_dir)
+    b = store.write(
+        bronze.bronze_clickstream(Feeds(spark, landing_dir).clickstream_monthly, list(months)),
+        "bronze", "clickstream", "snapshot_date", list(months),
+    )
+    return store.write(
+        enhanced.silver_clickstream_enhanced(b), "silver", "clickstream_enhanced", "snapshot_date", list(months)
+    )
+
+
+# ---------------------------------------------------------------- enhanced attributes and financials
+
+
+def _silver_attributes(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    b = bronze.bronze_latest_state(Feeds(spark, landing_dir).attribute_history, list(months))
+    return silver.silver_attributes(b)
+
+
+def _silver_financials(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    b = bronze.bronze_latest_state(Feeds(spark, landing_dir).financial_history, list(months))
+    return silver.silver_financials(b)
+
+
+OCCUPATION_FLAG_COLUMNS = [
+    "is_young_adult", "is_middle_aged", "is_senior", "is_Lawyer", "is_Mechanic", "is_Media_Manager", "is_Doctor",
+    "is_Engineer", "is_Teacher", "is_Manager", "occupation_risk_score",
+]
+
+
+def occupation_life_stage_flags(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_life_stage_and_occupation(_silver_attributes(spark, landing_dir))
+    return df.select("Customer_ID", "processing_date", *OCCUPATION_FLAG_COLUMNS)
+
+
+def silver_attributes_enhanced(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    store = _store(spark, "enhanced_datamart", landing_dir)
+    b = store.write(
+        bronze.bronze_latest_state(Feeds(spark, landing_dir).attribute_history, list(months)),
+        "bronze", "attributes", "processing_date", list(months),
+    )
+    return store.write(
+        enhanced.silver_attributes_enhanced(b), "silver", "attributes_enhanced", "processing_date", list(months)
+    )
+
+
+def extract_numeric_prefix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from creditlake.functions.text import extract_numeric_prefix as prefix
+
+    df = Feeds(spark, landing_dir).financial_history
+    return df.select(
+        "Customer_ID", "snapshot_date", "Annual_Income", prefix(F.col("Annual_Income")).alias("annual_income_value")
+    )
+
+
+def financial_flags_enhanced(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_investment_and_delay_flags(_silver_financials(spark, landing_dir))
+    return df.select(
+        "Customer_ID", "processing_date", "investment_to_income_ratio", "has_overdue_amt", "has_missed_payment"
+    )
+
+
+def loan_type_multi_hot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from creditlake.functions.financials import LOAN_KINDS, loan_kind_column
+
+    df = enhanced.with_loan_kind_flags(_silver_financials(spark, landing_dir))
+    return df.select("Customer_ID", "processing_date", *[loan_kind_column(k) for k in LOAN_KINDS])
+
+
+def proxy_loan_columns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.proxy_loan_columns(_silver_financials(spark, landing_dir))
+    return df.select(
+        "Customer_ID", "processing_date", "loan_amt", "installment_num", "overdue_amt", "balance",
+        "installments_missed", *[c.lower() for c in enhanced.LOWER_CASE_RENAMES],
+    )
+
+
+def financial_health_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    df = enhanced.with_financial_health(_silver_financials(spark, landing_dir))
+    return df.select(
+        "Customer_ID", "processing_date", "financial_stress_score", "credit_diversity_score",
+        "payment_reliability_score",
+    )
+
+
+def silver_financials_enhanced(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    store = _store(spark, "enhanced_datamart", landing_dir)
+    b = store.write(
+        bronze.bronze_latest_state(Feeds(spark, landing_dir).financial_history, list(months)),
+        "bronze", "financials", "processing_date", list(months),
+    )
+    return store.write(
+        enhanced.silver_financials_enhanced(b), "silver", "financials_enhanced", "processing_date", list(months)
+    )
+
+
+def latest_state_unbounded(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each customer's newest attribute record over the whole history."""
+    return enhanced.latest_state_unbounded(Feeds(spark, landing_dir).attribute_history)
+
+
+def fill_by_type(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from creditlake.operators.fill import fill_by_type as fill
+
+    return fill(_silver_financials(spark, landing_dir))
+
+
+def comprehensive_risk_score(spark: SparkSession, landing_dir: str) -> DataFrame:
+    occupation = enhanced.with_life_stage_and_occupation(_silver_attributes(spark, landing_dir))
+    return enhanced.comprehensive_risk_score(_silver_financials(spark, landing_dir), occupation)
+
+
+# ---------------------------------------------------------------- enhanced gold
+
+
+def _enhanced_silvers(spark: SparkSession, landing_dir: str, months: list) -> tuple:
+    loans = silver_loan_enhanced(spark, landing_dir, months)
+    click = silver_clickstream_enhanced(spark, landing_dir, months)
+    attrs = silver_attributes_enhanced(spark, landing_dir, months)
+    fins = silver_financials_enhanced(spark, landing_dir, months)
+    return loans, click, attrs, fins
+
+
+def loan_feature_join(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """Each month's six-month loans with that month's clickstream and as-of attributes and financials."""
+    return enhanced.loan_feature_join(*_enhanced_silvers(spark, landing_dir, list(months)))
+
+
+def gold_feature_store_enhanced(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    store = _store(spark, "enhanced_datamart", landing_dir)
+    joined = enhanced.loan_feature_join(*_enhanced_silvers(spark, landing_dir, list(months)))
+    gold_df = enhanced.gold_feature_store_enhanced(joined)
+    return store.write(gold_df, "gold", "feature_store_enhanced", "snapshot_date", list(months))
+
+
+def enhanced_datamart_backfill(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """The four raw feeds through the enhanced bronze and silver layers into the
+    enhanced feature store, for the run months."""
+    return gold_feature_store_enhanced(spark, landing_dir, months)

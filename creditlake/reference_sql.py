@@ -342,3 +342,175 @@ FEED_CAST_AUDIT = "\nUNION ALL\n".join(
     + [_audit("financial_history", "Annual_Income", plain_number("regexp_replace(Annual_Income, '_$', '')"))]
     + [_audit("financial_history", c, plain_number(c)) for c in _TEXT_NUMBERS if c != "Annual_Income"]
 )
+
+# ---------------------------------------------------------------- enhanced
+
+CALENDAR_MOB = f"""WITH {BRONZE_LOANS_CTE}
+SELECT loan_id, Customer_ID, snapshot_date, loan_start_date, installment_num,
+       CAST(date_diff('month', loan_start_date, snapshot_date) AS DOUBLE) AS months_diff,
+       CAST(date_diff('month', loan_start_date, snapshot_date) AS INTEGER) AS mob
+FROM bronze_loans"""
+
+SCHEDULE_DPD = f"""WITH {BRONZE_LOANS_CTE}
+SELECT loan_id, Customer_ID, snapshot_date, installment_num, overdue_amt,
+       CASE WHEN overdue_amt > 0 THEN CAST(date_diff('day',
+            CAST(loan_start_date + (30 * (installment_num - 1)) AS DATE), snapshot_date) AS INTEGER)
+            ELSE 0 END AS dpd
+FROM bronze_loans"""
+
+LOAN_PROGRESS = LOAN_MARTS_PREFIX + """
+SELECT loan_id, Customer_ID, snapshot_date,
+       CASE WHEN tenure > 0 THEN installment_num / tenure * 100 ELSE 0.0 END AS installment_completion_pct,
+       CASE WHEN loan_amt > 0 THEN (loan_amt - balance) / loan_amt * 100 ELSE 0.0 END AS payment_completion_pct,
+       loan_amt / nullif(tenure, 0) AS monthly_installment,
+       CASE WHEN loan_amt > 0 THEN loan_amt / nullif(tenure, 0) / loan_amt * 100 ELSE 0.0 END AS debt_burden_pct,
+       tenure - installment_num AS remaining_installments
+FROM silver_loans"""
+
+_DISCIPLINE = """CASE WHEN dpd > 0 THEN 1 ELSE 0 END AS has_missed_payment,
+       CASE WHEN overdue_amt > 0 THEN 1 ELSE 0 END AS has_overdue_amt,
+       CASE WHEN due_amt > 0 THEN paid_amt / due_amt ELSE 1.0 END AS paid_to_due_ratio"""
+
+PAYMENT_DISCIPLINE = LOAN_MARTS_PREFIX + f"""
+SELECT loan_id, Customer_ID, snapshot_date, {_DISCIPLINE}
+FROM silver_loans"""
+
+LOAN_HEALTH = LOAN_MARTS_PREFIX + f"""
+SELECT loan_id, Customer_ID, snapshot_date, loan_health_score,
+       CASE WHEN loan_health_score >= 8 THEN 'Low' WHEN loan_health_score >= 5 THEN 'Medium' ELSE 'High' END
+         AS risk_level
+FROM (
+  SELECT *, CAST(10 - CASE WHEN overdue_amt > 0 THEN 3 ELSE 0 END
+            - CASE WHEN dpd > 30 THEN 4 WHEN dpd > 15 THEN 2 WHEN dpd > 0 THEN 1 ELSE 0 END
+            - CASE WHEN paid_to_due_ratio < 0.5 THEN 3 WHEN paid_to_due_ratio < 0.8 THEN 1 ELSE 0 END AS INTEGER)
+            AS loan_health_score
+  FROM (SELECT *, {_DISCIPLINE} FROM silver_loans)
+)"""
+
+_ROW_STATS = f"""
+  sqrt(({' + '.join(f'pow({c} - fe_mean, 2)' for c in FE)}) / 20.0) AS fe_std,
+  least({', '.join(FE)}) AS fe_min, greatest({', '.join(FE)}) AS fe_max,
+  greatest({', '.join(FE)}) - least({', '.join(FE)}) AS fe_range,
+  fe_3 * fe_4 AS fe_3_4_interaction,
+  ({' + '.join(f'CASE WHEN {c} > 0 THEN {c} ELSE 0.0 END' for c in FE)}) AS fe_sum_positive,
+  ({' + '.join(f'CASE WHEN {c} < 0 THEN {c} ELSE 0.0 END' for c in FE)}) AS fe_sum_negative,
+  ({' + '.join(f'CASE WHEN {c} > 0 THEN 1 ELSE 0 END' for c in FE)}) AS fe_count_positive,
+  ({' + '.join(f'CASE WHEN {c} < 0 THEN 1 ELSE 0 END' for c in FE)}) AS fe_count_negative"""
+
+ENHANCED_CLICKSTREAM_CTE = f"""{SILVER_CLICKSTREAM_CTE},
+click_stats AS (SELECT *, {_ROW_STATS} FROM silver_clickstream),
+click_enhanced AS (
+  SELECT *, CASE WHEN fe_sum > 1.5 * fe_mean THEN 1 ELSE 0 END AS high_engagement,
+         fe_std / CASE WHEN fe_mean = 0 THEN 1.0 ELSE fe_mean END AS engagement_variability
+  FROM click_stats
+)"""
+
+CLICKSTREAM_ROW_STATS = f"""WITH {ENHANCED_CLICKSTREAM_CTE}
+SELECT Customer_ID, snapshot_date, fe_std, fe_min, fe_max, fe_range, fe_3_4_interaction, fe_sum_positive,
+       fe_sum_negative, fe_count_positive, fe_count_negative FROM click_enhanced"""
+
+ENGAGEMENT_INDICATORS = f"""WITH {ENHANCED_CLICKSTREAM_CTE}
+SELECT Customer_ID, snapshot_date, high_engagement, engagement_variability FROM click_enhanced"""
+
+SILVER_CLICKSTREAM_ENHANCED = f"""WITH {ENHANCED_CLICKSTREAM_CTE}
+SELECT * FROM click_enhanced"""
+
+_OCCUPATIONS = ["Lawyer", "Mechanic", "Media_Manager", "Doctor", "Engineer", "Teacher", "Manager"]
+
+ENHANCED_ATTRIBUTES_CTE = f"""{SILVER_ATTRIBUTES_CTE},
+attr_enhanced AS (
+  SELECT Customer_ID, Name, Age, SSN, Occupation, snapshot_date, processing_date, SSN_valid, Age_Bucket,
+         CASE WHEN Age < 30 THEN 1 ELSE 0 END AS is_young_adult,
+         CASE WHEN Age >= 30 AND Age < 50 THEN 1 ELSE 0 END AS is_middle_aged,
+         CASE WHEN Age >= 50 THEN 1 ELSE 0 END AS is_senior,
+         {', '.join(f"CASE WHEN Occupation = '{o}' THEN 1 ELSE 0 END AS is_{o}" for o in _OCCUPATIONS)},
+         CASE WHEN Occupation IN ('Lawyer', 'Doctor', 'Engineer') THEN 1
+              WHEN Occupation IN ('Mechanic', 'Media_Manager') THEN 3 ELSE 2 END AS occupation_risk_score
+  FROM silver_attributes
+)"""
+
+OCCUPATION_LIFE_STAGE_FLAGS = f"""WITH {ENHANCED_ATTRIBUTES_CTE}
+SELECT Customer_ID, processing_date, is_young_adult, is_middle_aged, is_senior,
+       {', '.join(f'is_{o}' for o in _OCCUPATIONS)}, occupation_risk_score FROM attr_enhanced"""
+
+SILVER_ATTRIBUTES_ENHANCED = f"WITH {ENHANCED_ATTRIBUTES_CTE}\nSELECT * FROM attr_enhanced"
+
+EXTRACT_NUMERIC_PREFIX = """
+SELECT Customer_ID, snapshot_date, Annual_Income,
+       CASE WHEN regexp_full_match(regexp_extract(Annual_Income, '^[0-9.]*', 0), '([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+            THEN TRY_CAST(regexp_extract(Annual_Income, '^[0-9.]*', 0) AS DOUBLE) END AS annual_income_value
+FROM financial_history"""
+
+FINANCIAL_FLAGS_ENHANCED = f"""WITH {SILVER_FINANCIALS_CTE}
+SELECT Customer_ID, processing_date,
+       CASE WHEN Monthly_Inhand_Salary > 0 THEN Amount_invested_monthly / Monthly_Inhand_Salary ELSE 0.0 END
+         AS investment_to_income_ratio,
+       CASE WHEN Delay_from_due_date > 0 THEN 1 ELSE 0 END AS has_overdue_amt,
+       CASE WHEN Num_of_Delayed_Payment > 0 THEN 1 ELSE 0 END AS has_missed_payment
+FROM silver_financials"""
+
+_LOAN_KINDS = [
+    "Personal Loan", "Home Equity Loan", "Credit-Builder Loan", "Payday Loan", "Mortgage Loan", "Student Loan",
+    "Auto Loan",
+]
+
+LOAN_TYPE_MULTI_HOT = f"""WITH {SILVER_FINANCIALS_CTE}
+SELECT Customer_ID, processing_date,
+       {', '.join(f"CASE WHEN contains(Type_of_Loan, '{k}') THEN 1 ELSE 0 END AS has_{k.lower().replace(' ', '_').replace('-', '_')}" for k in _LOAN_KINDS)}
+FROM silver_financials"""
+
+PROXY_LOAN_COLUMNS = f"""WITH {SILVER_FINANCIALS_CTE}
+SELECT Customer_ID, processing_date, Outstanding_Debt * 1.2 AS loan_amt,
+       Credit_History_Months / 12 AS installment_num,
+       CASE WHEN Delay_from_due_date > 0 THEN Outstanding_Debt * 0.1 ELSE 0.0 END AS overdue_amt,
+       Monthly_Balance AS balance, Num_of_Delayed_Payment AS installments_missed,
+       Num_Bank_Accounts AS num_bank_accounts, Num_of_Delayed_Payment AS num_of_delayed_payment,
+       Outstanding_Debt AS outstanding_debt, Credit_Utilization_Ratio AS credit_utilization_ratio,
+       Amount_invested_monthly AS amount_invested_monthly, Monthly_Balance AS monthly_balance
+FROM silver_financials"""
+
+FINANCIAL_HEALTH_SCORES = f"""WITH {SILVER_FINANCIALS_CTE}
+SELECT Customer_ID, processing_date,
+       Debt_to_Income + Payment_to_Income + CASE WHEN Credit_Utilization_Ratio > 80 THEN 2.0
+            WHEN Credit_Utilization_Ratio > 50 THEN 1.0 ELSE 0.0 END AS financial_stress_score,
+       CAST(Num_Credit_Card + Num_Loan_Types AS DOUBLE) AS credit_diversity_score,
+       5.0 - Num_of_Delayed_Payment / 5 + CASE WHEN Does_Min_Payment = 1 THEN 2.0 ELSE 0.0 END
+         AS payment_reliability_score
+FROM silver_financials"""
+
+LATEST_STATE_UNBOUNDED = f"""
+WITH h AS (SELECT Customer_ID, Name, Age, SSN, Occupation, {parse_date('snapshot_date')} AS snapshot_date
+           FROM attribute_history)
+SELECT Customer_ID, Name, Age, SSN, Occupation, snapshot_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY Customer_ID ORDER BY snapshot_date DESC, Name DESC NULLS LAST,
+            Age DESC NULLS LAST, SSN DESC NULLS LAST, Occupation DESC NULLS LAST) AS rn
+  FROM h WHERE snapshot_date IS NOT NULL) WHERE rn = 1"""
+
+_FILL_TEXT = {"Type_of_Loan", "Credit_Mix", "Credit_History_Age", "Payment_of_Min_Amount", "Payment_Behaviour"}
+_FILL_INT = {"Credit_History_Months", "Does_Min_Payment", "Payment_Behaviour_Score", "Num_Loan_Types", "Credit_Mix_Score"}
+_SILVER_FIN_OUT = _FIN_COLUMNS + [
+    "Credit_History_Months", "Debt_to_Income", "Payment_to_Income", "Disposable_Income", "Does_Min_Payment",
+    "Payment_Behaviour_Score", "Num_Loan_Types", "Credit_Mix_Score",
+]
+
+
+def _fill(c: str) -> str:
+    if c in ("Customer_ID", "snapshot_date", "processing_date"):
+        return c
+    if c in _FILL_TEXT:
+        return f"coalesce({c}, 'Unknown') AS {c}"
+    if c in _FILL_INT:
+        return f"coalesce({c}, 0) AS {c}"
+    return f"coalesce({c}, 0.0) AS {c}"
+
+
+FILL_BY_TYPE = f"""WITH {SILVER_FINANCIALS_CTE}
+SELECT {', '.join(_fill(c) for c in _SILVER_FIN_OUT)} FROM silver_financials"""
+
+COMPREHENSIVE_RISK_SCORE = f"""WITH {SILVER_FINANCIALS_CTE},
+{ENHANCED_ATTRIBUTES_CTE}
+SELECT f.Customer_ID, f.processing_date,
+       CAST(coalesce(f.Credit_Mix_Score, 0) + coalesce(f.Payment_Behaviour_Score, 0)
+            + coalesce(a.occupation_risk_score, 0) AS INTEGER) AS comprehensive_risk_score
+FROM silver_financials f LEFT JOIN attr_enhanced a
+  ON a.Customer_ID = f.Customer_ID AND a.processing_date = f.processing_date"""
