@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditlake import config, schemas
 from creditlake.functions.dates import month_range, parse_feed_date
 from creditlake.operators.spine import month_spine as spine
-from creditlake.plans import bronze, gold, jobs, marts, silver, validation
+from creditlake.plans import bronze, draft, enhanced, gold, jobs, marts, profiling, silver, validation
 from creditlake.sources.feeds import Feeds
 from creditlake.sources.store import Store, job_root
 
@@ -186,8 +186,6 @@ def vintage_bad_rate(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enhanced loans
 
-from creditlake.plans import enhanced  # noqa: E402
-
 
 def calendar_mob(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Calendar months on book beside the delivered instalment number."""
@@ -391,3 +389,126 @@ def enhanced_datamart_backfill(spark: SparkSession, landing_dir: str, months=BAC
     """The four raw feeds through the enhanced bronze and silver layers into the
     enhanced feature store, for the run months."""
     return gold_feature_store_enhanced(spark, landing_dir, months)
+
+
+# ---------------------------------------------------------------- previous-month variant
+
+ROLLUP_DATES = month_range(config.ROLLUP_START, config.ROLLUP_END)
+
+
+def previous_month_filter(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    """For each run date, the web sessions of the calendar month before it."""
+    return draft.previous_month_sessions(Feeds(spark, landing_dir).web_sessions, list(run_dates))
+
+
+def _activity(spark, landing_dir, run_dates):
+    return draft.monthly_activity_rollup(previous_month_filter(spark, landing_dir, run_dates))
+
+
+def _profiles(spark, landing_dir, run_dates):
+    return draft.month_snapshot(Feeds(spark, landing_dir).profile_history, list(run_dates))
+
+
+def _balances(spark, landing_dir, run_dates):
+    return draft.month_snapshot(Feeds(spark, landing_dir).balance_history, list(run_dates))
+
+
+def _draft_loans(spark, landing_dir, run_dates):
+    b = draft.bronze_loans_previous_month(Feeds(spark, landing_dir).loan_daily, list(run_dates))
+    return draft.silver_loans_previous_month(b)
+
+
+def monthly_activity_rollup(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    return store.write(_activity(spark, landing_dir, run_dates), "bronze", "activity", "snapshot_date", list(run_dates))
+
+
+def draft_profile_snapshot(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    return store.write(_profiles(spark, landing_dir, run_dates), "bronze", "profiles", "snapshot_date", list(run_dates))
+
+
+def draft_balance_snapshot(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    return store.write(_balances(spark, landing_dir, run_dates), "bronze", "balances", "snapshot_date", list(run_dates))
+
+
+def net_worth_savings(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    balances = draft_balance_snapshot(spark, landing_dir, run_dates)
+    return store.write(draft.net_worth_savings(balances), "silver", "balances", "snapshot_date", list(run_dates))
+
+
+def draft_silver_loan(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    return store.write(_draft_loans(spark, landing_dir, run_dates), "silver", "loans", "snapshot_date", list(run_dates))
+
+
+def draft_label_store(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    loans = draft_silver_loan(spark, landing_dir, run_dates)
+    return store.write(draft.label_store_previous_month(loans), "gold", "label_store", "snapshot_date", list(run_dates))
+
+
+def draft_feature_store(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    store = _store(spark, "previous_month", landing_dir)
+    features = draft.feature_store_previous_month(
+        draft_silver_loan(spark, landing_dir, run_dates),
+        monthly_activity_rollup(spark, landing_dir, run_dates),
+        draft_profile_snapshot(spark, landing_dir, run_dates),
+        net_worth_savings(spark, landing_dir, run_dates),
+    )
+    return store.write(features, "gold", "feature_store", "snapshot_date", list(run_dates))
+
+
+def draft_monthly_backfill(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    """Raw feeds to bronze, silver and gold by previous-month roll-ups, for the run dates."""
+    features = draft_feature_store(spark, landing_dir, run_dates)
+    draft_label_store(spark, landing_dir, run_dates)
+    return features
+
+
+# ---------------------------------------------------------------- profiling
+
+
+def _main_feeds(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    feeds = Feeds(spark, landing_dir)
+    return {name: feeds.stored(name) for name in schemas.MAIN_FEEDS}
+
+
+def table_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return profiling.table_profile(spark, _main_feeds(spark, landing_dir))
+
+
+def null_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return profiling.null_counts(_main_feeds(spark, landing_dir))
+
+
+def numeric_histogram(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return profiling.numeric_histogram(_main_feeds(spark, landing_dir))
+
+
+def top_value_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return profiling.top_value_counts(_main_feeds(spark, landing_dir))
+
+
+def records_per_snapshot(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return profiling.records_per_snapshot(_main_feeds(spark, landing_dir))
+
+
+def boxplot_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Box-plot summary of annual income with one trailing underscore removed."""
+    from creditlake.functions.text import strip_numeric_suffix
+    from creditlake.operators.quantiles import box_plot_summary
+
+    incomes = Feeds(spark, landing_dir).stored("financial_history").select(
+        strip_numeric_suffix(F.col("Annual_Income")).alias("income")
+    )
+    return box_plot_summary(incomes, "income")
+
+
+PREVIEW_COLUMNS = ["loan_id", "Customer_ID", "snapshot_date", "overdue_amt", "dpd"]
+
+
+def sample_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return profiling.sample_preview(Feeds(spark, landing_dir).stored("loan_daily"), PREVIEW_COLUMNS, 5)

@@ -514,3 +514,185 @@ SELECT f.Customer_ID, f.processing_date,
             + coalesce(a.occupation_risk_score, 0) AS INTEGER) AS comprehensive_risk_score
 FROM silver_financials f LEFT JOIN attr_enhanced a
   ON a.Customer_ID = f.Customer_ID AND a.processing_date = f.processing_date"""
+
+# ---------------------------------------------------------------- previous-month variant
+
+
+def _run_date_rows(table: str, cols: str, extra_dates: tuple[str, ...] = ()) -> str:
+    parsed = ", ".join(f"{parse_date(c)} AS {c}" for c in extra_dates)
+    parsed = (parsed + ", ") if parsed else ""
+    return f"""(SELECT * FROM (
+    SELECT {cols}, {parsed}{parse_date('snapshot_date')} AS snapshot_date,
+           CAST(date_trunc('month', {parse_date('snapshot_date')}) + INTERVAL 1 MONTH AS DATE) AS run_date
+    FROM {table})
+  WHERE run_date BETWEEN DATE '2023-01-01' AND DATE '2025-01-01')"""
+
+
+PREVIOUS_MONTH_FILTER = f"""
+SELECT customer_id, snapshot_date, session_duration, page_views, time_on_site, run_date
+FROM {_run_date_rows('web_sessions', 'customer_id, session_duration, page_views, time_on_site')}"""
+
+ACTIVITY_CTE = f"""activity AS (
+  SELECT customer_id, TRY_CAST(trunc(avg(session_duration)) AS INTEGER) AS session_duration,
+         TRY_CAST(sum(page_views) AS INTEGER) AS page_views,
+         TRY_CAST(trunc(avg(time_on_site)) AS INTEGER) AS time_on_site, run_date AS snapshot_date
+  FROM {_run_date_rows('web_sessions', 'customer_id, session_duration, page_views, time_on_site')}
+  GROUP BY customer_id, run_date
+)"""
+
+MONTHLY_ACTIVITY_ROLLUP = f"WITH {ACTIVITY_CTE}\nSELECT * FROM activity"
+
+
+def _month_snapshot(table: str, values: list[str], key: str = "customer_id") -> str:
+    order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
+    return f"""SELECT {key}, {', '.join(values)}, run_date AS snapshot_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY {key}, run_date ORDER BY snapshot_date DESC, {order}) AS rn
+  FROM {_run_date_rows(table, key + ', ' + ', '.join(values))}) WHERE rn = 1"""
+
+
+DRAFT_PROFILE_SNAPSHOT = _month_snapshot("profile_history", ["age", "income", "credit_score"])
+DRAFT_BALANCE_SNAPSHOT = _month_snapshot(
+    "balance_history", ["total_assets", "total_liabilities", "monthly_income", "monthly_expenses"]
+)
+
+NET_WORTH_CTE = f"""net_worth AS (
+  SELECT customer_id, snapshot_date, total_assets, total_liabilities, monthly_income, monthly_expenses,
+         total_assets - total_liabilities AS net_worth,
+         (monthly_income - monthly_expenses) / nullif(monthly_income, 0) AS savings_rate
+  FROM ({DRAFT_BALANCE_SNAPSHOT})
+)"""
+
+NET_WORTH_SAVINGS = f"WITH {NET_WORTH_CTE}\nSELECT * FROM net_worth"
+
+_LOAN_VALUES = ["loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]
+
+DRAFT_LOANS_CTE = f"""draft_bronze AS (
+  SELECT loan_id, Customer_ID AS customer_id, {', '.join(_LOAN_VALUES)}, run_date AS snapshot_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id, Customer_ID, run_date
+              ORDER BY snapshot_date DESC, {', '.join(v + ' DESC NULLS LAST' for v in _LOAN_VALUES)}) AS rn
+    FROM {_run_date_rows('loan_daily', 'loan_id, Customer_ID, ' + ', '.join(_LOAN_VALUES[1:]), ('loan_start_date',))})
+  WHERE rn = 1
+),
+draft_missed AS (
+  SELECT *, installment_num AS mob,
+         TRY_CAST(ceil(round(overdue_amt / nullif(due_amt, 0), 9)) AS INTEGER) AS installments_missed
+  FROM draft_bronze
+),
+draft_loans AS (
+  SELECT *, CASE WHEN overdue_amt > 0 THEN CAST(date_diff('day', first_missed_date, snapshot_date) AS INTEGER)
+                 ELSE 0 END AS dpd
+  FROM (SELECT *, CASE WHEN installments_missed > 0
+                       THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date
+        FROM draft_missed)
+)"""
+
+DRAFT_SILVER_LOAN = f"""WITH {DRAFT_LOANS_CTE}
+SELECT loan_id, customer_id, {', '.join(_LOAN_VALUES)}, snapshot_date, mob, installments_missed,
+       first_missed_date, dpd FROM draft_loans"""
+
+DRAFT_LABEL_STORE = f"""WITH {DRAFT_LOANS_CTE}
+SELECT loan_id, customer_id, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def,
+       snapshot_date FROM draft_loans WHERE mob = 6"""
+
+DRAFT_FEATURE_STORE = f"""WITH {DRAFT_LOANS_CTE},
+{ACTIVITY_CTE},
+profiles AS ({DRAFT_PROFILE_SNAPSHOT}),
+{NET_WORTH_CTE}
+SELECT l.loan_id, l.customer_id, l.snapshot_date, p.age, p.income, p.credit_score, b.total_assets,
+       b.total_liabilities, b.monthly_income, b.monthly_expenses, b.net_worth, b.savings_rate,
+       a.session_duration, a.page_views, a.time_on_site, l.loan_amt, l.tenure, l.mob, l.dpd
+FROM draft_loans l
+LEFT JOIN profiles p ON p.customer_id = l.customer_id AND p.snapshot_date = l.snapshot_date
+LEFT JOIN net_worth b ON b.customer_id = l.customer_id AND b.snapshot_date = l.snapshot_date
+LEFT JOIN activity a ON a.customer_id = l.customer_id AND a.snapshot_date = l.snapshot_date"""
+
+# ---------------------------------------------------------------- profiling
+
+MAIN_FEEDS = ["clickstream_monthly", "attribute_history", "financial_history", "loan_daily"]
+
+TABLE_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, c.column_name, (SELECT count(*) FROM {t}) AS rows,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) AS columns,
+       CAST(c.ordinal_position AS INTEGER) AS column_position,
+       lower(CASE c.data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE c.data_type END)
+         AS data_type
+FROM information_schema.columns c WHERE c.table_name = '{t}'"""
+    for t in MAIN_FEEDS
+)
+
+RECORDS_PER_SNAPSHOT = "SELECT table_name, snapshot_date, count(*) AS n FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {parse_date('snapshot_date')} AS snapshot_date FROM {t}" for t in MAIN_FEEDS
+) + "\n) WHERE snapshot_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"
+
+BOXPLOT_OUTLIERS = f"""
+WITH v AS (SELECT {plain_number("regexp_replace(Annual_Income, '_$', '')")} AS x FROM financial_history),
+k AS (SELECT x FROM v WHERE x IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM k),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT n, q1, median, q3, lower_fence, upper_fence,
+       (SELECT min(x) FROM k WHERE x >= lower_fence) AS whisker_low,
+       (SELECT max(x) FROM k WHERE x <= upper_fence) AS whisker_high,
+       (SELECT count(*) FROM k WHERE x < lower_fence) AS outliers_low,
+       (SELECT count(*) FROM k WHERE x > upper_fence) AS outliers_high
+FROM f"""
+
+SAMPLE_PREVIEW = """
+SELECT loan_id, Customer_ID, snapshot_date, overdue_amt FROM loan_daily
+ORDER BY loan_id ASC NULLS FIRST, Customer_ID ASC NULLS FIRST, snapshot_date ASC NULLS FIRST,
+         overdue_amt ASC NULLS FIRST
+LIMIT 5"""
+
+
+def _feed_columns() -> dict[str, list[tuple[str, str]]]:
+    from creditlake import schemas
+
+    return {t: [(f.name, f.dataType.simpleString()) for f in schemas.RAW_FEEDS[t].fields] for t in MAIN_FEEDS}
+
+
+NULL_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    + (f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if ty == "double" else f"count(*) FILTER (WHERE {c} IS NULL)")
+    + f" AS missing FROM {t}"
+    for t, cols in _feed_columns().items()
+    for c, ty in cols
+)
+
+_NUMERIC_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM {t}"
+    for t, cols in _feed_columns().items()
+    for c, ty in cols
+    if ty in ("int", "double")
+)
+
+NUMERIC_HISTOGRAM = f"""
+WITH v AS (SELECT * FROM ({_NUMERIC_VALUES}) WHERE value IS NOT NULL AND NOT isnan(value)),
+b0 AS (SELECT table_name, column_name, min(value) AS lo, max(value) AS hi FROM v GROUP BY 1, 2),
+b AS (SELECT table_name, column_name,
+             CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS l,
+             ((CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END) - (CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END)) / 30 AS w
+      FROM b0),
+g AS (SELECT v.table_name, v.column_name, v.value, b.l, b.w,
+             CAST(floor((v.value - b.l) / b.w) AS INTEGER) AS g FROM v JOIN b USING (table_name, column_name)),
+e AS (SELECT table_name, column_name,
+             least(greatest(CASE WHEN value < l + g * w THEN g - 1 WHEN value >= l + (g + 1) * w THEN g + 1 ELSE g END,
+                            0), 29) AS bin
+      FROM g),
+c AS (SELECT table_name, column_name, bin, count(*) AS n FROM e GROUP BY 1, 2, 3),
+grid AS (SELECT table_name, column_name, l, w, CAST(unnest(range(0, 30)) AS INTEGER) AS bin FROM b)
+SELECT grid.table_name, grid.column_name, grid.bin, l + bin * w AS bin_lo, l + (bin + 1) * w AS bin_hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM grid LEFT JOIN c USING (table_name, column_name, bin)"""
+
+_TEXT_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t}"
+    for t, cols in _feed_columns().items()
+    for c, ty in cols
+    if ty == "string"
+)
+
+TOP_VALUE_COUNTS = f"""
+SELECT table_name, column_name, CAST(rank AS INTEGER) AS rank, value, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, value ASC NULLS FIRST) AS rank
+  FROM (SELECT table_name, column_name, value, count(*) AS n FROM ({_TEXT_VALUES}) GROUP BY 1, 2, 3))
+WHERE rank <= 10"""
