@@ -10,6 +10,7 @@ return the rows they stored.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from creditlake import config, schemas
 from creditlake.functions.dates import month_range, parse_feed_date
 from creditlake.operators.spine import month_spine as spine
+from creditlake.ml import model as mdl
+from creditlake.ml import scoring
+from creditlake.ml import splits as ml_splits
+from creditlake.ml import training
+from creditlake.operators.auc import auc_by_group
 from creditlake.plans import bronze, draft, enhanced, gold, jobs, marts, profiling, silver, validation
+from creditlake.streaming import jobs as streams
 from creditlake.sources.feeds import Feeds
 from creditlake.sources.store import Store, job_root
 
@@ -512,3 +519,170 @@ PREVIEW_COLUMNS = ["loan_id", "Customer_ID", "snapshot_date", "overdue_amt", "dp
 
 def sample_preview(spark: SparkSession, landing_dir: str) -> DataFrame:
     return profiling.sample_preview(Feeds(spark, landing_dir).stored("loan_daily"), PREVIEW_COLUMNS, 5)
+
+
+# ---------------------------------------------------------------- modelling
+
+
+MODEL_NAME = training.model_version(config.TRAIN_DATE) + ".pkl"
+WINDOWS = ml_splits.modelling_windows(config.TRAIN_DATE)
+
+
+def _training_set(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return training.training_set(_labels(spark, landing_dir), Feeds(spark, landing_dir).clickstream_monthly, WINDOWS)
+
+
+def training_set_join(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Labels of the modelling window with the raw clickstream of the same customer and month."""
+    return _training_set(spark, landing_dir)
+
+
+def out_of_time_split(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return ml_splits.out_of_time_split(_training_set(spark, landing_dir), WINDOWS)
+
+
+def stratified_split(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return ml_splits.stratified_split(out_of_time_split(spark, landing_dir))
+
+
+def split_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return ml_splits.split_stats(stratified_split(spark, landing_dir))
+
+
+def _scaled(spark: SparkSession, landing_dir: str) -> DataFrame:
+    data = stratified_split(spark, landing_dir)
+    return mdl.apply_scaler(data, mdl.fit_scaler(data.where(F.col("split") == "train")))
+
+
+def standard_scale(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The twenty features standardised with train-only means and deviations."""
+    return _scaled(spark, landing_dir).select("loan_id", "Customer_ID", "snapshot_date", "split", *mdl.SCALED)
+
+
+def auc_gini(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """AUC and Gini of the raw first clickstream feature against the default label."""
+    rows = _training_set(spark, landing_dir).where(F.col("fe_1").isNotNull() & ~F.isnan("fe_1"))
+    return auc_by_group(rows, "label", "fe_1")
+
+
+def train_boosted_trees(spark: SparkSession, landing_dir: str, setting: mdl.Setting = mdl.DEFAULT_SETTING) -> DataFrame:
+    """Boosted trees fitted on the train split, scoring every split."""
+    data = _scaled(spark, landing_dir).persist()
+    fitted = mdl.fit(data.where(F.col("split") == "train"), setting)
+    return mdl.score(fitted, data).select("loan_id", "Customer_ID", "snapshot_date", "split", "p_default")
+
+
+def random_search_cv(spark: SparkSession, landing_dir: str, iterations: int = config.SEARCH_ITERATIONS) -> DataFrame:
+    """Seeded random search over the grid with three-fold stratified cross-validation."""
+    train = _scaled(spark, landing_dir).where(F.col("split") == "train")
+    return training.random_search(train, mdl.sample_settings(iterations))
+
+
+def _bank(spark: SparkSession, landing_dir: str) -> training.ModelBank:
+    return training.ModelBank(spark, job_root(spark, "model_bank", landing_dir))
+
+
+def train_default_model(spark: SparkSession, landing_dir: str, train_date: dt.date = config.TRAIN_DATE) -> DataFrame:
+    """Build, tune, fit, evaluate and save the default model; returns its metadata row."""
+    labels = label_store_backfill(spark, landing_dir)
+    return training.train_default_model(
+        spark, labels, Feeds(spark, landing_dir).clickstream_monthly, _bank(spark, landing_dir), train_date
+    )
+
+
+def _saved_model(spark: SparkSession, landing_dir: str, model_name: str):
+    bank = _bank(spark, landing_dir)
+    version = training.version_name(model_name)
+    if not bank.exists(version):
+        train_default_model(spark, landing_dir)
+    return bank.load(version)
+
+
+def model_bank(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """Out-of-time rows scored by the model before saving and after reloading it by name."""
+    fitted, scaler = _saved_model(spark, landing_dir, model_name)
+    version = training.version_name(model_name)
+    bank = _bank(spark, landing_dir)
+    oot = mdl.apply_scaler(stratified_split(spark, landing_dir).where(F.col("split") == "oot"), scaler)
+    before = mdl.score(fitted, oot, "p_saved")
+    bank.save(version, fitted, scaler)
+    reloaded, reloaded_scaler = bank.load(version)
+    after = mdl.score(reloaded, mdl.apply_scaler(before, reloaded_scaler), "p_reloaded")
+    return after.select(
+        "loan_id", "Customer_ID", "snapshot_date", F.lit(version).alias("model_version"), "p_saved", "p_reloaded"
+    )
+
+
+
+
+def batch_score_month(
+    spark: SparkSession, landing_dir: str, run_date: dt.date = config.SCORE_MONTH, model_name: str = MODEL_NAME
+) -> DataFrame:
+    """Score one month of clickstream customers into the prediction table."""
+    return prediction_backfill(spark, landing_dir, [run_date], model_name)
+
+
+def prediction_backfill(
+    spark: SparkSession, landing_dir: str, months=None, model_name: str = MODEL_NAME
+) -> DataFrame:
+    """Score a range of months with one saved model; each month replaced in that model's table."""
+    months = list(months or month_range(config.SCORE_START, config.SCORE_END))
+    fitted, scaler = _saved_model(spark, landing_dir, model_name)
+    store = _store(spark, "predictions", landing_dir)
+    clicks = bronze.bronze_clickstream(Feeds(spark, landing_dir).clickstream_monthly, months)
+    predictions = scoring.predictions(fitted, scaler, clicks, model_name)
+    return store.write(
+        predictions, "gold", "model_predictions", "snapshot_date", months,
+        extra_partitions={"model_version": training.version_name(model_name)},
+    )
+
+
+def score_auc_by_month(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """AUC and Gini per scored month against the labels that mature."""
+    predictions = prediction_backfill(spark, landing_dir, None, model_name)
+    return scoring.auc_by_month(predictions, label_store_backfill(spark, landing_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+
+def _stream_paths(spark: SparkSession, job: str, landing_dir: str) -> tuple[str, str]:
+    root = job_root(spark, job, landing_dir)
+    return os.path.join(root, "table"), os.path.join(root, "checkpoint")
+
+
+def _feed_source(landing_dir: str, name: str) -> str:
+    from creditlake.sources.feeds import feed_path
+
+    return feed_path(landing_dir, name)
+
+
+def loan_feed_stream_bronze(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """Streaming ingest of the loan feed into bronze month partitions."""
+    sink, ckpt = _stream_paths(spark, "loan_stream", landing_dir)
+    streams.loan_bronze_stream(spark, _feed_source(landing_dir, "loan_daily"), sink, ckpt, list(months)).awaitTermination()
+    return spark.read.schema(schemas.BRONZE_LOANS).parquet(sink).select(*schemas.column_names(schemas.BRONZE_LOANS))
+
+
+def label_store_stream(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    sink, ckpt = _stream_paths(spark, "label_stream", landing_dir)
+    streams.label_stream(spark, _feed_source(landing_dir, "loan_daily"), sink, ckpt, list(months)).awaitTermination()
+    return spark.read.schema(schemas.LABELS).parquet(sink).select(*schemas.column_names(schemas.LABELS))
+
+
+def session_rollup_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    sink, ckpt = _stream_paths(spark, "session_stream", landing_dir)
+    streams.session_partials_stream(spark, _feed_source(landing_dir, "web_sessions"), sink, ckpt).awaitTermination()
+    return streams.session_rollup(spark.read.parquet(sink))
+
+
+def clickstream_scoring_stream(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
+    fitted, scaler = _saved_model(spark, landing_dir, model_name)
+    sink, ckpt = _stream_paths(spark, "scoring_stream", landing_dir)
+    sink = os.path.join(sink, f"model_version={training.version_name(model_name)}")
+    query = streams.scoring_stream(
+        spark, _feed_source(landing_dir, "clickstream_monthly"), sink, ckpt, fitted, scaler, model_name
+    )
+    query.awaitTermination()
+    return spark.read.schema(schemas.PREDICTIONS).parquet(sink).select(*schemas.column_names(schemas.PREDICTIONS))
