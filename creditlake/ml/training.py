@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import os
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,35 +57,62 @@ def _persisted(df: DataFrame) -> DataFrame:
     return cached
 
 
+def content_fingerprint(df: DataFrame, *parts) -> str:
+    """A digest of a table's rows (as a multiset) and of extra parameters.
+
+    One aggregate: the row count and two order-independent sums of a row
+    hash, so it reads the table once and depends on nothing but its content.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(h, F.lit(2147483647)).cast("decimal(38,0)")).alias("a"),
+        F.sum(F.pmod(F.xxhash64(h), F.lit(1000000007)).cast("decimal(38,0)")).alias("b"),
+    ).first()
+    text = json.dumps([row["n"], str(row["a"]), str(row["b"]), df.schema.simpleString(), [str(p) for p in parts]])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def random_search(
     train: DataFrame,
     settings: list[mdl.Setting],
     folds: int = config.CV_FOLDS,
     seed: int = config.SPLIT_SEED,
-    parallelism: int = 16,
+    parallelism: int = 8,
+    results_dir: str | None = None,
 ) -> DataFrame:
     """Mean held-out AUC over stratified folds for each setting, ranked.
 
     Settings that differ only in parameters Spark's trees do not have map to
-    the same fit, which is made once. Held-out predictions of every fit are
-    scored together by one grouped AUC.
+    the same fit, which is made once. Fits run concurrently from a thread
+    pool; each held-out fold is scored as soon as its model is fitted, so
+    only one fold's predictions per fit are ever live.
     """
     spark = train.sparkSession
+    stored = None
+    if results_dir is not None:
+        stored = os.path.join(results_dir, content_fingerprint(train, settings, folds, seed))
+        try:
+            return spark.read.parquet(stored)
+        except Exception:
+            pass
     data = _persisted(splits.stratified_folds(train, "label", folds, seed))
     distinct = list(dict.fromkeys(s.spark_params() for s in settings))
     by_params = {p: next(s for s in settings if s.spark_params() == p) for p in distinct}
 
-    def held_out(task):
+    def held_out_auc(task):
         params, fold = task
         fitted = mdl.fit(data.where(F.col("fold") != fold), by_params[params], seed)
         scored = mdl.score(fitted, data.where(F.col("fold") == fold))
-        return scored.select(F.lit(distinct.index(params)).alias("_fit"), F.lit(fold).alias("fold"), "label", "p_default")
+        return params, auc_by_group(scored, "label", "p_default").first()["auc"]
 
     tasks = [(p, f) for p in distinct for f in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        predictions = list(pool.map(held_out, tasks))
-    scores = auc_by_group(reduce(DataFrame.unionByName, predictions), "label", "p_default", ["_fit", "fold"])
-    mean_auc = {r["_fit"]: r["mean_cv_auc"] for r in scores.groupBy("_fit").agg(F.avg("auc").alias("mean_cv_auc")).collect()}
+        fold_aucs = list(pool.map(held_out_auc, tasks))
+    mean_auc = {}
+    for params in distinct:
+        values = [a for p, a in fold_aucs if p == params and a is not None]
+        mean_auc[distinct.index(params)] = sum(values) / len(values) if values else None
     data.unpersist()
     rows = []
     for order, s in enumerate(settings):
@@ -105,7 +132,11 @@ def random_search(
 
     # One row per sampled setting: a table bounded by the search size.
     rank = F.row_number().over(Window.orderBy(F.col("mean_cv_auc").desc_nulls_last(), F.col("_order")))
-    return results.withColumn("rank", rank.cast("int")).withColumn("best", F.col("rank") == 1).drop("_order")
+    ranked = results.withColumn("rank", rank.cast("int")).withColumn("best", F.col("rank") == 1).drop("_order")
+    if stored is None:
+        return ranked
+    ranked.write.mode("overwrite").parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def best_setting(results: DataFrame) -> mdl.Setting:
@@ -133,6 +164,7 @@ class ModelBank:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.searches = os.path.join(root, "searches")
 
     def _path(self, version: str, part: str) -> str:
         return os.path.join(self.root, version, part)
@@ -181,7 +213,7 @@ def train_default_model(
     scaler = mdl.fit_scaler(data.where(F.col("split") == "train"))
     scaled = mdl.apply_scaler(data, scaler)
     train = scaled.where(F.col("split") == "train")
-    search = random_search(train, mdl.sample_settings(iterations))
+    search = random_search(train, mdl.sample_settings(iterations), results_dir=bank.searches)
     best = best_setting(search)
     fitted = mdl.fit(train, best)
     scored = mdl.score(fitted, scaled).persist()

@@ -575,7 +575,7 @@ def train_boosted_trees(spark: SparkSession, landing_dir: str, setting: mdl.Sett
 def random_search_cv(spark: SparkSession, landing_dir: str, iterations: int = config.SEARCH_ITERATIONS) -> DataFrame:
     """Seeded random search over the grid with three-fold stratified cross-validation."""
     train = _scaled(spark, landing_dir).where(F.col("split") == "train")
-    return training.random_search(train, mdl.sample_settings(iterations))
+    return training.random_search(train, mdl.sample_settings(iterations), results_dir=_bank(spark, landing_dir).searches)
 
 
 def _bank(spark: SparkSession, landing_dir: str) -> training.ModelBank:

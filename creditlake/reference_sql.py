@@ -696,3 +696,35 @@ SELECT table_name, column_name, CAST(rank AS INTEGER) AS rank, value, n FROM (
   SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, value ASC NULLS FIRST) AS rank
   FROM (SELECT table_name, column_name, value, count(*) AS n FROM ({_TEXT_VALUES}) GROUP BY 1, 2, 3))
 WHERE rank <= 10"""
+
+# ---------------------------------------------------------------- modelling
+
+TRAINING_SET_CTE = f"""{LABELS_CTE},
+clicks AS (SELECT Customer_ID, {parse_date('snapshot_date')} AS snapshot_date, {', '.join(FE)} FROM clickstream_monthly),
+training_set AS (
+  SELECT l.loan_id, l.Customer_ID, l.label, l.label_def, l.snapshot_date, {', '.join('c.' + f for f in FE)}
+  FROM labels l LEFT JOIN clicks c ON c.Customer_ID = l.Customer_ID AND c.snapshot_date = l.snapshot_date
+  WHERE l.snapshot_date BETWEEN DATE '2023-07-01' AND DATE '2024-08-31'
+)"""
+
+TRAINING_SET_JOIN = f"WITH {TRAINING_SET_CTE}\nSELECT * FROM training_set"
+
+OUT_OF_TIME_SPLIT = f"""WITH {TRAINING_SET_CTE}
+SELECT *, CASE WHEN snapshot_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30' THEN 'train_test'
+               ELSE 'oot' END AS split
+FROM training_set
+WHERE snapshot_date BETWEEN DATE '2023-07-01' AND DATE '2024-06-30'
+   OR snapshot_date BETWEEN DATE '2024-07-01' AND DATE '2024-08-31'"""
+
+AUC_GINI = f"""WITH {TRAINING_SET_CTE},
+s AS (SELECT label, fe_1 AS score FROM training_set WHERE fe_1 IS NOT NULL AND NOT isnan(fe_1)),
+pairs AS (
+  SELECT sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS won
+  FROM s p JOIN s n ON p.label = 1 AND n.label = 0
+),
+counts AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS positives,
+                  count(*) FILTER (WHERE label = 0) AS negatives FROM s)
+SELECT n, positives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN won / (positives * negatives) END AS auc,
+       round(2 * CASE WHEN positives > 0 AND negatives > 0 THEN won / (positives * negatives) END - 1, 3) AS gini
+FROM counts, pairs"""
