@@ -653,9 +653,9 @@ def _stream_paths(spark: SparkSession, job: str, landing_dir: str) -> tuple[str,
 
 
 def _feed_source(landing_dir: str, name: str) -> str:
-    from creditlake.sources.feeds import feed_path
-
-    return feed_path(landing_dir, name)
+    """The feed as a stream source: a pattern matching exactly ``<name>.parquet``,
+    whether that is one file or a folder of appended files."""
+    return os.path.join(landing_dir, f"{name}[.]parquet")
 
 
 def loan_feed_stream_bronze(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:

@@ -47,3 +47,27 @@ class Feeds:
 
     def stored(self, name: str) -> DataFrame:
         return read_table(self.spark, self.landing_dir, name)
+
+
+def read_feed_csv(spark: SparkSession, path: str, name: str, all_strings: bool = False) -> DataFrame:
+    """A headed CSV feed.
+
+    With ``all_strings`` every column is read as text (types are then
+    enforced downstream with ``try_cast``); otherwise the declared schema is
+    applied at the scan, so nothing is inferred by an extra pass over the
+    data and a malformed value becomes NULL.
+    """
+    schema = schemas.RAW_FEEDS[name]
+    if all_strings:
+        schema = schemas.struct([(f.name, schemas.S) for f in schema.fields])
+    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+
+
+def enforce_schema(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns by a name-to-type map in one projection; bad values become NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
+
+
+def select_feature_columns(df: DataFrame, prefix: str = "fe_") -> list[str]:
+    """The columns whose names start with ``prefix``, in table order."""
+    return [c for c in df.columns if c.startswith(prefix)]

@@ -63,11 +63,13 @@ class Store:
         partition_col: str,
         months: list[dt.date],
         extra_partitions: dict[str, str] | None = None,
+        file_format: str = "parquet",
     ) -> DataFrame:
         """Replace ``months`` of a table with ``df`` and return the stored rows.
 
         ``df`` must hold only rows of ``months``. ``extra_partitions`` fixes
         leading partition values (such as a model version) above the month.
+        ``file_format`` is ``parquet`` or ``csv`` (headed).
         """
         path = self.path(layer, table)
         for key, value in (extra_partitions or {}).items():
@@ -78,24 +80,31 @@ class Store:
         (
             observed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("header", True)
             .partitionBy(partition_col)
-            .parquet(path)
+            .format(file_format)
+            .save(path)
         )
         written = set(obs.get["months"] or [])
         body = T.StructType([f for f in schema.fields if f.name != partition_col])
         for month in sorted(set(months) - written):
-            self.spark.createDataFrame([], body).write.mode("overwrite").parquet(
-                os.path.join(path, f"{partition_col}={month.isoformat()}")
-            )
-        return self.read_path(path, schema, partition_col, months)
+            self.spark.createDataFrame([], body).write.mode("overwrite").option("header", True).format(
+                file_format
+            ).save(os.path.join(path, f"{partition_col}={month.isoformat()}"))
+        return self.read_path(path, schema, partition_col, months, file_format)
 
     def read_path(
-        self, path: str, schema: T.StructType, partition_col: str, months: list[dt.date] | None
+        self,
+        path: str,
+        schema: T.StructType,
+        partition_col: str,
+        months: list[dt.date] | None,
+        file_format: str = "parquet",
     ) -> DataFrame:
         stored = T.StructType(
             [f for f in schema.fields if f.name != partition_col] + [schema[partition_col]]
         )
-        df = self.spark.read.schema(stored).parquet(path)
+        df = self.spark.read.schema(stored).option("header", True).format(file_format).load(path)
         if months is not None:
             df = df.where(F.col(partition_col).isin(list(months)))
         return df.select(schema.fieldNames())
@@ -107,5 +116,6 @@ class Store:
         schema: T.StructType,
         partition_col: str,
         months: list[dt.date] | None = None,
+        file_format: str = "parquet",
     ) -> DataFrame:
-        return self.read_path(self.path(layer, table), schema, partition_col, months)
+        return self.read_path(self.path(layer, table), schema, partition_col, months, file_format)

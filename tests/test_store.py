@@ -50,3 +50,20 @@ def test_future_rows_do_not_change_past_features(spark, sf0001):
     )
     past = bronze.bronze_latest_state(cut, months)
     assert rows_of(full) == rows_of(past)
+
+
+def test_csv_feed_and_sink_round_trip(spark, sf0001):
+    from creditlake.plans import bronze
+    from creditlake.sources.feeds import read_feed_csv
+
+    landing = tempfile.mkdtemp(prefix="run-csv-")
+    raw = Feeds(spark, sf0001).loan_daily
+    raw.write.mode("overwrite").option("header", True).csv(os.path.join(landing, "loan_daily"))
+    typed = read_feed_csv(spark, os.path.join(landing, "loan_daily"), "loan_daily")
+    text = read_feed_csv(spark, os.path.join(landing, "loan_daily"), "loan_daily", all_strings=True)
+    assert typed.count() == raw.count() and all(t == "string" for _, t in text.dtypes)
+    months = month_range(dt.date(2023, 1, 1), dt.date(2024, 12, 1))
+    store = Store(spark, tempfile.mkdtemp(prefix="run-store-"))
+    written = store.write(bronze.bronze_loans(typed, months), "bronze", "loan_daily", "snapshot_date", months,
+                          file_format="csv")
+    assert rows_of(written) == rows_of(bronze.bronze_loans(raw, months))
