@@ -3,8 +3,8 @@
 The stratified split ranks each class's rows by a seeded hash of the row
 itself, so the split depends only on the seed and the data, never on
 partitioning or row order. Ranks come from running counts in hash order
-(:mod:`creditlake.operators.ordered`), never from a window over a whole
-class, which would put half the table into one task.
+over hash buckets (:mod:`creditlake.operators.ordered`), never from a window
+over a whole class, which would put half the table into one task.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def _ranked_within_class(pool: DataFrame, label_col: str, seed: int) -> DataFram
     cols = pool.columns
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     groups = pool.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    groups = groups.withColumn("_order", F.struct(h.alias("h"), *[F.col(c) for c in cols]))
-    ranked = running_sums_before(groups, "_order", ["_copies"], [label_col])
+    groups = groups.withColumn("_h", h).withColumn("_order", F.struct(F.col("_h"), *[F.col(c) for c in cols]))
+    ranked = running_sums_before(groups, "_order", ["_copies"], [label_col], key_col="_h")
     return ranked.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).select(
         *cols, (F.col("_copies_before") + F.col("_copy")).alias("_rank")
     )

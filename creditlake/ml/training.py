@@ -42,7 +42,7 @@ def modelling_set(labels: DataFrame, clickstream_raw: DataFrame, windows: dict[s
 ROWS_PER_PARTITION = 200_000
 
 
-def _persisted(df: DataFrame) -> DataFrame:
+def persisted(df: DataFrame) -> DataFrame:
     """Keep the modelling table in memory across the many fits of a search,
     in as many partitions as its size needs: every tree level of every fit is
     a Spark job, and tiny partitions only add scheduling cost."""
@@ -96,7 +96,7 @@ def random_search(
             return spark.read.parquet(stored)
         except Exception:
             pass
-    data = _persisted(splits.stratified_folds(train, "label", folds, seed))
+    data = persisted(splits.stratified_folds(train, "label", folds, seed))
     distinct = list(dict.fromkeys(s.spark_params() for s in settings))
     by_params = {p: next(s for s in settings if s.spark_params() == p) for p in distinct}
 
@@ -209,7 +209,7 @@ def train_default_model(
     evaluate per split, save everything under the version name, reload and
     check the reloaded model scores identically. Returns the metadata row."""
     windows = splits.modelling_windows(train_date)
-    data = _persisted(modelling_set(labels, clickstream_raw, windows))
+    data = persisted(modelling_set(labels, clickstream_raw, windows))
     scaler = mdl.fit_scaler(data.where(F.col("split") == "train"))
     scaled = mdl.apply_scaler(data, scaler)
     train = scaled.where(F.col("split") == "train")

@@ -28,7 +28,9 @@ def silver_loans(bronze: DataFrame) -> DataFrame:
             "installments_missed": ln.installments_missed(F.col("overdue_amt"), F.col("due_amt")),
         }
     )
-    df = df.fillna(0, subset=LOAN_NUMBERS + ["mob", "installments_missed"])
+    df = df.withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in LOAN_NUMBERS + ["mob", "installments_missed"]}
+    )
     df = df.withColumn(
         "first_missed_date", ln.first_missed_date(F.col("snapshot_date"), F.col("installments_missed"))
     )

@@ -420,8 +420,10 @@ def _balances(spark, landing_dir, run_dates):
     return draft.month_snapshot(Feeds(spark, landing_dir).balance_history, list(run_dates))
 
 
-def _draft_loans(spark, landing_dir, run_dates):
+def _draft_loans(spark, landing_dir, run_dates, store: Store | None = None):
     b = draft.bronze_loans_previous_month(Feeds(spark, landing_dir).loan_daily, list(run_dates))
+    if store is not None:
+        b = store.write(b, "bronze", "loans", "snapshot_date", list(run_dates))
     return draft.silver_loans_previous_month(b)
 
 
@@ -448,7 +450,8 @@ def net_worth_savings(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DA
 
 def draft_silver_loan(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
     store = _store(spark, "previous_month", landing_dir)
-    return store.write(_draft_loans(spark, landing_dir, run_dates), "silver", "loans", "snapshot_date", list(run_dates))
+    loans = _draft_loans(spark, landing_dir, run_dates, store)
+    return store.write(loans, "silver", "loans", "snapshot_date", list(run_dates))
 
 
 def draft_label_store(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
@@ -567,7 +570,7 @@ def auc_gini(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def train_boosted_trees(spark: SparkSession, landing_dir: str, setting: mdl.Setting = mdl.DEFAULT_SETTING) -> DataFrame:
     """Boosted trees fitted on the train split, scoring every split."""
-    data = _scaled(spark, landing_dir).persist()
+    data = training.persisted(_scaled(spark, landing_dir))
     fitted = mdl.fit(data.where(F.col("split") == "train"), setting)
     return mdl.score(fitted, data).select("loan_id", "Customer_ID", "snapshot_date", "split", "p_default")
 
