@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named queries return.
+"""DuckDB statements of what the named queries return.
 
 Each constant is a self-contained statement over the raw feeds registered as
 views under their table names. They are written for clarity, not speed, and

@@ -97,15 +97,18 @@ def random_search(
         except Exception:
             pass
     data = persisted(splits.stratified_folds(train, "label", folds, seed))
+    stats = mdl.TrainStats.of(data)
     distinct = list(dict.fromkeys(s.spark_params() for s in settings))
     by_params = {p: next(s for s in settings if s.spark_params() == p) for p in distinct}
 
     def held_out_auc(task):
         params, fold = task
-        fitted = mdl.fit(data.where(F.col("fold") != fold), by_params[params], seed)
+        fitted = mdl.fit(data.where(F.col("fold") != fold), by_params[params], seed, stats)
         scored = mdl.score(fitted, data.where(F.col("fold") == fold))
-        return params, auc_by_group(scored, "label", "p_default").first()["auc"]
+        return params, auc_by_group(scored, "label", "p_default", buckets=fold_buckets).first()["auc"]
 
+    fold_rows = data.count() // folds
+    fold_buckets = 1 if fold_rows < ROWS_PER_PARTITION else None
     tasks = [(p, f) for p in distinct for f in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         fold_aucs = list(pool.map(held_out_auc, tasks))

@@ -1,6 +1,6 @@
 import pytest
 
-from creditlake import queries, reference_sql
+from creditlake import queries, duckdb_sql
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES)
 def test_enhanced_matches_sql(spark, sf001, name, sql):
-    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(reference_sql, sql))
+    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(duckdb_sql, sql))
 
 
 def test_enhanced_store_has_one_schema(spark, sf001):

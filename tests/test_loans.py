@@ -2,37 +2,37 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from creditlake import queries, reference_sql
+from creditlake import queries, duckdb_sql
 from creditlake.plans import gold, silver
 from tests.oracle import assert_matches_sql
 
 
 def test_silver_loan_matches_sql(spark, sf001):
-    assert_matches_sql(queries.silver_loan(spark, sf001), sf001, reference_sql.SILVER_LOAN)
+    assert_matches_sql(queries.silver_loan(spark, sf001), sf001, duckdb_sql.SILVER_LOAN)
 
 
 def test_label_store_matches_sql(spark, sf001):
-    assert_matches_sql(queries.gold_label_store(spark, sf001), sf001, reference_sql.GOLD_LABEL_STORE)
+    assert_matches_sql(queries.gold_label_store(spark, sf001), sf001, duckdb_sql.GOLD_LABEL_STORE)
 
 
 def test_default_rate_matches_sql(spark, sf001):
-    assert_matches_sql(queries.default_rate_by_month(spark, sf001), sf001, reference_sql.DEFAULT_RATE_BY_MONTH)
+    assert_matches_sql(queries.default_rate_by_month(spark, sf001), sf001, duckdb_sql.DEFAULT_RATE_BY_MONTH)
 
 
 def test_month_spine_matches_sql(spark, sf001):
-    assert_matches_sql(queries.month_spine(spark, sf001), sf001, reference_sql.MONTH_SPINE)
+    assert_matches_sql(queries.month_spine(spark, sf001), sf001, duckdb_sql.MONTH_SPINE)
 
 
 def test_bronze_loans_match_sql(spark, sf001):
-    assert_matches_sql(queries.bronze_loan_backfill(spark, sf001), sf001, reference_sql.BRONZE_LOAN_BACKFILL)
-    assert_matches_sql(queries.bronze_loan_snapshot(spark, sf001), sf001, reference_sql.BRONZE_LOAN_SNAPSHOT)
+    assert_matches_sql(queries.bronze_loan_backfill(spark, sf001), sf001, duckdb_sql.BRONZE_LOAN_BACKFILL)
+    assert_matches_sql(queries.bronze_loan_snapshot(spark, sf001), sf001, duckdb_sql.BRONZE_LOAN_SNAPSHOT)
 
 
 def test_loan_marts_match_sql(spark, sf001):
-    assert_matches_sql(queries.bad_rate_by_mob(spark, sf001), sf001, reference_sql.BAD_RATE_BY_MOB)
-    assert_matches_sql(queries.matured_loan_outcomes(spark, sf001), sf001, reference_sql.MATURED_LOAN_OUTCOMES)
-    assert_matches_sql(queries.distinct_mobs(spark, sf001), sf001, reference_sql.DISTINCT_MOBS)
-    assert_matches_sql(queries.vintage_bad_rate(spark, sf001), sf001, reference_sql.VINTAGE_BAD_RATE)
+    assert_matches_sql(queries.bad_rate_by_mob(spark, sf001), sf001, duckdb_sql.BAD_RATE_BY_MOB)
+    assert_matches_sql(queries.matured_loan_outcomes(spark, sf001), sf001, duckdb_sql.MATURED_LOAN_OUTCOMES)
+    assert_matches_sql(queries.distinct_mobs(spark, sf001), sf001, duckdb_sql.DISTINCT_MOBS)
+    assert_matches_sql(queries.vintage_bad_rate(spark, sf001), sf001, duckdb_sql.VINTAGE_BAD_RATE)
 
 
 def test_delinquency_edge_cases(spark):

@@ -33,3 +33,68 @@ def test_train_save_reload_and_score(spark, sf001):
 def test_version_names():
     assert training.version_name("credit_model_2024_09_01.pkl") == "credit_model_2024_09_01"
     assert training.version_name("credit_model_2024_09_01") == "credit_model_2024_09_01"
+
+
+def test_boosted_trees_beat_chance_out_of_time(spark):
+    import os
+
+    from tests.conftest import data_root
+
+    sf01 = os.path.join(data_root(), "sf0.1")
+    scored = queries.train_boosted_trees(spark, sf01)
+    oot = scored.where(F.col("split") == "oot")
+    labels = queries.stratified_split(spark, sf01).where(F.col("split") == "oot").select(
+        "loan_id", "Customer_ID", "snapshot_date", "label"
+    ).distinct()
+    joined = oot.join(labels, ["loan_id", "Customer_ID", "snapshot_date"])
+    from creditlake.operators.auc import auc_by_group
+
+    assert auc_by_group(joined, "label", "p_default").first().auc >= 0.6
+
+
+def test_saved_model_round_trip_and_month_runs(spark, sf0001):
+    from creditlake.ml import model as mdl
+
+    bank = training.ModelBank(spark, tempfile.mkdtemp(prefix="run-bank-"))
+    labels = queries._labels(spark, sf0001)
+    training.train_default_model(spark, labels, Feeds(spark, sf0001).clickstream_monthly, bank, iterations=1)
+    fitted, scaler = bank.load("credit_model_2024_09_01")
+    bank.save("copy", fitted, scaler)
+    again, again_scaler = bank.load("copy")
+    assert again_scaler == scaler
+    rows = queries.stratified_split(spark, sf0001)
+    a = mdl.score(fitted, mdl.apply_scaler(rows, scaler), "p1")
+    b = mdl.score(again, mdl.apply_scaler(a, again_scaler), "p2")
+    assert b.where(F.col("p1") != F.col("p2")).count() == 0
+    months = [queries.config.SCORE_START, queries.config.SCORE_MONTH]
+    clicks = queries.bronze.bronze_clickstream(Feeds(spark, sf0001).clickstream_monthly, months)
+    together = scoring.predictions(fitted, scaler, clicks, "m")
+    alone = scoring.predictions(
+        fitted, scaler, queries.bronze.bronze_clickstream(Feeds(spark, sf0001).clickstream_monthly, months[1:]), "m"
+    )
+    from tests.oracle import rows_of
+
+    assert rows_of(together.where(F.col("snapshot_date") == months[1])) == rows_of(alone)
+
+
+def test_search_table_shape(spark, sf0001):
+    from creditlake.ml import model as mdl
+
+    train = queries._scaled(spark, sf0001).where(F.col("split") == "train")
+    out = training.random_search(train, mdl.sample_settings(3), parallelism=3)
+    rows = out.orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == [1, 2, 3]
+    assert [r["best"] for r in rows] == [True, False, False]
+    assert all(r["mean_cv_auc"] is None or 0.0 <= r["mean_cv_auc"] <= 1.0 for r in rows)
+    results = tempfile.mkdtemp(prefix="run-search-")
+    first = training.random_search(train, mdl.sample_settings(3), parallelism=3, results_dir=results)
+    reused = training.random_search(train, mdl.sample_settings(3), parallelism=3, results_dir=results)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, reused.collect()))
+
+
+def test_split_stats_match_rows(spark, sf0001):
+    rows = queries.stratified_split(spark, sf0001).toPandas()
+    stats = {r["split"]: r for r in queries.split_stats(spark, sf0001).collect()}
+    for split, part in rows.groupby("split"):
+        assert stats[split]["rows"] == len(part)
+        assert abs(stats[split]["label_rate"] - round(part["label"].mean(), 2)) < 1e-9

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from creditlake import queries, reference_sql
+from creditlake import queries, duckdb_sql
 from creditlake.ml import model as mdl
 from creditlake.ml import splits
 from creditlake.operators.auc import auc_by_group
@@ -13,7 +13,7 @@ from tests.oracle import assert_matches_sql
 @pytest.mark.parametrize("name,sql", [("training_set_join", "TRAINING_SET_JOIN"),
                                       ("out_of_time_split", "OUT_OF_TIME_SPLIT"), ("auc_gini", "AUC_GINI")])
 def test_modelling_set_matches_sql(spark, sf001, name, sql):
-    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(reference_sql, sql))
+    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(duckdb_sql, sql))
 
 
 def test_windows():

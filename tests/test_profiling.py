@@ -1,6 +1,6 @@
 import pytest
 
-from creditlake import queries, reference_sql
+from creditlake import queries, duckdb_sql
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -13,13 +13,13 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES)
 def test_profile_matches_sql(spark, sf001, name, sql):
-    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(reference_sql, sql))
+    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(duckdb_sql, sql))
 
 
 @pytest.mark.parametrize("name,sql", [("null_counts", "NULL_COUNTS"), ("numeric_histogram", "NUMERIC_HISTOGRAM"),
                                       ("top_value_counts", "TOP_VALUE_COUNTS")])
 def test_column_profiles_match_sql(spark, sf001, name, sql):
-    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(reference_sql, sql))
+    assert_matches_sql(getattr(queries, name)(spark, sf001), sf001, getattr(duckdb_sql, sql))
 
 
 def test_histogram_counts_every_value(spark, sf001):
