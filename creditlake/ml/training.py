@@ -18,6 +18,7 @@ from creditlake.functions.dates import parse_feed_date
 from creditlake.ml import model as mdl
 from creditlake.ml import splits
 from creditlake.operators.auc import auc_by_group
+from creditlake.sources.store import path_exists
 
 FEATURES = config.FEATURE_COLUMNS
 
@@ -92,10 +93,8 @@ def random_search(
     stored = None
     if results_dir is not None:
         stored = os.path.join(results_dir, content_fingerprint(train, settings, folds, seed))
-        try:
+        if path_exists(spark, os.path.join(stored, "_SUCCESS")):
             return spark.read.parquet(stored)
-        except Exception:
-            pass
     data = persisted(splits.stratified_folds(train, "label", folds, seed))
     stats = mdl.TrainStats.of(data)
     distinct = list(dict.fromkeys(s.spark_params() for s in settings))
@@ -169,8 +168,8 @@ class ModelBank:
         self.root = root
         self.searches = os.path.join(root, "searches")
 
-    def _path(self, version: str, part: str) -> str:
-        return os.path.join(self.root, version, part)
+    def _path(self, version: str, *parts: str) -> str:
+        return os.path.join(self.root, version, *parts)
 
     def save(self, version: str, fitted: PipelineModel, scaler: dict, metadata: DataFrame | None = None) -> None:
         fitted.write().overwrite().save(self._path(version, "model"))
@@ -190,11 +189,9 @@ class ModelBank:
         return self.spark.read.parquet(self._path(version, "metadata"))
 
     def exists(self, version: str) -> bool:
-        try:
-            self.spark.read.parquet(self._path(version, "scaler")).schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self._path(version, "scaler", "_SUCCESS")) and path_exists(
+            self.spark, self._path(version, "model")
+        )
 
 
 # ---------------------------------------------------------------- training job

@@ -39,6 +39,12 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for the tables one job builds from one landing directory."""
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]

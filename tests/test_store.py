@@ -67,3 +67,11 @@ def test_csv_feed_and_sink_round_trip(spark, sf0001):
     written = store.write(bronze.bronze_loans(typed, months), "bronze", "loan_daily", "snapshot_date", months,
                           file_format="csv")
     assert rows_of(written) == rows_of(bronze.bronze_loans(raw, months))
+
+
+def test_path_exists(spark):
+    from creditlake.sources.store import path_exists
+
+    folder = tempfile.mkdtemp(prefix="run-exists-")
+    assert path_exists(spark, folder)
+    assert not path_exists(spark, os.path.join(folder, "absent"))
