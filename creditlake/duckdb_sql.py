@@ -532,10 +532,17 @@ PREVIOUS_MONTH_FILTER = f"""
 SELECT customer_id, snapshot_date, session_duration, page_views, time_on_site, run_date
 FROM {_run_date_rows('web_sessions', 'customer_id, session_duration, page_views, time_on_site')}"""
 
+def _exact_trunc_mean(c: str) -> str:
+    """Mean truncated toward zero, summed exactly in millionths."""
+    s = f"sum(CAST(round({c} * 1000000) AS HUGEINT))"
+    d = f"(count({c}) * 1000000)"
+    return f"CASE WHEN count({c}) > 0 THEN TRY_CAST(({s} - {s} % {d}) // {d} AS INTEGER) END"
+
+
 ACTIVITY_CTE = f"""activity AS (
-  SELECT customer_id, TRY_CAST(trunc(avg(session_duration)) AS INTEGER) AS session_duration,
+  SELECT customer_id, {_exact_trunc_mean('session_duration')} AS session_duration,
          TRY_CAST(sum(page_views) AS INTEGER) AS page_views,
-         TRY_CAST(trunc(avg(time_on_site)) AS INTEGER) AS time_on_site, run_date AS snapshot_date
+         {_exact_trunc_mean('time_on_site')} AS time_on_site, run_date AS snapshot_date
   FROM {_run_date_rows('web_sessions', 'customer_id, session_duration, page_views, time_on_site')}
   GROUP BY customer_id, run_date
 )"""

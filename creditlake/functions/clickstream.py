@@ -35,3 +35,25 @@ def high_engagement(fe_sum: Column, fe_mean: Column) -> Column:
 def engagement_variability(fe_std: Column, fe_mean: Column) -> Column:
     """Standard deviation over the mean, over 1 when the mean is 0."""
     return fe_std / F.when(fe_mean == 0, F.lit(1.0)).otherwise(fe_mean)
+
+
+
+# Amounts are summed in millionths as whole numbers, so a truncated mean does
+# not depend on the order a floating-point sum happens to take.
+MICRO = 1_000_000
+
+
+def micro_units(c: Column) -> Column:
+    """A delivered amount as a whole number of millionths (exact up to six decimals)."""
+    return F.round(c * F.lit(float(MICRO))).cast("decimal(38,0)")
+
+
+def truncated_mean(micro_sum: Column, count: Column) -> Column:
+    """The mean truncated toward zero, from a sum of millionths and a value count.
+
+    ``(a - a % b) / b`` divides exactly, since the remainder takes the sign of
+    ``a``; NULL when there is no value.
+    """
+    divisor = count.cast("decimal(38,0)") * F.lit(MICRO).cast("decimal(38,0)")
+    whole = (micro_sum - micro_sum % divisor) / divisor
+    return F.when(count > 0, whole).try_cast("int")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlake import config
 from creditlake.functions import loans as ln
+from creditlake.functions.clickstream import micro_units, truncated_mean
 from creditlake.functions.dates import next_month_start, parse_feed_date
 from creditlake.operators.asof import latest_in_month
 from creditlake.operators.spine import in_months
@@ -37,12 +38,23 @@ def previous_month_sessions(raw_sessions: DataFrame, run_dates: list[dt.date]) -
 
 def monthly_activity_rollup(sessions: DataFrame) -> DataFrame:
     """Per customer and run date: truncated mean duration, total page views and
-    truncated mean time on site over the month's sessions."""
-    return sessions.groupBy("customer_id", RUN).agg(
-        F.avg("session_duration").try_cast("int").alias("session_duration"),
-        F.sum("page_views").try_cast("int").alias("page_views"),
-        F.avg("time_on_site").try_cast("int").alias("time_on_site"),
-    ).select("customer_id", "session_duration", "page_views", "time_on_site", F.col(RUN).alias("snapshot_date"))
+    truncated mean time on site over the month's sessions (each NULL when all
+    its inputs are NULL). Means are exact, so truncation never flips on a
+    rounding error."""
+    sums = sessions.groupBy("customer_id", RUN).agg(
+        F.sum(micro_units(F.col("session_duration"))).alias("_d"),
+        F.count("session_duration").alias("_dn"),
+        F.sum("page_views").alias("_p"),
+        F.sum(micro_units(F.col("time_on_site"))).alias("_t"),
+        F.count("time_on_site").alias("_tn"),
+    )
+    return sums.select(
+        "customer_id",
+        truncated_mean(F.col("_d"), F.col("_dn")).alias("session_duration"),
+        F.col("_p").try_cast("int").alias("page_views"),
+        truncated_mean(F.col("_t"), F.col("_tn")).alias("time_on_site"),
+        F.col(RUN).alias("snapshot_date"),
+    )
 
 
 def month_snapshot(raw: DataFrame, run_dates: list[dt.date], key: str = "customer_id") -> DataFrame:

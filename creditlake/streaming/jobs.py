@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlake import schemas
+from creditlake.functions.clickstream import micro_units, truncated_mean
 from creditlake.functions.dates import parse_feed_date
 from creditlake.ml import scoring
 from creditlake.plans import bronze, gold, silver
@@ -78,11 +79,11 @@ def session_partials_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("customer_id", "snapshot_date").agg(
-            F.sum("session_duration").alias("duration_sum"),
+            F.sum(micro_units(F.col("session_duration"))).alias("duration_sum"),
             F.count("session_duration").alias("duration_n"),
             F.sum("page_views").alias("page_views_sum"),
             F.count("page_views").alias("page_views_n"),
-            F.sum("time_on_site").alias("time_sum"),
+            F.sum(micro_units(F.col("time_on_site"))).alias("time_sum"),
             F.count("time_on_site").alias("time_n"),
         )
         partial.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
@@ -99,9 +100,9 @@ def session_rollup(partials: DataFrame) -> DataFrame:
     )
     return merged.select(
         "customer_id",
-        F.when(F.col("duration_n") > 0, F.col("duration_sum") / F.col("duration_n")).try_cast("int").alias("session_duration"),
+        truncated_mean(F.col("duration_sum"), F.col("duration_n")).alias("session_duration"),
         F.when(F.col("page_views_n") > 0, F.col("page_views_sum")).try_cast("int").alias("page_views"),
-        F.when(F.col("time_n") > 0, F.col("time_sum") / F.col("time_n")).try_cast("int").alias("time_on_site"),
+        truncated_mean(F.col("time_sum"), F.col("time_n")).alias("time_on_site"),
         "snapshot_date",
     )
 

@@ -28,6 +28,45 @@ def _land(landing: str, chunks, upto: int, start: int = 0) -> None:
         pq.write_table(chunks[i], os.path.join(landing, f"part-{i:03d}.parquet"))
 
 
+def _exact_rollup(pdf) -> list[tuple]:
+    """Brute force over the small table in plain Python, means in exact decimals."""
+    import datetime as dt
+    from collections import defaultdict
+    from decimal import Decimal
+
+    def parse(text):
+        for fmt in ("%Y-%m-%d", "%m/%d/%Y"):
+            try:
+                if fmt == "%Y-%m-%d" and len(text) != 10:
+                    continue
+                return dt.datetime.strptime(text, fmt).date()
+            except (TypeError, ValueError):
+                pass
+        return None
+
+    groups = defaultdict(lambda: ([], [], []))
+    for cid, day, dur, views, tos in pdf[["customer_id", "snapshot_date", "session_duration", "page_views", "time_on_site"]].itertuples(index=False):
+        d = parse(day)
+        if d is None:
+            continue
+        month = dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
+        g = groups[(cid, month)]
+        if dur == dur and dur is not None:
+            g[0].append(Decimal(repr(float(dur))))
+        if views == views and views is not None:
+            g[1].append(int(views))
+        if tos == tos and tos is not None:
+            g[2].append(Decimal(repr(float(tos))))
+
+    def trunc_mean(values):
+        return int(sum(values) / len(values)) if values else None
+
+    return [
+        (cid, trunc_mean(d), sum(v) if v else None, trunc_mean(t), month.isoformat())
+        for (cid, month), (d, v, t) in groups.items()
+    ]
+
+
 def test_loan_stream_survives_restart(spark, sf0001):
     landing, chunks = _split_feed(sf0001, "loan_daily", 3)
     out = tempfile.mkdtemp(prefix="run-stream-")
@@ -64,16 +103,6 @@ def test_session_rollup_stream_counts_late_sessions(spark, sf0001):
     _land(landing, chunks, 3, 1)
     streams.session_partials_stream(spark, landing, sink, ckpt, max_files_per_trigger=1).awaitTermination()
     got = streams.session_rollup(spark.read.parquet(sink))
-    raw = Feeds(spark, sf0001).web_sessions.withColumn("_day", parse_feed_date(F.col("snapshot_date")))
-    batch = (
-        raw.where(F.col("_day").isNotNull())
-        .groupBy("customer_id", F.add_months(F.trunc("_day", "MM"), 1).alias("snapshot_date"))
-        .agg(
-            F.avg("session_duration").try_cast("int").alias("session_duration"),
-            F.sum("page_views").try_cast("int").alias("page_views"),
-            F.avg("time_on_site").try_cast("int").alias("time_on_site"),
-        )
-        .select("customer_id", "session_duration", "page_views", "time_on_site", "snapshot_date")
-    )
-    assert rows_of(got) == rows_of(batch)
+    expected = _exact_rollup(Feeds(spark, sf0001).web_sessions.toPandas())
+    assert sorted(rows_of(got), key=str) == sorted(expected, key=str)
     assert got.groupBy("customer_id", "snapshot_date").count().where("count > 1").count() == 0
