@@ -65,3 +65,9 @@ def test_scaler_law(spark, sf001):
 def test_settings_are_distinct_and_seeded():
     a, b = mdl.sample_settings(100, 42), mdl.sample_settings(100, 42)
     assert a == b and len(set(a)) == 100 and len(mdl.grid_settings()) == 1728
+
+
+def test_scaler_does_not_depend_on_partitioning(spark, sf001):
+    data = queries.stratified_split(spark, sf001)
+    train = data.where(F.col("split") == "train")
+    assert mdl.fit_scaler(train) == mdl.fit_scaler(train.repartition(7)) == mdl.fit_scaler(train.coalesce(1))
