@@ -154,6 +154,12 @@ def gold_feature_store(spark: SparkSession, landing_dir: str, months=BACKFILL_MO
     return jobs.feature_store_job(spark, landing_dir, _store(spark, "feature_store", landing_dir), list(months))
 
 
+def feature_store_backfill(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """The feature half of the monthly backfill: the four feeds through bronze and
+    silver into the gold feature store, for the run months."""
+    return jobs.feature_store_job(spark, landing_dir, _store(spark, "feature_store", landing_dir), list(months))
+
+
 def datamart_backfill(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
     """Every bronze, silver and gold table for the run months, then the store validation row."""
     return jobs.datamart_job(spark, landing_dir, _store(spark, "datamart", landing_dir), list(months))
