@@ -622,8 +622,6 @@ def model_bank(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NA
     )
 
 
-
-
 def batch_score_month(
     spark: SparkSession, landing_dir: str, run_date: dt.date = config.SCORE_MONTH, model_name: str = MODEL_NAME
 ) -> DataFrame:
