@@ -38,22 +38,56 @@ def engagement_variability(fe_std: Column, fe_mean: Column) -> Column:
 
 
 
-# Amounts are summed in millionths as whole numbers, so a truncated mean does
-# not depend on the order a floating-point sum happens to take.
+# Amounts are summed exactly in millionths, so a truncated mean does not
+# depend on the order a floating-point sum happens to take. Each value is
+# split into whole units and a remainder in millionths, both summed as longs
+# (fast, exact); they are combined into one decimal per group.
 MICRO = 1_000_000
 
 
-def micro_units(c: Column) -> Column:
-    """A delivered amount as a whole number of millionths (exact up to six decimals)."""
-    return F.round(c * F.lit(float(MICRO))).cast("decimal(38,0)")
+def whole_units(c: Column) -> Column:
+    return F.floor(c)
 
 
-def truncated_mean(micro_sum: Column, count: Column) -> Column:
-    """The mean truncated toward zero, from a sum of millionths and a value count.
+def micro_remainder(c: Column) -> Column:
+    """Millionths above the whole units: 0 to 1,000,000 (exact up to six decimals)."""
+    return F.round((c - F.floor(c)) * F.lit(float(MICRO))).cast("long")
 
-    ``(a - a % b) / b`` divides exactly, since the remainder takes the sign of
-    ``a``; NULL when there is no value.
+
+def micro_total(whole_sum: Column, remainder_sum: Column) -> Column:
+    """A group's exact sum in millionths from the two long sums, as a long;
+    NULL when it does not fit (see :func:`truncated_mean_of`)."""
+    return F.try_add(F.try_multiply(whole_sum, F.lit(MICRO).cast("long")), remainder_sum)
+
+
+def _decimal_total(whole_sum: Column, remainder_sum: Column) -> Column:
+    return whole_sum.cast("decimal(38,0)") * F.lit(MICRO).cast("decimal(38,0)") + remainder_sum.cast("decimal(38,0)")
+
+
+def _truncated_quotient(a: Column, b: Column) -> Column:
+    """``a / b`` truncated toward zero: ``(a - a % b) / b`` divides exactly, since
+    the remainder takes the sign of ``a``."""
+    return (a - a % b) / b
+
+
+def truncated_mean_of(whole_sum: Column, remainder_sum: Column, count: Column) -> Column:
+    """The mean truncated toward zero from the exact parts; NULL when there is no value.
+
+    Long arithmetic in the usual case; decimal arithmetic only for a group
+    whose sum does not fit in a long.
     """
-    divisor = count.cast("decimal(38,0)") * F.lit(MICRO).cast("decimal(38,0)")
-    whole = (micro_sum - micro_sum % divisor) / divisor
-    return F.when(count > 0, whole).try_cast("int")
+    as_long = _truncated_quotient(micro_total(whole_sum, remainder_sum), count * F.lit(MICRO).cast("long"))
+    as_decimal = _truncated_quotient(
+        _decimal_total(whole_sum, remainder_sum), count.cast("decimal(38,0)") * F.lit(MICRO).cast("decimal(38,0)")
+    )
+    return F.when(count > 0, F.coalesce(as_long, as_decimal)).try_cast("int")
+
+
+def exact_sum_parts(c: Column, prefix: str) -> list[Column]:
+    """Aggregates ``<prefix>_w``, ``<prefix>_r`` and ``<prefix>_n``: summed whole
+    units, summed millionth remainders and the value count."""
+    return [
+        F.sum(whole_units(c)).alias(f"{prefix}_w"),
+        F.sum(micro_remainder(c)).alias(f"{prefix}_r"),
+        F.count(c).alias(f"{prefix}_n"),
+    ]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlake import config
 from creditlake.functions import loans as ln
-from creditlake.functions.clickstream import micro_units, truncated_mean
+from creditlake.functions.clickstream import exact_sum_parts, truncated_mean_of
 from creditlake.functions.dates import next_month_start, parse_feed_date
 from creditlake.operators.asof import latest_in_month
 from creditlake.operators.spine import in_months
@@ -42,17 +42,15 @@ def monthly_activity_rollup(sessions: DataFrame) -> DataFrame:
     its inputs are NULL). Means are exact, so truncation never flips on a
     rounding error."""
     sums = sessions.groupBy("customer_id", RUN).agg(
-        F.sum(micro_units(F.col("session_duration"))).alias("_d"),
-        F.count("session_duration").alias("_dn"),
+        *exact_sum_parts(F.col("session_duration"), "_d"),
         F.sum("page_views").alias("_p"),
-        F.sum(micro_units(F.col("time_on_site"))).alias("_t"),
-        F.count("time_on_site").alias("_tn"),
+        *exact_sum_parts(F.col("time_on_site"), "_t"),
     )
     return sums.select(
         "customer_id",
-        truncated_mean(F.col("_d"), F.col("_dn")).alias("session_duration"),
+        truncated_mean_of(F.col("_d_w"), F.col("_d_r"), F.col("_d_n")).alias("session_duration"),
         F.col("_p").try_cast("int").alias("page_views"),
-        truncated_mean(F.col("_t"), F.col("_tn")).alias("time_on_site"),
+        truncated_mean_of(F.col("_t_w"), F.col("_t_r"), F.col("_t_n")).alias("time_on_site"),
         F.col(RUN).alias("snapshot_date"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditlake import schemas
-from creditlake.functions.clickstream import micro_units, truncated_mean
+from creditlake.functions.clickstream import exact_sum_parts, truncated_mean_of
 from creditlake.functions.dates import parse_feed_date
 from creditlake.ml import scoring
 from creditlake.plans import bronze, gold, silver
@@ -79,12 +79,10 @@ def session_partials_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         partial = batch.groupBy("customer_id", "snapshot_date").agg(
-            F.sum(micro_units(F.col("session_duration"))).alias("duration_sum"),
-            F.count("session_duration").alias("duration_n"),
+            *exact_sum_parts(F.col("session_duration"), "duration"),
             F.sum("page_views").alias("page_views_sum"),
             F.count("page_views").alias("page_views_n"),
-            F.sum(micro_units(F.col("time_on_site"))).alias("time_sum"),
-            F.count("time_on_site").alias("time_n"),
+            *exact_sum_parts(F.col("time_on_site"), "time"),
         )
         partial.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
@@ -95,14 +93,15 @@ def session_partials_stream(
 
 def session_rollup(partials: DataFrame) -> DataFrame:
     """Merge the partials into the monthly roll-up."""
-    merged = partials.groupBy("customer_id", "snapshot_date").agg(
-        *[F.sum(c).alias(c) for c in ("duration_sum", "duration_n", "page_views_sum", "page_views_n", "time_sum", "time_n")]
-    )
+    parts = ["duration_w", "duration_r", "duration_n", "page_views_sum", "page_views_n", "time_w", "time_r", "time_n"]
+    merged = partials.groupBy("customer_id", "snapshot_date").agg(*[F.sum(c).alias(c) for c in parts])
     return merged.select(
         "customer_id",
-        truncated_mean(F.col("duration_sum"), F.col("duration_n")).alias("session_duration"),
+        truncated_mean_of(F.col("duration_w"), F.col("duration_r"), F.col("duration_n")).alias(
+            "session_duration"
+        ),
         F.when(F.col("page_views_n") > 0, F.col("page_views_sum")).try_cast("int").alias("page_views"),
-        truncated_mean(F.col("time_sum"), F.col("time_n")).alias("time_on_site"),
+        truncated_mean_of(F.col("time_w"), F.col("time_r"), F.col("time_n")).alias("time_on_site"),
         "snapshot_date",
     )
 

@@ -128,3 +128,16 @@ def test_results_do_not_depend_on_ansi(spark, sf0001, ansi):
     c = rows_of(queries._silver_financials(spark, sf0001))
     d = rows_of(queries._silver_loans(spark, sf0001))
     assert a == c and b == d
+
+
+def test_exact_truncated_mean(spark):
+    from creditlake.functions.clickstream import exact_sum_parts, truncated_mean_of
+
+    rows = [("a", 284.9), ("a", 285.1), ("b", -3.7), ("c", 1.5), ("c", 2.5), ("d", None),
+            ("e", 9.0e15), ("e", 9.0e15), ("f", 0.1), ("f", 0.2), ("f", 0.3)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    out = df.groupBy("k").agg(*exact_sum_parts(F.col("v"), "p")).select(
+        "k", truncated_mean_of(F.col("p_w"), F.col("p_r"), F.col("p_n")).alias("m")
+    )
+    got = {r.k: r.m for r in out.collect()}
+    assert got == {"a": 285, "b": -3, "c": 2, "d": None, "e": None, "f": 0}
