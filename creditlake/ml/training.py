@@ -36,8 +36,13 @@ def training_set(labels: DataFrame, clickstream_raw: DataFrame, windows: dict[st
 
 
 def modelling_set(labels: DataFrame, clickstream_raw: DataFrame, windows: dict[str, dt.date]) -> DataFrame:
-    """Training rows tagged train, test or oot."""
-    return splits.stratified_split(splits.out_of_time_split(training_set(labels, clickstream_raw, windows), windows))
+    """Training rows tagged train, test or oot.
+
+    The tagged rows are cached before the stratified split, which reads them
+    several times.
+    """
+    tagged = persisted(splits.out_of_time_split(training_set(labels, clickstream_raw, windows), windows))
+    return splits.stratified_split(tagged)
 
 
 ROWS_PER_PARTITION = 200_000

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+
 MAX_BUCKETS = 1000
 
 
@@ -54,7 +55,9 @@ def running_sums_before(
     ``key_col`` is a numeric column that never decreases along the order
     (``order_col`` itself when it is numeric). ``df`` must hold one row per
     (group, order value), and ``group_cols`` must have few distinct values
-    (months, classes), since the bucket totals are broadcast.
+    (months, classes), since the bucket totals are broadcast. ``df`` is read
+    three times (bounds, totals, local sums), so pass a table that is cheap
+    to recompute: an aggregate over stored or cached data.
     """
     group_cols = list(group_cols or [])
     key_col = key_col or order_col
