@@ -466,22 +466,29 @@ def draft_label_store(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DA
     return store.write(draft.label_store_previous_month(loans), "gold", "label_store", "snapshot_date", list(run_dates))
 
 
-def draft_feature_store(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+def _previous_month_gold(spark: SparkSession, landing_dir: str, run_dates, with_labels: bool) -> DataFrame:
+    """Every previous-month table for the run dates, each written once; returns the feature store."""
     store = _store(spark, "previous_month", landing_dir)
+    loans = draft_silver_loan(spark, landing_dir, run_dates)
     features = draft.feature_store_previous_month(
-        draft_silver_loan(spark, landing_dir, run_dates),
+        loans,
         monthly_activity_rollup(spark, landing_dir, run_dates),
         draft_profile_snapshot(spark, landing_dir, run_dates),
         net_worth_savings(spark, landing_dir, run_dates),
     )
-    return store.write(features, "gold", "feature_store", "snapshot_date", list(run_dates))
+    stored = store.write(features, "gold", "feature_store", "snapshot_date", list(run_dates))
+    if with_labels:
+        store.write(draft.label_store_previous_month(loans), "gold", "label_store", "snapshot_date", list(run_dates))
+    return stored
+
+
+def draft_feature_store(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
+    return _previous_month_gold(spark, landing_dir, run_dates, with_labels=False)
 
 
 def draft_monthly_backfill(spark: SparkSession, landing_dir: str, run_dates=ROLLUP_DATES) -> DataFrame:
     """Raw feeds to bronze, silver and gold by previous-month roll-ups, for the run dates."""
-    features = draft_feature_store(spark, landing_dir, run_dates)
-    draft_label_store(spark, landing_dir, run_dates)
-    return features
+    return _previous_month_gold(spark, landing_dir, run_dates, with_labels=True)
 
 
 # ---------------------------------------------------------------- profiling
