@@ -11,6 +11,9 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
 from creditlake import queries
 from creditlake.functions.dates import month_range
 from creditlake.session import local_session
@@ -20,6 +23,13 @@ def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
 
+def session(cores: str) -> SparkSession:
+    """The cluster session when a master is configured (spark-submit), else a local one."""
+    if SparkConf().contains("spark.master"):
+        return SparkSession.builder.appName("creditlake").getOrCreate()
+    return local_session(cores)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="creditlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -35,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
         if name == "score":
             p.add_argument("--modelname", required=True)
     args = parser.parse_args(argv)
-    spark = local_session(args.master)
+    spark = session(args.master)
     if args.command == "bronze-loans":
         result = queries.bronze_loan_snapshot(spark, args.landing, args.snapshotdate)
     elif args.command == "train":
