@@ -14,16 +14,21 @@ combined before the shuffle however many there are.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.sources.store import shared_root
+from creditlake.llm.tables import new_folder, small_side, stored
 
 WHITE_RUN = r"[ \t-\r]{2,}|[\t-\r]"
-BROADCAST_ROWS = 500_000
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk in bounded memory, with no space set aside in advance for each partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -44,9 +49,9 @@ def keyed_state(arrivals: DataFrame, folder: str) -> DataFrame:
     spark = arrivals.sparkSession
     arrivals.write.parquet(f"{folder}/arrivals")
     stream = spark.newSession()
-    stream.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    stream.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
-    stream.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", "200")
+    settings = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")} | STATE_SETTINGS
+    for key, value in settings.items():
+        stream.conf.set(key, value)
     latest = f"{folder}/state"
     (
         stream.readStream.schema(arrivals.schema)
@@ -77,11 +82,6 @@ def unequal_digests(texts: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
-def small_side(keys: DataFrame) -> DataFrame:
-    """``keys``, marked for broadcast only if counted to be few enough; else the join shuffles."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-
-
 def exact_duplicates(documents: DataFrame, digest=text_digest) -> DataFrame:
     """The group of each document among those whose normalised texts are equal.
 
@@ -95,7 +95,7 @@ def exact_duplicates(documents: DataFrame, digest=text_digest) -> DataFrame:
     column: texts that share a digest but differ are told apart.
     """
     spark = documents.sparkSession
-    folder = f"{shared_root(spark)}/exact-duplicates-{uuid.uuid4().hex}"
+    folder = new_folder(spark, "exact-duplicates")
     texts = documents.select(
         "doc_id", normalised(F.col("text")).alias("text"), F.input_file_name().alias("locator")
     ).withColumn("digest", digest(F.col("text")))
@@ -104,9 +104,7 @@ def exact_duplicates(documents: DataFrame, digest=text_digest) -> DataFrame:
     grouped = spark.read.schema(arrivals.schema).parquet(f"{folder}/arrivals").join(state, "digest")
     columns = ["doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"), "text_sha256"]
     by_digest = grouped.withColumn("keep_id", F.col("keeper.doc_id"))
-    unequal = unequal_digests(texts, state.where("group_size > 1"))
-    unequal.write.parquet(f"{folder}/unequal")
-    unequal = spark.read.schema("digest string").parquet(f"{folder}/unequal")
+    unequal = stored(unequal_digests(texts, state.where("group_size > 1")), "unequal-texts")
     if unequal.isEmpty():
         return by_digest.select(columns)
     apart = texts.join(unequal, "digest", "left_semi").withColumn("text_sha256", text_digest(F.col("text")))
