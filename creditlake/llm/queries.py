@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
-from creditlake.llm import secrets
+from creditlake.llm import main_text, secrets
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -30,3 +30,9 @@ def document_secrets(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(F.col("spans"), by_pattern)).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def page_main_text(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    text = main_text.extract_main_text(read_table(spark, landing_dir, "pages"))
+    return text.withColumn("n_chars", F.length("text").cast("long"))
