@@ -6,11 +6,11 @@ or page, with the operation's result in plain columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
-from creditlake.llm import main_text, secrets
+from creditlake.llm import main_text, quality, secret_scan
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -22,7 +22,7 @@ def exact_duplicates(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Passwords, keys and tokens found in each document."""
-    found = secrets.scan_secrets(read_table(spark, landing_dir, "documents"))
+    found = secret_scan.scan_secrets(read_table(spark, landing_dir, "documents"))
     by_pattern = ("assign", "access", "hex")
     return found.select(
         "doc_id",
@@ -36,3 +36,20 @@ def page_main_text(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The article text of every web page."""
     text = main_text.extract_main_text(read_table(spark, landing_dir, "pages"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Quality of every document, learnt from two thirds of the labelled ones."""
+    documents = read_table(spark, landing_dir, "documents")
+    labels = read_table(spark, landing_dir, "labels").where(~held_out(3)).selectExpr("doc_id", "quality as label")
+    return quality.score_quality(documents, labels).select(
+        "doc_id",
+        held_out(3).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is kept out of learning: one in ``parts``, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 1, F.lit(False))
