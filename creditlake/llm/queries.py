@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
-from creditlake.llm import main_text, quality, secret_scan
+from creditlake.llm import main_text, mixing, quality, secret_scan
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -53,3 +53,9 @@ def document_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
 def held_out(parts: int) -> Column:
     """Whether a document is kept out of learning: one in ``parts``, by its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 1, F.lit(False))
+
+
+def source_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes."""
+    mixed = mixing.mix_sources(read_table(spark, landing_dir, "documents"))
+    return mixing.words_taken(mixed).select("doc_id", "size", "source_size", "target", "taken")
