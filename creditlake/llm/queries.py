@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
-from creditlake.llm import main_text, mixing, quality, secret_scan
+from creditlake.llm import decontamination, main_text, mixing, quality, secret_scan
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -59,3 +59,19 @@ def source_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources takes."""
     mixed = mixing.mix_sources(read_table(spark, landing_dir, "documents"))
     return mixing.words_taken(mixed).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_overlap(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark texts, and which."""
+    found = decontamination.find_benchmark(
+        read_table(spark, landing_dir, "documents"), read_table(spark, landing_dir, "benchmark")
+    )
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
