@@ -6,11 +6,13 @@ or page, with the operation's result in plain columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
-from creditlake.llm import decontamination, main_text, mixing, quality, secret_scan
+from creditlake.llm import decontamination, main_text, mixing, quality, secret_scan, token_counts
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -75,3 +77,13 @@ def benchmark_overlap(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def document_tokens(spark: SparkSession, landing_dir: str, model_path: str | None = None) -> DataFrame:
+    """The number of unigram tokens of each document.
+
+    ``model_path`` is a SentencePiece model; by default the one in the folder
+    that ``TOKENIZER_DIR`` names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_table(spark, landing_dir, "documents"), token_counts.unigram_vocabulary(path))
