@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
+from creditlake.llm import near_duplicates as near
 from creditlake.llm import decontamination, main_text, mixing, quality, secret_scan, token_counts
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
@@ -87,3 +88,8 @@ def document_tokens(spark: SparkSession, landing_dir: str, model_path: str | Non
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(read_table(spark, landing_dir, "documents"), token_counts.unigram_vocabulary(path))
+
+
+def near_duplicates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Classes of documents that nearly repeat each other."""
+    return near.near_duplicates(read_table(spark, landing_dir, "documents"))

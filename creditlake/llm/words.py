@@ -42,6 +42,7 @@ def _byte_values() -> np.ndarray:
 
 
 _VALUES = _byte_values()
+_SHINGLE_FACTORS = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -140,9 +141,12 @@ def shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     at = np.repeat(words.offsets[:-1] - offsets[:-1], sizes) + np.arange(offsets[-1])
-    left = np.repeat(np.minimum(counts, length), sizes)
-    out = np.zeros(len(at), np.uint64)
     padded = np.concatenate([words.hashes, np.zeros(length, np.uint64)])
+    sums = np.zeros(len(words.hashes), np.uint64)
     for k in range(length):
-        out = mix(out * np.uint64(3) + np.where(k < left, padded[at + k], np.uint64(k)))
-    return out, offsets
+        sums += padded[k : k + len(sums)] * _SHINGLE_FACTORS[k]
+    out = sums[at]
+    for text in np.flatnonzero((counts > 0) & (counts < length)).tolist():
+        own = words.hashes[words.offsets[text] : words.offsets[text + 1]]
+        out[offsets[text]] = (own * _SHINGLE_FACTORS[: len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
+    return mix(out), offsets
