@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
 from creditlake.llm import near_duplicates as near
-from creditlake.llm import decontamination, main_text, mixing, quality, secret_scan, token_counts
+from creditlake.llm import decontamination, main_text, mixing, personal_data, quality, secret_scan, token_counts
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -93,3 +93,14 @@ def document_tokens(spark: SparkSession, landing_dir: str, model_path: str | Non
 def near_duplicates(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Classes of documents that nearly repeat each other."""
     return near.near_duplicates(read_table(spark, landing_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Email addresses, IP addresses, card and phone numbers found in each document."""
+    found = personal_data.find_personal_data(read_table(spark, landing_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(F.col("base"), (k,))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
