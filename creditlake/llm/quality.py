@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.llm.shipping import ship_package
-from creditlake.llm.tables import stored
+from creditlake.llm.tables import stored, summed
 from creditlake.llm.words import TOKEN_BYTES, TextBlock, find_words, text_blocks
 
 #: Bytes counted together, as shares of a text.
@@ -159,8 +159,7 @@ def _summed(rows: DataFrame, of_batch, shape: tuple[int, ...]) -> np.ndarray:
                 total += of_batch(*_columns(batch))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-    sums = rows.mapInArrow(partial, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums).reshape(shape))
-    return sums.treeReduce(np.add)
+    return summed(rows.mapInArrow(partial, "sums binary"), shape)
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
 from creditlake.llm import near_duplicates as near
-from creditlake.llm import decontamination, main_text, mixing, personal_data, quality, secret_scan, token_counts
+from creditlake.llm import decontamination, language_model, main_text, mixing, personal_data, quality, secret_scan, token_counts
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -104,3 +104,8 @@ def document_personal_data(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def text_probability(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How probable a language model finds each document, learnt from four fifths of them."""
+    return language_model.score_texts(read_table(spark, landing_dir, "documents"), held_out(5))

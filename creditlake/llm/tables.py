@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,3 +30,10 @@ def small_side(keys: DataFrame) -> DataFrame:
     """``keys``, stored and marked for broadcast only if they are few; else joins shuffle them."""
     keys = stored(keys, "join-side")
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def summed(partials: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of the float64 arrays in ``partials`` (one binary column), added up on the executors."""
+    return (
+        partials.rdd.map(lambda row: np.frombuffer(row[0]).reshape(shape)).treeAggregate(np.zeros(shape), np.add, np.add)
+    )
