@@ -121,6 +121,9 @@ def compare_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``node``, ``size`` and ``shingles``, one row per node.
     """
+    pairs = stored(pairs, "text-pairs")
+    named = small_side(pairs.select("node").union(pairs.select("hub")).distinct())
+    texts = texts.join(named, "node", "left_semi")
     hubs = texts.select(F.col("node").alias("hub"), F.col("size").alias("hub_size"), F.col("shingles").alias("of_hub"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,33 +242,35 @@ def link_candidates(members: DataFrame, texts: DataFrame, similarity: float) ->
     ``members`` has the ``key`` and ``node`` of every bucket, ``texts`` the
     shingles of every node.
     """
-    labels = texts.select("node", F.col("node").alias("label"))
-    links = texts.sparkSession.createDataFrame([], "hub long, node long")
+    labels = stored(texts.select("node", F.col("node").alias("label")), "labels")
     while not members.isEmpty():
         compared = stored(compare_texts(choose_hubs(members, labels), texts), "compared-texts")
-        links = stored(links.union(linked(compared, similarity)).distinct(), "links")
-        labels = group_nodes(links, texts)
+        labels = merge_groups(labels, linked(compared, similarity))
         groups = compared.join(labels, "node").groupBy("hub").agg(F.min("label").alias("a"), F.max("label").alias("b"))
         compared = stored(compared.join(groups.where("a <> b").select("hub"), "hub", "left_semi"), "open-texts")
         extras = stored(rare_extras(compared, labels, similarity), "rare-extras")
         few = extras.where(F.col("texts") <= SMALL_BUCKET)
         meeting = few.join(few.selectExpr("key", "node as hub", "label as other"), "key").where("label < other")
         pairs = undecided_pairs(compared, labels, similarity).union(meeting.select("hub", "node")).distinct()
-        found = stored(linked(compare_texts(pairs, texts), similarity), "similar-pairs")
-        if not found.isEmpty():
-            links = stored(links.union(found), "links")
-            labels = group_nodes(links, texts)
+        labels = merge_groups(labels, linked(compare_texts(pairs, texts), similarity))
         members = extras.where(F.col("texts") > SMALL_BUCKET).select("key", "node")
     return labels
 
 
-def group_nodes(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """The label of every node of ``texts``; one without links is its own."""
-    groups = connected(links)
-    return stored(
-        texts.select("node").join(groups, "node", "left").select("node", F.coalesce("label", "node").alias("label")),
-        "labels",
+def merge_groups(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after joining the groups that ``links`` (``hub``, ``node``) connect."""
+    between = stored(
+        links.join(labels.select(F.col("node").alias("hub"), F.col("label").alias("from")), "hub")
+        .join(labels, "node")
+        .where(F.col("from") != F.col("label"))
+        .select(F.col("from").alias("hub"), F.col("label").alias("node"))
+        .distinct(),
+        "group-links",
     )
+    if between.isEmpty():
+        return labels
+    merged = connected(between).select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    return stored(labels.join(merged, "label", "left").select("node", F.coalesce("joined", "label").alias("label")), "labels")
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
