@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SSN_PATTERN = r"^\d{3}-\d{2}-\d{4}$"
+SSN_PATTERN = r"^\d{3}-\d{2}-\d{4}\z"
 
 # Occupations flagged by the main attribute table, with their column names.
 MAIN_OCCUPATION_FLAGS = [("Lawyer", "is_Lawyer"), ("Mechanic", "is_Mechanic"), ("Media_Manager", "is_MediaManager")]

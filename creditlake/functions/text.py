@@ -24,7 +24,7 @@ def to_double(c: Column, is_text: bool) -> Column:
 
 def strip_numeric_suffix(c: Column) -> Column:
     """Drop one trailing underscore, then read a plain number."""
-    return plain_number(F.regexp_replace(c, "_$", ""))
+    return plain_number(F.regexp_replace(c, r"_\z", ""))
 
 
 def extract_numeric_prefix(c: Column) -> Column:
@@ -35,7 +35,7 @@ def extract_numeric_prefix(c: Column) -> Column:
     ``'1.2.3'`` NULL.
     """
     run = F.regexp_extract(c, r"^[0-9.]*", 0)
-    return F.when(run.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), run.try_cast("double"))
+    return F.when(run.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"), run.try_cast("double"))
 
 
 def duration_to_months(c: Column) -> Column:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.ml import model as mdl
+from creditlake.ml.boosting import BoostedTrees
 from creditlake.operators.auc import auc_by_group
 
 
-def predictions(fitted: PipelineModel, scaler: dict, clickstream: DataFrame, model_name: str) -> DataFrame:
+def predictions(fitted: BoostedTrees, scaler: dict, clickstream: DataFrame, model_name: str) -> DataFrame:
     """One prediction per clickstream row: scaled with the saved train statistics, then scored."""
     scored = mdl.score(fitted, mdl.apply_scaler(clickstream, scaler), "model_predictions")
     return scored.select(

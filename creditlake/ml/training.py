@@ -6,10 +6,8 @@ import datetime as dt
 import hashlib
 import json
 import os
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +15,7 @@ from creditlake import config
 from creditlake.functions.dates import parse_feed_date
 from creditlake.ml import model as mdl
 from creditlake.ml import splits
+from creditlake.ml.boosting import BoostedTrees, held_out_scores
 from creditlake.operators.auc import auc_by_group
 from creditlake.sources.store import path_exists
 
@@ -41,28 +40,10 @@ def modelling_set(labels: DataFrame, clickstream_raw: DataFrame, windows: dict[s
     The tagged rows are cached before the stratified split, which reads them
     several times.
     """
-    tagged = persisted(splits.out_of_time_split(training_set(labels, clickstream_raw, windows), windows))
+    tagged = splits.out_of_time_split(training_set(labels, clickstream_raw, windows), windows).persist()
     return splits.stratified_split(tagged)
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep the modelling table in memory across the many fits of a search,
-    in as many partitions as its size needs: every tree level of every fit is
-    a Spark job, and tiny partitions only add scheduling cost."""
-    cached = df.persist()
-    rows = cached.count()
-    wanted = max(1, min(cached.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)))
-    if wanted < cached.rdd.getNumPartitions():
-        shrunk = cached.coalesce(wanted).persist()
-        shrunk.count()
-        cached.unpersist()
-        return shrunk
-    return cached
-
-
 def content_fingerprint(df: DataFrame, *parts) -> str:
     """A digest of a table's rows (as a multiset) and of extra parameters.
 
@@ -84,15 +65,13 @@ def random_search(
     settings: list[mdl.Setting],
     folds: int = config.CV_FOLDS,
     seed: int = config.SPLIT_SEED,
-    parallelism: int = 8,
     results_dir: str | None = None,
 ) -> DataFrame:
     """Mean held-out AUC over stratified folds for each setting, ranked.
 
-    Settings that differ only in parameters Spark's trees do not have map to
-    the same fit, which is made once. Fits run concurrently from a thread
-    pool; each held-out fold is scored as soon as its model is fitted, so
-    only one fold's predictions per fit are ever live.
+    The models of all settings and folds grow together, and one grouped pass
+    over their held-out scores gives every AUC. Results are kept by content
+    in ``results_dir`` and used again for the same rows and settings.
     """
     spark = train.sparkSession
     stored = None
@@ -100,30 +79,14 @@ def random_search(
         stored = os.path.join(results_dir, content_fingerprint(train, settings, folds, seed))
         if path_exists(spark, os.path.join(stored, "_SUCCESS")):
             return spark.read.parquet(stored)
-    data = persisted(splits.stratified_folds(train, "label", folds, seed))
-    stats = mdl.TrainStats.of(data)
-    distinct = list(dict.fromkeys(s.spark_params() for s in settings))
-    by_params = {p: next(s for s in settings if s.spark_params() == p) for p in distinct}
-
-    def held_out_auc(task):
-        params, fold = task
-        fitted = mdl.fit(data.where(F.col("fold") != fold), by_params[params], seed, stats)
-        scored = mdl.score(fitted, data.where(F.col("fold") == fold))
-        return params, auc_by_group(scored, "label", "p_default", buckets=fold_buckets).first()["auc"]
-
-    fold_rows = data.count() // folds
-    fold_buckets = 1 if fold_rows < ROWS_PER_PARTITION else None
-    tasks = [(p, f) for p in distinct for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fold_aucs = list(pool.map(held_out_auc, tasks))
-    mean_auc = {}
-    for params in distinct:
-        values = [a for p, a in fold_aucs if p == params and a is not None]
-        mean_auc[distinct.index(params)] = sum(values) / len(values) if values else None
+    data = splits.stratified_folds(train.select(*mdl.SCALED, "label"), "label", folds, seed).persist()
+    scored = held_out_scores(data, mdl.SCALED, settings, folds, seed)
+    by_fold = auc_by_group(scored, "label", "margin", ["setting", "fold"])
+    mean_auc = {r["setting"]: r["auc"] for r in by_fold.groupBy("setting").agg(F.avg("auc").alias("auc")).collect()}
     data.unpersist()
     rows = []
     for order, s in enumerate(settings):
-        rows.append((*s.__dict__.values(), mean_auc.get(distinct.index(s.spark_params())), order))
+        rows.append((*s.__dict__.values(), mean_auc.get(order), order))
     schema = T.StructType(
         [
             T.StructField("n_estimators", T.IntegerType()), T.StructField("max_depth", T.IntegerType()),
@@ -135,8 +98,6 @@ def random_search(
         ]
     )
     results = spark.createDataFrame(rows, schema)
-    from pyspark.sql import Window
-
     # One row per sampled setting: a table bounded by the search size.
     rank = F.row_number().over(Window.orderBy(F.col("mean_cv_auc").desc_nulls_last(), F.col("_order")))
     ranked = results.withColumn("rank", rank.cast("int")).withColumn("best", F.col("rank") == 1).drop("_order")
@@ -160,13 +121,21 @@ def version_name(model_name: str) -> str:
     return base[: -len(".pkl")] if base.endswith(".pkl") else base
 
 
+def train_date_of(version: str) -> dt.date:
+    """The train date that a version name states."""
+    try:
+        return dt.datetime.strptime(version, "credit_model_%Y_%m_%d").date()
+    except ValueError:
+        raise ValueError(f"no saved model {version!r}, and its name states no train date") from None
+
+
 def model_version(train_date: dt.date) -> str:
     return f"credit_model_{train_date.strftime('%Y_%m_%d')}"
 
 
 class ModelBank:
-    """Saved models by version: the fitted pipeline, the scaler parameters and
-    the training metadata, each under ``root/<version>``."""
+    """Saved models by version: the trees, the scaler parameters, the training
+    metadata and the scores of the out-of-time rows, each under ``root/<version>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -176,8 +145,8 @@ class ModelBank:
     def _path(self, version: str, *parts: str) -> str:
         return os.path.join(self.root, version, *parts)
 
-    def save(self, version: str, fitted: PipelineModel, scaler: dict, metadata: DataFrame | None = None) -> None:
-        fitted.write().overwrite().save(self._path(version, "model"))
+    def save(self, version: str, fitted: BoostedTrees, scaler: dict, metadata: DataFrame | None = None) -> None:
+        fitted.save(self.spark, self._path(version, "model"))
         rows = [(c, m, s) for c, (m, s) in scaler.items()]
         self.spark.createDataFrame(rows, "feature string, mean double, sd double").write.mode("overwrite").parquet(
             self._path(version, "scaler")
@@ -185,14 +154,21 @@ class ModelBank:
         if metadata is not None:
             metadata.write.mode("overwrite").parquet(self._path(version, "metadata"))
 
-    def load(self, version: str) -> tuple[PipelineModel, dict]:
-        fitted = PipelineModel.load(self._path(version, "model"))
+    def load(self, version: str) -> tuple[BoostedTrees, dict]:
+        fitted = BoostedTrees.load(self.spark, self._path(version, "model"))
         scaler = {r.feature: (r.mean, r.sd) for r in self.spark.read.parquet(self._path(version, "scaler")).collect()}
         return fitted, dict(sorted(scaler.items(), key=lambda kv: FEATURES.index(kv[0])))
 
     def metadata(self, version: str) -> DataFrame:
         return self.spark.read.parquet(self._path(version, "metadata"))
 
+    def save_scores(self, version: str, scored: DataFrame) -> None:
+        """Keep rows as the model scored them before it was saved."""
+        scored.write.mode("overwrite").parquet(self._path(version, "scores"))
+
+    def scores(self, version: str) -> DataFrame:
+        return self.spark.read.parquet(self._path(version, "scores"))
+
     def exists(self, version: str) -> bool:
         return path_exists(self.spark, self._path(version, "scaler", "_SUCCESS")) and path_exists(
             self.spark, self._path(version, "model")
@@ -214,7 +190,7 @@ def train_default_model(
     evaluate per split, save everything under the version name, reload and
     check the reloaded model scores identically. Returns the metadata row."""
     windows = splits.modelling_windows(train_date)
-    data = persisted(modelling_set(labels, clickstream_raw, windows))
+    data = modelling_set(labels, clickstream_raw, windows).persist()
     scaler = mdl.fit_scaler(data.where(F.col("split") == "train"))
     scaled = mdl.apply_scaler(data, scaler)
     train = scaled.where(F.col("split") == "train")
@@ -236,6 +212,8 @@ def train_default_model(
     }
     metadata = spark.createDataFrame([meta], METADATA_SCHEMA)
     bank.save(version, fitted, scaler, metadata)
+    oot = scored.where(F.col("split") == "oot")
+    bank.save_scores(version, oot.select("loan_id", "Customer_ID", "snapshot_date", *FEATURES, "p_default"))
     reloaded, reloaded_scaler = bank.load(version)
     check = mdl.score(reloaded, mdl.apply_scaler(scored, reloaded_scaler), "p_reloaded")
     if check.where(F.col("p_reloaded") != F.col("p_default")).limit(1).count():
@@ -268,6 +246,3 @@ METADATA_SCHEMA = T.StructType(
     ]
 )
 
-
-def metadata_json(row) -> str:
-    return json.dumps({k: str(v) for k, v in row.asDict().items()})

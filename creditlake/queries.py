@@ -10,6 +10,7 @@ return the rows they stored.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -583,7 +584,7 @@ def auc_gini(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def train_boosted_trees(spark: SparkSession, landing_dir: str, setting: mdl.Setting = mdl.DEFAULT_SETTING) -> DataFrame:
     """Boosted trees fitted on the train split, scoring every split."""
-    data = training.persisted(_scaled(spark, landing_dir))
+    data = _scaled(spark, landing_dir).persist()
     fitted = mdl.fit(data.where(F.col("split") == "train"), setting)
     return mdl.score(fitted, data).select("loan_id", "Customer_ID", "snapshot_date", "split", "p_default")
 
@@ -600,7 +601,8 @@ def _bank(spark: SparkSession, landing_dir: str) -> training.ModelBank:
 
 def train_default_model(spark: SparkSession, landing_dir: str, train_date: dt.date = config.TRAIN_DATE) -> DataFrame:
     """Build, tune, fit, evaluate and save the default model; returns its metadata row."""
-    labels = label_store_backfill(spark, landing_dir)
+    windows = ml_splits.modelling_windows(train_date)
+    labels = _labels(spark, landing_dir, month_range(windows["train_test_start"], windows["oot_end"]))
     return training.train_default_model(
         spark, labels, Feeds(spark, landing_dir).clickstream_monthly, _bank(spark, landing_dir), train_date
     )
@@ -610,21 +612,16 @@ def _saved_model(spark: SparkSession, landing_dir: str, model_name: str):
     bank = _bank(spark, landing_dir)
     version = training.version_name(model_name)
     if not bank.exists(version):
-        train_default_model(spark, landing_dir)
+        train_default_model(spark, landing_dir, training.train_date_of(version))
     return bank.load(version)
 
 
 def model_bank(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
     """Out-of-time rows scored by the model before saving and after reloading it by name."""
-    fitted, scaler = _saved_model(spark, landing_dir, model_name)
+    reloaded, scaler = _saved_model(spark, landing_dir, model_name)
     version = training.version_name(model_name)
-    bank = _bank(spark, landing_dir)
-    oot = mdl.apply_scaler(stratified_split(spark, landing_dir).where(F.col("split") == "oot"), scaler)
-    before = mdl.score(fitted, oot, "p_saved")
-    bank.save(version, fitted, scaler)
-    reloaded, reloaded_scaler = bank.load(version)
-    after = mdl.score(reloaded, mdl.apply_scaler(before, reloaded_scaler), "p_reloaded")
-    return after.select(
+    before = _bank(spark, landing_dir).scores(version).withColumnRenamed("p_default", "p_saved")
+    return mdl.score(reloaded, mdl.apply_scaler(before, scaler), "p_reloaded").select(
         "loan_id", "Customer_ID", "snapshot_date", F.lit(version).alias("model_version"), "p_saved", "p_reloaded"
     )
 
@@ -666,6 +663,11 @@ def _stream_paths(spark: SparkSession, job: str, landing_dir: str) -> tuple[str,
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
+def _span(months) -> str:
+    """A name for the months that a stream keeps, so that each choice has progress of its own."""
+    return hashlib.sha1(",".join(sorted(m.isoformat() for m in months)).encode()).hexdigest()[:12]
+
+
 def _feed_source(landing_dir: str, name: str) -> str:
     """The feed as a stream source: a pattern matching exactly ``<name>.parquet``,
     whether that is one file or a folder of appended files."""
@@ -674,13 +676,13 @@ def _feed_source(landing_dir: str, name: str) -> str:
 
 def loan_feed_stream_bronze(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
     """Streaming ingest of the loan feed into bronze month partitions."""
-    sink, ckpt = _stream_paths(spark, "loan_stream", landing_dir)
+    sink, ckpt = _stream_paths(spark, f"loan_stream_{_span(months)}", landing_dir)
     streams.loan_bronze_stream(spark, _feed_source(landing_dir, "loan_daily"), sink, ckpt, list(months)).awaitTermination()
     return spark.read.schema(schemas.BRONZE_LOANS).parquet(sink).select(*schemas.column_names(schemas.BRONZE_LOANS))
 
 
 def label_store_stream(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
-    sink, ckpt = _stream_paths(spark, "label_stream", landing_dir)
+    sink, ckpt = _stream_paths(spark, f"label_stream_{_span(months)}", landing_dir)
     streams.label_stream(spark, _feed_source(landing_dir, "loan_daily"), sink, ckpt, list(months)).awaitTermination()
     return spark.read.schema(schemas.LABELS).parquet(sink).select(*schemas.column_names(schemas.LABELS))
 
@@ -693,8 +695,7 @@ def session_rollup_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def clickstream_scoring_stream(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
     fitted, scaler = _saved_model(spark, landing_dir, model_name)
-    sink, ckpt = _stream_paths(spark, "scoring_stream", landing_dir)
-    sink = os.path.join(sink, f"model_version={training.version_name(model_name)}")
+    sink, ckpt = _stream_paths(spark, f"scoring_stream_{training.version_name(model_name)}", landing_dir)
     query = streams.scoring_stream(
         spark, _feed_source(landing_dir, "clickstream_monthly"), sink, ckpt, fitted, scaler, model_name
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +13,7 @@ from creditlake import schemas
 from creditlake.functions.clickstream import exact_sum_parts, truncated_mean_of
 from creditlake.functions.dates import parse_feed_date
 from creditlake.ml import scoring
+from creditlake.ml.boosting import BoostedTrees
 from creditlake.plans import bronze, gold, silver
 
 
@@ -107,7 +107,7 @@ def session_rollup(partials: DataFrame) -> DataFrame:
 
 
 def scoring_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, fitted: PipelineModel, scaler: dict,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, fitted: BoostedTrees, scaler: dict,
     model_name: str, available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Score clickstream rows with a saved model as they land."""

@@ -81,14 +81,14 @@ def test_search_table_shape(spark, sf0001):
     from creditlake.ml import model as mdl
 
     train = queries._scaled(spark, sf0001).where(F.col("split") == "train")
-    out = training.random_search(train, mdl.sample_settings(3), parallelism=3)
+    out = training.random_search(train, mdl.sample_settings(3))
     rows = out.orderBy("rank").collect()
     assert [r["rank"] for r in rows] == [1, 2, 3]
     assert [r["best"] for r in rows] == [True, False, False]
     assert all(r["mean_cv_auc"] is None or 0.0 <= r["mean_cv_auc"] <= 1.0 for r in rows)
     results = tempfile.mkdtemp(prefix="run-search-")
-    first = training.random_search(train, mdl.sample_settings(3), parallelism=3, results_dir=results)
-    reused = training.random_search(train, mdl.sample_settings(3), parallelism=3, results_dir=results)
+    first = training.random_search(train, mdl.sample_settings(3), results_dir=results)
+    reused = training.random_search(train, mdl.sample_settings(3), results_dir=results)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, reused.collect()))
 
 
