@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,57 +39,84 @@ BANDS, BAND_PLACES = 26, 5
 #: Texts of a bucket that are compared with each other; larger buckets have hubs.
 SMALL_BUCKET = 16
 
-SKETCH = "node long, size long, bands array<long>, shingles binary"
 _KEY_BITS = np.uint64(44)
 
 
-def block_sketches(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """For each text: its node number, number of shingles, band keys and sorted shingles of 32 bits each.
+@dataclass
+class TextBags:
+    """The shingle multisets of a block's texts.
 
-    Texts with equal shingle multisets have the same node. Texts without words
-    have no shingles; their node comes from their bytes.
+    Texts with equal multisets have the same ``node``. Texts without words have
+    no shingles; their node comes from their bytes. ``keys`` are the sorted
+    shingles, led by the number of their text.
     """
-    hashes, offsets = shingle_hashes(find_words(block, ALNUM_BYTES), SHINGLE_WORDS)
-    size = np.diff(offsets)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(11)), dtype=np.uint64)])
-    node = mix(sums[offsets[1:]] - sums[offsets[:-1]] + size.astype(np.uint64))
-    for k in np.flatnonzero(size == 0).tolist():
-        raw = block.data[block.offsets[k] : block.offsets[k + 1]].tobytes()
-        node[k] = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little")
-    rows = np.repeat(np.arange(block.size, dtype=np.uint64), size)
-    keys = np.sort((rows << _KEY_BITS) | (hashes >> (np.uint64(64) - _KEY_BITS)))
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-    weights = np.diff(np.append(first, len(keys))).astype(float)
-    elements = keys[first] & ((np.uint64(1) << _KEY_BITS) - np.uint64(1))
-    times = bag_signatures((keys[first] >> _KEY_BITS).astype(np.int64), elements, weights, block.size, BANDS * BAND_PLACES)
-    bands = np.zeros((block.size, BANDS), np.uint64)
-    for k in range(BAND_PLACES):
-        bands = mix(bands * np.uint64(3) + times[:, k::BAND_PLACES].copy().view(np.uint64))
-    bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-    values = (keys >> np.uint64(12)).astype(np.uint32)
-    return node, size, bands, [values[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+
+    node: np.ndarray
+    offsets: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, block: TextBlock) -> TextBags:
+        hashes, offsets = shingle_hashes(find_words(block, ALNUM_BYTES), SHINGLE_WORDS)
+        size = np.diff(offsets)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(11)), dtype=np.uint64)])
+        node = mix(sums[offsets[1:]] - sums[offsets[:-1]] + size.astype(np.uint64))
+        for k in np.flatnonzero(size == 0).tolist():
+            raw = block.data[block.offsets[k] : block.offsets[k + 1]].tobytes()
+            node[k] = int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little")
+        rows = np.repeat(np.arange(block.size, dtype=np.uint64), size)
+        return cls(node.view(np.int64), offsets, np.sort((rows << _KEY_BITS) | (hashes >> (np.uint64(64) - _KEY_BITS))))
+
+    def bands(self) -> np.ndarray:
+        """The band keys of each text's signature."""
+        count, keys = len(self.node), self.keys
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+        weights = np.diff(np.append(first, len(keys))).astype(float)
+        elements = keys[first] & ((np.uint64(1) << _KEY_BITS) - np.uint64(1))
+        times = bag_signatures((keys[first] >> _KEY_BITS).astype(np.int64), elements, weights, count, BANDS * BAND_PLACES)
+        bands = np.zeros((count, BANDS), np.uint64)
+        for k in range(BAND_PLACES):
+            bands = mix(bands * np.uint64(3) + times[:, k::BAND_PLACES].copy().view(np.uint64))
+        return mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+    def shingles(self) -> list[bytes]:
+        """Each text's sorted shingles, 32 bits each."""
+        values = (self.keys >> np.uint64(12)).astype(np.uint32)
+        return [values[a:b].tobytes() for a, b in zip(self.offsets[:-1], self.offsets[1:])]
 
 
 def document_sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id`` with the ``node``, ``size``, ``bands`` and ``shingles`` of each text."""
+    """``doc_id`` with the ``node``, ``size`` and ``bands`` of each text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                node, size, bands, shingles = block_sketches(block)
-                listed = pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS)
+                bags = TextBags.of(block)
+                listed = pa.FixedSizeListArray.from_arrays(pa.array(bags.bands().ravel()), BANDS)
                 columns = [
-                    batch.column("doc_id").slice(block.first, block.size),
-                    pa.array(node.view(np.int64)),
-                    pa.array(size.astype(np.int64)),
-                    listed.cast(pa.list_(pa.int64())),
-                    pa.array(shingles, pa.binary()),
+                    batch.column("doc_id").slice(block.first, block.size), pa.array(bags.node),
+                    pa.array(np.diff(bags.offsets).astype(np.int64)), listed.cast(pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "bands", "shingles"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "bands"])
 
     ship_package(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    return texts.mapInArrow(sketch, T.StructType([texts.schema["doc_id"], *T._parse_datatype_string(SKETCH)]))
+    more = T._parse_datatype_string("node long, size long, bands array<long>")
+    return texts.mapInArrow(sketch, T.StructType([texts.schema["doc_id"], *more]))
+
+
+def shingles_of(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One row for each of ``nodes``: ``node``, ``size`` and ``shingles``, read from the texts again."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                bags = TextBags.of(block)
+                columns = [pa.array(bags.node), pa.array(np.diff(bags.offsets).astype(np.int64)), pa.array(bags.shingles(), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "size", "shingles"])
+
+    texts = documents.select("text").mapInArrow(read, "node long, size long, shingles binary")
+    return texts.join(small_side(nodes), "node", "left_semi").dropDuplicates(["node"])
 
 
 def compare(left: pa.Array, right: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -288,17 +316,11 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     document is the one that stands for its class). Rows that repeat an id
     stay or go together. Other columns are ignored.
     """
-    sketches = stored(document_sketches(documents), "document-sketches").withColumn(
-        "row", F.monotonically_increasing_id()
-    )
+    sketches = stored(document_sketches(documents), "document-sketches")
     keys = sketches.where("size > 0").select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     members = stored(keys.join(small_side(buckets.select("key")), "key").distinct(), "bucket-members")
-    candidates = small_side(members.select("node").distinct())
-    first_rows = small_side(
-        sketches.join(candidates, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row")).select("row")
-    )
-    texts = stored(sketches.join(first_rows, "row", "left_semi").select("node", "size", "shingles"), "candidate-texts")
+    texts = stored(shingles_of(documents, members.select("node").distinct()), "candidate-texts")
     labels = link_candidates(members, texts, similarity)
     placed = sketches.select("doc_id", "node").join(labels, "node", "left")
     placed = stored(placed.select("doc_id", F.coalesce("label", "node").alias("node")), "document-classes")
