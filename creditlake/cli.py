@@ -4,6 +4,8 @@
     python -m creditlake.cli backfill --landing DIR --start 2023-01-01 --end 2024-12-01
     python -m creditlake.cli train --landing DIR --snapshotdate 2024-09-01
     python -m creditlake.cli score --landing DIR --snapshotdate 2024-10-01 --modelname credit_model_2024_09_01.pkl
+
+``score`` takes ``--enddate`` to score all months from the snapshot date to that one.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--snapshotdate", type=_date, required=True)
         if name == "score":
             p.add_argument("--modelname", required=True)
+            p.add_argument("--enddate", type=_date, help="last month to score, by default the snapshot date's")
     args = parser.parse_args(argv)
     spark = session(args.master)
     if args.command == "bronze-loans":
@@ -51,7 +54,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "train":
         result = queries.train_default_model(spark, args.landing, args.snapshotdate)
     elif args.command == "score":
-        result = queries.batch_score_month(spark, args.landing, args.snapshotdate, args.modelname)
+        result = queries.prediction_backfill(
+            spark, args.landing, month_range(args.snapshotdate, args.enddate or args.snapshotdate), args.modelname
+        )
     else:
         result = queries.datamart_backfill(spark, args.landing, month_range(args.start, args.end))
     result.show(20, truncate=False)

@@ -50,5 +50,3 @@ FEATURE_STORE_VERSION = "1.0"
 AGE_FALLBACK = 30.0
 AGE_MIN = 18
 AGE_MAX = 100
-
-HOUSE_ACCOUNT = "CU999999999"

@@ -37,57 +37,28 @@ def engagement_variability(fe_std: Column, fe_mean: Column) -> Column:
     return fe_std / F.when(fe_mean == 0, F.lit(1.0)).otherwise(fe_mean)
 
 
+def exact_sum_parts(c: Column, prefix: str) -> list[Column]:
+    """Aggregates of an exact mean that can be added up over parts of a group.
 
-# Amounts are summed exactly in millionths, so a truncated mean does not
-# depend on the order a floating-point sum happens to take. Each value is
-# split into whole units and a remainder in millionths, both summed as longs
-# (fast, exact); they are combined into one decimal per group.
-MICRO = 1_000_000
-
-
-def whole_units(c: Column) -> Column:
-    return F.floor(c)
-
-
-def micro_remainder(c: Column) -> Column:
-    """Millionths above the whole units: 0 to 1,000,000 (exact up to six decimals)."""
-    return F.round((c - F.floor(c)) * F.lit(float(MICRO))).cast("long")
-
-
-def micro_total(whole_sum: Column, remainder_sum: Column) -> Column:
-    """A group's exact sum in millionths from the two long sums, as a long;
-    NULL when it does not fit (see :func:`truncated_mean_of`)."""
-    return F.try_add(F.try_multiply(whole_sum, F.lit(MICRO).cast("long")), remainder_sum)
-
-
-def _decimal_total(whole_sum: Column, remainder_sum: Column) -> Column:
-    return whole_sum.cast("decimal(38,0)") * F.lit(MICRO).cast("decimal(38,0)") + remainder_sum.cast("decimal(38,0)")
-
-
-def _truncated_quotient(a: Column, b: Column) -> Column:
-    """``a / b`` truncated toward zero: ``(a - a % b) / b`` divides exactly, since
-    the remainder takes the sign of ``a``."""
-    return (a - a % b) / b
+    ``<prefix>_total`` is the sum of the values as decimals, as they are written,
+    so it doesn't depend on the order of the rows. ``<prefix>_n`` counts the
+    values and ``<prefix>_fit`` those in the total. NULL and NaN are no values;
+    one beyond 1e20 doesn't fit.
+    """
+    value = F.when(~F.isnan(c), c)
+    exact = value.try_cast("decimal(38,18)")
+    total = F.try_sum(exact)
+    return [
+        total.alias(f"{prefix}_total"),
+        F.when(total.isNotNull(), F.count(exact)).otherwise(F.lit(0)).alias(f"{prefix}_fit"),
+        F.count(value).alias(f"{prefix}_n"),
+    ]
 
 
-def truncated_mean_of(whole_sum: Column, remainder_sum: Column, count: Column) -> Column:
-    """The mean truncated toward zero from the exact parts; NULL when there is no value.
+def truncated_mean_of(total: Column, fit: Column, count: Column) -> Column:
+    """The mean truncated toward zero; NULL without values or if they don't fit.
 
-    Long arithmetic in the usual case; decimal arithmetic only for a group
-    whose sum does not fit in a long.
+    Truncating the total first changes nothing, as the count is whole.
     """
-    as_long = _truncated_quotient(micro_total(whole_sum, remainder_sum), count * F.lit(MICRO).cast("long"))
-    as_decimal = _truncated_quotient(
-        _decimal_total(whole_sum, remainder_sum), count.cast("decimal(38,0)") * F.lit(MICRO).cast("decimal(38,0)")
-    )
-    return F.when(count > 0, F.coalesce(as_long, as_decimal)).try_cast("int")
-
-
-def exact_sum_parts(c: Column, prefix: str) -> list[Column]:
-    """Aggregates ``<prefix>_w``, ``<prefix>_r`` and ``<prefix>_n``: summed whole
-    units, summed millionth remainders and the value count."""
-    return [
-        F.sum(whole_units(c)).alias(f"{prefix}_w"),
-        F.sum(micro_remainder(c)).alias(f"{prefix}_r"),
-        F.count(c).alias(f"{prefix}_n"),
-    ]
+    whole, n = total.try_cast("long"), F.when((count > 0) & (fit == count), count)
+    return F.round((whole - whole % n) / n).try_cast("int")

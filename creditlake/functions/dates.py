@@ -20,10 +20,6 @@ def parse_feed_date(c: Column | str) -> Column:
     return F.coalesce(F.try_to_date(c, ISO_FORMAT), F.try_to_date(c, US_FORMAT))
 
 
-def first_of_month(c: Column) -> Column:
-    return F.trunc(c, "MM")
-
-
 def next_month_start(c: Column) -> Column:
     """First day of the month after the month of ``c``."""
     return F.add_months(F.trunc(c, "MM"), 1)
@@ -48,12 +44,6 @@ def month_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return out
 
 
-def as_date(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
-
-
 def add_months(d: dt.date, n: int) -> dt.date:
     """Calendar month arithmetic on a Python date, clamping the day."""
     y, m = divmod(d.month - 1 + n, 12)

@@ -59,14 +59,6 @@ def schedule_days_past_due(
     return F.when(overdue_amt > 0, F.datediff(snapshot_date, due_date)).otherwise(F.lit(0))
 
 
-def guarded_ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:
-    """``numerator / denominator x scale`` when the divisor is positive, else 0.
-
-    A NULL numerator over a positive divisor stays NULL.
-    """
-    return F.when(denominator > 0, numerator / denominator * F.lit(scale)).otherwise(F.lit(0.0))
-
-
 def loan_health_score(overdue_amt: Column, dpd: Column, paid_to_due: Column) -> Column:
     """10, less 3 when overdue, less 4/2/1 for dpd above 30/15/0, less 3/1 for a
     paid-to-due ratio below 0.5/0.8."""

@@ -40,13 +40,3 @@ def bronze_latest_state(raw: DataFrame, months: list[dt.date], key: str = "Custo
     """Per run month, each customer's newest record dated on or before it."""
     parsed = parse_dates(raw, ["snapshot_date"])
     return latest_as_of(parsed, [key], "snapshot_date", months, "processing_date")
-
-
-def history_rows(df: DataFrame, run_date: dt.date, date_col: str = "snapshot_date") -> DataFrame:
-    """Rows dated on or before a run date, stamped with ``processing_date``."""
-    return df.where(F.col(date_col) <= F.lit(run_date)).withColumn("processing_date", F.lit(run_date))
-
-
-def date_range_rows(df: DataFrame, start: dt.date, end: dt.date, date_col: str = "snapshot_date") -> DataFrame:
-    """Rows dated within ``[start, end]``, both ends included."""
-    return df.where(F.col(date_col).between(F.lit(start), F.lit(end)))

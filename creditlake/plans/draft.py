@@ -48,9 +48,9 @@ def monthly_activity_rollup(sessions: DataFrame) -> DataFrame:
     )
     return sums.select(
         "customer_id",
-        truncated_mean_of(F.col("_d_w"), F.col("_d_r"), F.col("_d_n")).alias("session_duration"),
+        truncated_mean_of(F.col("_d_total"), F.col("_d_fit"), F.col("_d_n")).alias("session_duration"),
         F.col("_p").try_cast("int").alias("page_views"),
-        truncated_mean_of(F.col("_t_w"), F.col("_t_r"), F.col("_t_n")).alias("time_on_site"),
+        truncated_mean_of(F.col("_t_total"), F.col("_t_fit"), F.col("_t_n")).alias("time_on_site"),
         F.col(RUN).alias("snapshot_date"),
     )
 

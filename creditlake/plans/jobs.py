@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake import config, schemas
+from creditlake import config
 from creditlake.plans import bronze, gold, silver, validation
 from creditlake.sources.feeds import Feeds
 from creditlake.sources.store import Store
@@ -21,12 +21,16 @@ SNAPSHOT = "snapshot_date"
 PROCESSING = "processing_date"
 
 
-def write_bronze_loans(store: Store, feeds: Feeds, months: list[dt.date]) -> DataFrame:
-    return store.write(bronze.bronze_loans(feeds.loan_daily, months), "bronze", "loan_daily", SNAPSHOT, months)
+#: The loan tables behind the labels and those behind the features.
+LABEL_LOANS, FEATURE_LOANS = "loan_daily", "loan_features"
 
 
-def write_silver_loans(store: Store, bronze_loans: DataFrame, months: list[dt.date]) -> DataFrame:
-    return store.write(silver.silver_loans(bronze_loans), "silver", "loan_daily", SNAPSHOT, months)
+def write_bronze_loans(store: Store, feeds: Feeds, months: list[dt.date], table: str = LABEL_LOANS) -> DataFrame:
+    return store.write(bronze.bronze_loans(feeds.loan_daily, months), "bronze", table, SNAPSHOT, months)
+
+
+def write_silver_loans(store: Store, bronze_loans: DataFrame, months: list[dt.date], table: str = LABEL_LOANS) -> DataFrame:
+    return store.write(silver.silver_loans(bronze_loans), "silver", table, SNAPSHOT, months)
 
 
 def label_store_job(
@@ -49,13 +53,12 @@ def feature_store_job(
     landing_dir: str,
     store: Store,
     months: list[dt.date],
-    silver_loans: DataFrame | None = None,
     mob: int = config.LABEL_MOB,
 ) -> DataFrame:
     """The four feeds through bronze and silver into the gold feature store."""
     feeds = Feeds(spark, landing_dir)
-    if silver_loans is None:
-        silver_loans = write_silver_loans(store, write_bronze_loans(store, feeds, months), months)
+    bronze_loans = write_bronze_loans(store, feeds, months, FEATURE_LOANS)
+    silver_loans = write_silver_loans(store, bronze_loans, months, FEATURE_LOANS)
     b_click = store.write(
         bronze.bronze_clickstream(feeds.clickstream_monthly, months), "bronze", "clickstream", SNAPSHOT, months
     )
@@ -75,11 +78,14 @@ def feature_store_job(
 def datamart_job(
     spark: SparkSession, landing_dir: str, store: Store, months: list[dt.date]
 ) -> DataFrame:
-    """Every bronze, silver and gold table for the run months, then the validation report."""
+    """All twelve tables for the run months, then the validation report.
+
+    They are bronze and silver loans for the labels, bronze and silver tables of
+    the four feeds for the features, and the two gold stores.
+    """
     labels = label_store_job(spark, landing_dir, store, months)
-    silver_loans = store.read("silver", "loan_daily", schemas.SILVER_LOANS, SNAPSHOT, months)
-    features = feature_store_job(spark, landing_dir, store, months, silver_loans)
-    report = validation.store_validation(spark, features, labels, gold.feature_label_join(features, labels))
+    features = feature_store_job(spark, landing_dir, store, months)
+    report = validation.store_validation(spark, features, labels)
     path = os.path.join(store.root, "reports", "store_validation")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

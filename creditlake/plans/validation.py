@@ -60,8 +60,11 @@ def cast_audit(feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def store_validation(spark: SparkSession, features: DataFrame, labels: DataFrame, joined: DataFrame) -> DataFrame:
-    """One row of completeness and leakage checks over the feature and label stores."""
+def store_validation(spark: SparkSession, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row of completeness and leakage checks over the feature and label stores.
+
+    The rows that a join of the stores has are counted by key, without making them.
+    """
     common = sorted(set(features.columns) & set(labels.columns))
     leakage = sorted(c for c in features.columns if "label" in c.lower() or "default" in c.lower())
     f = features.agg(
@@ -70,7 +73,11 @@ def store_validation(spark: SparkSession, features: DataFrame, labels: DataFrame
         F.count("loan_id").alias("loan_rows"),
     ).withColumn("_k", F.lit(1))
     lab = labels.agg(F.count(F.lit(1)).alias("label_rows")).withColumn("_k", F.lit(1))
-    j = joined.agg(F.count(F.lit(1)).alias("joined_rows")).withColumn("_k", F.lit(1))
+    keys = ["Customer_ID", "snapshot_date"]
+    per_key = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("_f")).join(
+        labels.groupBy(*keys).agg(F.count(F.lit(1)).alias("_l")), keys
+    )
+    j = per_key.agg(F.coalesce(F.sum(F.col("_f") * F.col("_l")), F.lit(0)).alias("joined_rows")).withColumn("_k", F.lit(1))
     out = f.join(lab, "_k").join(j, "_k")
     return out.select(
         "feature_rows",

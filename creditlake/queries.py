@@ -174,8 +174,7 @@ def feature_label_join(spark: SparkSession, landing_dir: str, months=BACKFILL_MO
     """Feature and label stores joined on customer and month."""
     store = _store(spark, "datamart", landing_dir)
     labels = jobs.label_store_job(spark, landing_dir, store, list(months))
-    silver_loans = store.read("silver", "loan_daily", schemas.SILVER_LOANS, "snapshot_date", list(months))
-    features = jobs.feature_store_job(spark, landing_dir, store, list(months), silver_loans)
+    features = jobs.feature_store_job(spark, landing_dir, store, list(months))
     return gold.feature_label_join(features, labels)
 
 

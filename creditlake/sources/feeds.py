@@ -1,6 +1,7 @@
 """Raw feed scans.
 
-A feed is one Parquet dataset per table under a landing directory. Columns
+A feed is one Parquet dataset per table under a landing directory, or headed
+CSV (``<feed>.csv``) where there is no Parquet. Columns
 are selected in declared order and cast to the declared types, so a feed with
 extra columns or wider types still yields the schema the jobs expect;
 Catalyst drops the casts that are no-ops and prunes unused columns at the
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake import schemas
+from creditlake.sources.store import path_exists
 
 
 def feed_path(landing_dir: str, name: str) -> str:
@@ -24,6 +26,9 @@ def feed_path(landing_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """One raw feed with its declared column order and types."""
     schema = schemas.RAW_FEEDS[name]
+    csv = os.path.join(landing_dir, f"{name}.csv")
+    if not path_exists(spark, feed_path(landing_dir, name)) and path_exists(spark, csv):
+        return read_feed_csv(spark, csv, name)
     df = spark.read.parquet(feed_path(landing_dir, name))
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -61,13 +66,3 @@ def read_feed_csv(spark: SparkSession, path: str, name: str, all_strings: bool =
     if all_strings:
         schema = schemas.struct([(f.name, schemas.S) for f in schema.fields])
     return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
-
-
-def enforce_schema(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast columns by a name-to-type map in one projection; bad values become NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns})
-
-
-def select_feature_columns(df: DataFrame, prefix: str = "fe_") -> list[str]:
-    """The columns whose names start with ``prefix``, in table order."""
-    return [c for c in df.columns if c.startswith(prefix)]

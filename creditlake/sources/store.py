@@ -47,7 +47,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def job_root(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for the tables one job builds from one landing directory."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = spark._jvm.org.apache.hadoop.fs.Path(source)
+    full = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    digest = hashlib.sha1(full.encode()).hexdigest()[:12]
     return os.path.join(shared_root(spark), "creditlake", job, digest)
 
 
@@ -82,7 +84,8 @@ class Store:
             path = os.path.join(path, f"{key}={value}")
         schema = df.schema
         obs = Observation()
-        observed = df.observe(obs, F.collect_set(F.col(partition_col)).alias("months"))
+        # Rows are dealt by month, large months over several tasks, so files follow the size of a month.
+        observed = df.hint("rebalance", F.col(partition_col)).observe(obs, F.collect_set(F.col(partition_col)).alias("months"))
         (
             observed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

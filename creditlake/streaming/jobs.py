@@ -93,15 +93,17 @@ def session_partials_stream(
 
 def session_rollup(partials: DataFrame) -> DataFrame:
     """Merge the partials into the monthly roll-up."""
-    parts = ["duration_w", "duration_r", "duration_n", "page_views_sum", "page_views_n", "time_w", "time_r", "time_n"]
-    merged = partials.groupBy("customer_id", "snapshot_date").agg(*[F.sum(c).alias(c) for c in parts])
+    parts = [
+        "duration_total", "duration_fit", "duration_n", "page_views_sum", "page_views_n", "time_total", "time_fit", "time_n",
+    ]
+    merged = partials.groupBy("customer_id", "snapshot_date").agg(*[F.try_sum(c).alias(c) for c in parts])
     return merged.select(
         "customer_id",
-        truncated_mean_of(F.col("duration_w"), F.col("duration_r"), F.col("duration_n")).alias(
+        truncated_mean_of(F.col("duration_total"), F.col("duration_fit"), F.col("duration_n")).alias(
             "session_duration"
         ),
         F.when(F.col("page_views_n") > 0, F.col("page_views_sum")).try_cast("int").alias("page_views"),
-        truncated_mean_of(F.col("time_w"), F.col("time_r"), F.col("time_n")).alias("time_on_site"),
+        truncated_mean_of(F.col("time_total"), F.col("time_fit"), F.col("time_n")).alias("time_on_site"),
         "snapshot_date",
     )
 

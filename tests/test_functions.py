@@ -134,10 +134,11 @@ def test_exact_truncated_mean(spark):
     from creditlake.functions.clickstream import exact_sum_parts, truncated_mean_of
 
     rows = [("a", 284.9), ("a", 285.1), ("b", -3.7), ("c", 1.5), ("c", 2.5), ("d", None),
-            ("e", 9.0e15), ("e", 9.0e15), ("f", 0.1), ("f", 0.2), ("f", 0.3)]
+            ("e", 9.0e15), ("e", 9.0e15), ("f", 0.1), ("f", 0.2), ("f", 0.3), ("g", 1.9999999), ("g", 1.9999999),
+            ("h", float("nan")), ("h", 7.5), ("i", 1e30), ("i", 1.0), ("j", float("nan")), ("k", -1.99999999999)]
     df = spark.createDataFrame(rows, "k string, v double")
     out = df.groupBy("k").agg(*exact_sum_parts(F.col("v"), "p")).select(
-        "k", truncated_mean_of(F.col("p_w"), F.col("p_r"), F.col("p_n")).alias("m")
+        "k", truncated_mean_of(F.col("p_total"), F.col("p_fit"), F.col("p_n")).alias("m")
     )
     got = {r.k: r.m for r in out.collect()}
-    assert got == {"a": 285, "b": -3, "c": 2, "d": None, "e": None, "f": 0}
+    assert got == {"a": 285, "b": -3, "c": 2, "d": None, "e": None, "f": 0, "g": 1, "h": 7, "i": None, "j": None, "k": -1}

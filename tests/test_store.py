@@ -75,3 +75,68 @@ def test_path_exists(spark):
     folder = tempfile.mkdtemp(prefix="run-exists-")
     assert path_exists(spark, folder)
     assert not path_exists(spark, os.path.join(folder, "absent"))
+
+
+def test_backfill_writes_twelve_tables_for_every_month(spark, sf0001):
+    store = Store(spark, tempfile.mkdtemp(prefix="run-datamart-"))
+    months = month_range(dt.date(2024, 5, 1), dt.date(2024, 8, 1))
+
+    def contents() -> dict:
+        found = {}
+        for layer in ("bronze", "silver", "gold"):
+            for table in os.listdir(os.path.join(store.root, layer)):
+                folder = store.path(layer, table)
+                kept = {d.split("=")[1] for d in os.listdir(folder) if "=" in d}
+                assert kept == {m.isoformat() for m in months}, table
+                found[layer, table] = sorted(rows_of(spark.read.parquet(folder)), key=str)
+        return found
+
+    report = jobs.datamart_job(spark, sf0001, store, months).first()
+    first = contents()
+    assert sorted(layer for layer, _ in first) == ["bronze"] * 5 + ["gold"] * 2 + ["silver"] * 5
+    assert jobs.datamart_job(spark, sf0001, store, months).first() == report
+    assert contents() == first
+
+
+def test_joined_rows_are_counted_without_joining(spark):
+    from creditlake.plans.gold import feature_label_join
+    from creditlake.plans.validation import store_validation
+
+    day = dt.date(2024, 6, 1)
+    features = spark.createDataFrame(
+        [("a", day, "l1", 6.0)] * 3 + [("b", day, None, 0.0), (None, day, "l2", 6.0)],
+        "Customer_ID string, snapshot_date date, loan_id string, mob double",
+    )
+    labels = spark.createDataFrame(
+        [("l1", "a", 1, day)] * 2 + [("l3", "c", 0, day), ("l2", None, 0, day)],
+        "loan_id string, Customer_ID string, label int, snapshot_date date",
+    )
+    assert store_validation(spark, features, labels).first().joined_rows == 6
+    assert feature_label_join(features, labels).count() == 6
+
+
+def test_labels_from_csv_feeds_equal_those_from_parquet(spark, sf0001):
+    landing = tempfile.mkdtemp(prefix="run-csv-")
+    Feeds(spark, sf0001).loan_daily.write.option("header", True).csv(os.path.join(landing, "loan_daily.csv"))
+    assert rows_of(queries.label_store_backfill(spark, landing)) == rows_of(queries.label_store_backfill(spark, sf0001))
+
+
+def test_month_has_one_file_if_small(spark, sf0001):
+    store = Store(spark, tempfile.mkdtemp(prefix="run-files-"))
+    months = month_range(dt.date(2024, 5, 1), dt.date(2024, 6, 1))
+    loans = Feeds(spark, sf0001).loan_daily.repartition(16)
+    from creditlake.plans import bronze
+
+    store.write(bronze.bronze_loans(loans, months), "bronze", "loan_daily", "snapshot_date", months)
+    for month in months:
+        folder = os.path.join(store.path("bronze", "loan_daily"), f"snapshot_date={month.isoformat()}")
+        assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) == 1
+
+
+def test_landing_address_does_not_depend_on_working_directory(spark, monkeypatch, tmp_path):
+    from creditlake.sources.store import job_root
+
+    before = job_root(spark, "job", "file:///feeds/landing")
+    monkeypatch.chdir(tmp_path)
+    assert job_root(spark, "job", "file:///feeds/landing/") == before
+    assert job_root(spark, "job", "/feeds/landing") == before
