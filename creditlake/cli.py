@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("bronze-loans", "train", "score", "backfill"):
         p = sub.add_parser(name)
-        p.add_argument("--landing", required=True, help="folder with one <feed>.parquet per feed")
+        p.add_argument("--landing", required=True, help="folder with one <feed>.parquet or <feed>.csv per feed")
         p.add_argument("--master", default="*", help="local cores when no cluster master is configured")
         if name == "backfill":
             p.add_argument("--start", type=_date, default=dt.date(2023, 1, 1))
