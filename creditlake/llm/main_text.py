@@ -1,7 +1,8 @@
 """Main text of web pages, by agreement among the pages of a host.
 
 Every page proposes the container that holds its running text, named by a
-generalised path of tags and classes (numbers left out). The pages of a host
+generalised path of tags and classes (numbers left out). An article or main
+element is never cut: what it holds belongs together. The pages of a host
 vote, each with one vote for its own path, and the winning path is then used to
 extract all pages of that host. A page without such a container falls back on
 its own proposal.
@@ -61,6 +62,11 @@ class Block:
     linked: int
 
 
+def article_depth(path: tuple[str, ...]) -> int:
+    """The length of the path to the outermost article or main element, 0 if there is none."""
+    return next((k for k, name in enumerate(path, 1) if name.partition(".")[0] in ("article", "main")), 0)
+
+
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """An element's generalised name, and whether it stands beside the article."""
     names: dict[str, str] = {}
@@ -70,7 +76,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     words = set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower()))
     aside = tag in ASIDE_TAGS or names.get("role", "").lower() in ASIDE_ROLES
     aside |= tag == "header" and not in_article
-    aside |= tag not in ("body", "article", "main") and bool(words & ASIDE_WORDS)
+    aside |= tag not in ("body", "article", "main") and bool(words & (ASIDE_WORDS - {"header"} if in_article else ASIDE_WORDS))
     return ".".join([tag, *classes]), aside
 
 
@@ -128,7 +134,7 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def main_container(blocks: list[Block]) -> tuple[str, ...] | None:
-    """The deepest container that holds most of a page's running text."""
+    """The deepest container that holds most of a page's running text, or the whole article around it."""
     weights: dict[tuple[str, ...], int] = {}
     total = 0
     for block in blocks:
@@ -136,8 +142,10 @@ def main_container(blocks: list[Block]) -> tuple[str, ...] | None:
         total += weight
         for depth in range(len(block.path) + 1):
             weights[block.path[:depth]] = weights.get(block.path[:depth], 0) + weight
-    held = [path for path, weight in weights.items() if weight >= MAIN_SHARE * total]
-    return max(held, key=len) if total else None
+    if not total:
+        return None
+    deepest = max((path for path, weight in weights.items() if weight >= MAIN_SHARE * total), key=len)
+    return deepest[: article_depth(deepest) or None]
 
 
 def text_under(blocks: list[Block], path: tuple[str, ...]) -> str:

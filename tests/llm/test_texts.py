@@ -90,6 +90,19 @@ def test_main_text_of_one_page(markup, text):
     assert main_text.extract(markup, None) == text
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_main_text_keeps_heading_and_lead_outside_the_body_container(spark, element):
+    body = "body text " * 40
+    markup = (
+        f"<body><div class=page><{element}><header class=entry-header><h1>Heading</h1></header><div class=lead><p>Lead</p></div>"
+        f"<div class=content><p>{body}</p></div><div class=ad>buy</div></{element}></div></body>"
+    )
+    expected = f"Heading\n\nLead\n\n{body.strip()}"
+    assert main_text.extract(markup, None) == expected
+    pages = spark.createDataFrame([(k, "http://a.example/x", markup) for k in range(3)], "page_id int, url string, html string")
+    assert [r.text for r in main_text.extract_main_text(pages).collect()] == [expected] * 3
+
+
 def test_pages_of_a_host_agree(spark):
     usual = "<body><div class='post-{0}'><p>" + "long text " * 20 + "</p></div><div class=x><p>{1}</p></div></body>"
     rows = [(k, "http://a.example/x", usual.format(k, "short")) for k in range(5)]
