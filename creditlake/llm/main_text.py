@@ -14,6 +14,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,6 +49,8 @@ ASIDE_WORDS = {
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "replies",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+#: Those of what readers and other pages say, which may be longer than the article before it.
+REPLY_WORDS = {"comment", "comments", "disqus", "related", "replies"}
 #: Share of a page's running text that a container must hold to be proposed.
 MAIN_SHARE = 0.8
 
@@ -61,37 +64,101 @@ class Block:
     text: str
     linked: int
 
+    @property
+    def weight(self) -> int:
+        """How much running text it has; lists of links have none."""
+        return max(0, len(self.text) - 2 * self.linked)
+
 
 def article_depth(path: tuple[str, ...]) -> int:
     """The length of the path to the outermost article or main element, 0 if there is none."""
     return next((k for k, name in enumerate(path, 1) if name.partition(".")[0] in ("article", "main")), 0)
 
 
-def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's generalised name, and whether it stands beside the article."""
+@dataclass
+class Element:
+    """A container, the blocks from ``first`` to before ``last`` in it, and what marks it as aside."""
+
+    tag: str
+    name: str
+    aside: bool
+    fixed: bool
+    reply: bool
+    in_article: bool
+    first: int
+    last: int = -1
+    has_main: bool = False
+    has_article: bool = False
+
+
+def _describe(tag: str, attributes: str, in_article: bool, first: int) -> Element:
+    """An element with its generalised name, and whether it seems to stand beside the article."""
     names: dict[str, str] = {}
     for key, *values in ATTRIBUTE.findall(attributes):
         names.setdefault(key.lower(), "".join(values))
     classes = sorted({re.sub(r"\d+", "#", c) for c in names.get("class", "").lower().split()})
     words = set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}".lower()))
-    aside = tag in ASIDE_TAGS or names.get("role", "").lower() in ASIDE_ROLES
-    aside |= tag == "header" and not in_article
-    aside |= tag not in ("body", "article", "main") and bool(words & (ASIDE_WORDS - {"header"} if in_article else ASIDE_WORDS))
-    return ".".join([tag, *classes]), aside
+    fixed = tag in ASIDE_TAGS - {"form"} or names.get("role", "").lower() in ASIDE_ROLES
+    fixed |= tag == "header" and not in_article
+    named = words & (ASIDE_WORDS - {"header"} if in_article else ASIDE_WORDS)
+    aside = fixed or tag == "form" or tag not in ("body", "article", "main") and bool(named)
+    return Element(tag, ".".join([tag, *classes]), aside, fixed, bool(words & REPLY_WORDS), in_article, first)
+
+
+def _mark_asides(blocks: list[Block], elements: list[Element]) -> None:
+    """Marks the blocks that stand beside the article.
+
+    An element that encloses the article is not aside, whatever it is called;
+    the elements in it are then judged one by one. ``elements`` come in the
+    order in which they begin.
+    """
+    sums = [0, *accumulate(b.weight for b in blocks)]
+    asides = [e for e in elements if e.aside and e.last > e.first]
+
+    def mark(some: list[Element]) -> None:
+        done = 0
+        for e in some:
+            for block in blocks[max(e.first, done) : e.last]:
+                block.aside = True
+            done = max(done, e.last)
+
+    def encloses_article(e: Element) -> bool:
+        inside = sums[e.last] - sums[e.first]
+        if e.has_main or not e.has_article and (e.fixed or 2 * inside <= sums[-1]):
+            return e.has_main
+        earlier, later = ([b for b in part if b.weight and not b.aside] for part in (blocks[: e.first], blocks[e.last :]))
+        if e.has_article:
+            return inside > sum(b.weight for b in earlier + later if e.fixed or e.reply or article_depth(b.path))
+        if e.reply:
+            return not earlier
+        return e.in_article or not any(article_depth(b.path) for b in earlier + later)
+
+    mark(asides)
+    done = 0
+    for k, e in enumerate(asides):
+        if e.first < done:
+            continue
+        if encloses_article(e):
+            for block in blocks[e.first : e.last]:
+                block.aside = False
+            mark([inner for inner in asides[k + 1 :] if inner.first < e.last])
+        else:
+            done = e.last
 
 
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order; never fails on malformed markup."""
     blocks: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, str, bool]] = []
+    elements: list[Element] = []
+    stack: list[Element] = []
     linked, in_link, at = 0, False, 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(tuple(s[1] for s in stack), any(s[2] for s in stack), text, linked))
+            blocks.append(Block(tuple(e.name for e in stack), False, text, linked))
         parts.clear()
         linked = 0
 
@@ -123,13 +190,23 @@ def read_blocks(page: str) -> list[Block]:
         flush()
         if tag in CONTAINERS:
             if not closing:
-                within = any(s[0] in ("article", "main") for s in stack)
-                stack.append((tag, *_describe(tag, found[3] or found[6] or "", within)))
-            elif any(s[0] == tag for s in stack):
-                while stack.pop()[0] != tag:
-                    pass
+                within = any(e.tag in ("article", "main") for e in stack)
+                element = _describe(tag, found[3] or found[6] or "", within, len(blocks))
+                for outer in stack:
+                    outer.has_main |= tag == "main"
+                    outer.has_article |= tag == "article" and not element.reply
+                stack.append(element)
+                elements.append(element)
+            elif any(e.tag == tag for e in stack):
+                while stack:
+                    stack[-1].last = len(blocks)
+                    if stack.pop().tag == tag:
+                        break
     add(page[at:])
     flush()
+    for element in stack:
+        element.last = len(blocks)
+    _mark_asides(blocks, elements)
     return blocks
 
 
@@ -138,7 +215,7 @@ def main_container(blocks: list[Block]) -> tuple[str, ...] | None:
     weights: dict[tuple[str, ...], int] = {}
     total = 0
     for block in blocks:
-        weight = 0 if block.aside else max(0, len(block.text) - 2 * block.linked)
+        weight = 0 if block.aside else block.weight
         total += weight
         for depth in range(len(block.path) + 1):
             weights[block.path[:depth]] = weights.get(block.path[:depth], 0) + weight

@@ -103,6 +103,23 @@ def test_main_text_keeps_heading_and_lead_outside_the_body_container(spark, elem
     assert [r.text for r in main_text.extract_main_text(pages).collect()] == [expected] * 3
 
 
+LONG = "long text " * 30
+
+
+@pytest.mark.parametrize("markup, text", [
+    (f"<div class=content-sidebar-wrap><main><p>{LONG}</p></main><div class=sidebar>side</div></div>", LONG),
+    (f"<div class=has-sidebar><article><p>{LONG}</p></article></div><article class=teaser>more</article>", LONG),
+    (f"<form id=page><nav>menu</nav><div><p>{LONG}</p></div><footer>f</footer></form>", LONG),
+    (f"<article><h1>T</h1><form><p>{LONG}</p></form></article>", "T" + LONG),
+    (f"<div class='post comments-open'><p>{LONG}</p></div>", LONG),
+    (f"<article><p>short</p></article><div id=comments><article class=comment-body>{LONG}</article></div>", "short"),
+    (f"<div class=post><p>short</p></div><div id=comments><p>{LONG}</p></div>", "short"),
+    (f"<div class=cookie-notice>{LONG}</div><article><p>short</p></article><footer>{LONG}</footer>", "short"),
+])
+def test_wrappers_of_the_article_are_not_aside(markup, text):
+    assert "".join(main_text.extract(f"<body>{markup}</body>", None).split()) == "".join(text.split())
+
+
 def test_pages_of_a_host_agree(spark):
     usual = "<body><div class='post-{0}'><p>" + "long text " * 20 + "</p></div><div class=x><p>{1}</p></div></body>"
     rows = [(k, "http://a.example/x", usual.format(k, "short")) for k in range(5)]
