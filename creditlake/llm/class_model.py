@@ -1,9 +1,13 @@
-"""A maximum-entropy model of word classes given the words before.
+"""Maximum-entropy models of a word's class, and of the word within it, given the words before.
 
 Every word belongs to one of a few classes by how it ends. Features of the
 history (the word before, and the endings of the words one to four places back)
 each have one weight per class; a softmax over their sum gives the probability
-of the next class. All work is on numpy arrays of many words at once.
+of the next class. A second softmax, with weights for each of these features
+and the word's class together, gives that of the word within the class. Words
+have no bounded list, so each is hashed to one of the class's outputs; those that
+share one divide its probability by their counts. All work is on numpy arrays of
+many words at once.
 """
 
 from __future__ import annotations
@@ -16,6 +20,11 @@ CLASSES = 32
 END_CLASS = 0
 WORD_ROWS, ENDING_ROWS, BACK = 8192, 1024, 4
 ROWS = 1 + WORD_ROWS + BACK * ENDING_ROWS
+#: Outputs of the second softmax, and all pairs of a class and an output.
+OUTPUTS = 64
+GROUPS = CLASSES * OUTPUTS
+#: Weight rows of the second softmax: one for each class, the others hashed.
+WITHIN_ROWS = 8192
 STEP_SIZE = 1.0
 BATCH_TOKENS = 8192
 #: Stands for the end of a text, as a word.
@@ -39,6 +48,7 @@ class Tokens:
             code = code * np.uint64(256) + (block.data[at] | 32).astype(np.uint64)
         self.endings = np.zeros(len(inside), np.int64)
         self.endings[inside] = 1 + (mix(code) % np.uint64(ENDING_ROWS - 1)).astype(np.int64)
+        self.outputs = (self.hashes % np.uint64(OUTPUTS)).astype(np.int64)
         self.position = np.arange(len(inside)) - np.repeat(self.offsets[:-1], counts + 1)
 
     def history(self) -> np.ndarray:
@@ -53,8 +63,15 @@ class Tokens:
         return out
 
 
-def class_log_probabilities(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
-    """Natural logarithms of every class's probability after each history."""
+def within_class(history: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The second softmax's weight rows: the token's class, and it with each feature of the history."""
+    pairs = mix((history.astype(np.uint64) * np.uint64(CLASSES)) + classes[:, None].astype(np.uint64))
+    hashed = CLASSES + (pairs % np.uint64(WITHIN_ROWS - CLASSES)).astype(np.int32)
+    return np.column_stack([classes.astype(np.int32), hashed])
+
+
+def log_probabilities(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """Natural logarithms of every class's or output's probability after each history."""
     scores = weights[history[:, 0]]
     for k in range(1, history.shape[1]):
         scores += weights[history[:, k]]
@@ -72,7 +89,7 @@ class Trainer:
     def learn(self, history: np.ndarray, classes: np.ndarray) -> None:
         for start in range(0, len(classes), BATCH_TOKENS):
             rows, own = history[start : start + BATCH_TOKENS], classes[start : start + BATCH_TOKENS]
-            miss = -np.exp(class_log_probabilities(self.weights, rows))
+            miss = -np.exp(log_probabilities(self.weights, rows))
             miss[np.arange(len(own)), own] += 1
             for k in range(rows.shape[1]):
                 order = np.argsort(rows[:, k])
@@ -91,6 +108,20 @@ def following(tokens: Tokens) -> np.ndarray:
     return np.bincount(pairs, minlength=ENDING_ROWS**2).reshape(ENDING_ROWS, ENDING_ROWS)
 
 
+def outputs_of_endings(tokens: Tokens) -> np.ndarray:
+    """How often words of each ending have each output."""
+    return np.bincount(tokens.endings * OUTPUTS + tokens.outputs, minlength=ENDING_ROWS * OUTPUTS).reshape(ENDING_ROWS, OUTPUTS)
+
+
+def first_within_weights(outputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Weights by which every class's outputs are as probable as they are frequent."""
+    weights = np.zeros((WITHIN_ROWS, OUTPUTS), np.float32)
+    counts = np.zeros((CLASSES, OUTPUTS))
+    np.add.at(counts, classes, outputs)
+    weights[:CLASSES] = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True))
+    return weights
+
+
 def ending_classes(pairs: np.ndarray) -> np.ndarray:
     """The class of every ending; endings that keep the same company share one.
 

@@ -128,6 +128,12 @@ def test_language_model_counts_and_total_probability(spark):
         assert found[k].score < 0
 
 
+def test_language_model_tells_words_of_a_class_apart_by_history(spark):
+    texts = ["sail ariver", "fly driver"] * 500 + ["sail ariver", "fly driver", "sail driver", "fly ariver"]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(table(spark, texts), F.col("doc_id") >= 1000).collect()}
+    assert scores[1000] + scores[1001] > scores[1002] + scores[1003] + 1
+
+
 def test_quality_learns_from_statistics(spark):
     draw = random.Random(8)
     texts = [" ".join(draw.choice(["some", "plain", "words", "here."]) + ("!!" if k % 3 == 0 else "") for _ in range(40)) for k in range(300)]
