@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ IP = re.compile(rb"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(rb"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 CORE = re.compile(r"[\w+(](?:.*[\w)])?", re.S)
-#: The most tokens of one entity.
-LONGEST = 6
+MARK = re.compile("[0-9@]")
+#: The most tokens of one entity: a card number of four groups with dashes between them has seven.
+LONGEST = 7
 #: The most windows that the model learns from.
 TRAINING_WINDOWS = 1500
 STEPS, STEP_SIZE, PENALTY = 80, 8.0, 3e-4
@@ -75,7 +77,7 @@ def features(text: str, before: str) -> list[float]:
     return [
         1.0,
         "@" in text and "." in text.rpartition("@")[2],
-        text.count("@") > 1 or "@" in text and bool(re.search(r"\s", text)),
+        text.count("@") > 1 or "@" in text and bool(re.search(r"\s", re.sub(r"\s*@\s*", "@", text))),
         plain,
         *(low <= n <= high for low, high in ((1, 6), (7, 8), (9, 12), (13, 15), (16, 19), (20, 10**9))),
         plain and 13 <= n <= 19 and luhn(digits),
@@ -105,9 +107,12 @@ class Lattice:
     @classmethod
     def of(cls, text: str, before: str) -> Lattice:
         tokens = [m.span() for m in re.finditer(r"\S+", text)]
+        marks = [0, *accumulate(bool(MARK.search(text, *t)) for t in tokens)]
         bounds, spans, rows = [], [], []
         for first, (start, _) in enumerate(tokens):
             for last in range(first, min(first + LONGEST, len(tokens))):
+                if marks[first] == marks[last + 1]:
+                    continue
                 core = CORE.search(text, start, tokens[last][1])
                 if core and core.end() > tokens[last][0] and core.start() < tokens[first][1]:
                     bounds.append((first, last + 1))
@@ -178,9 +183,12 @@ def rewritten(kind: str, text: str, turn: int) -> str:
     digits = re.sub(r"[^0-9]", "", text)
     if kind == "phone" and turn % 2 and len(digits) >= 10:
         area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
-        return (f"({area}) {office}-{line}", f"{area}-{office}-{line}", f"{area}.{office}.{line}")[turn // 2 % 3]
+        forms = f"({area}) {office}-{line}", f"{area}-{office}-{line}", f"{area}.{office}.{line}", f"{area} - {office} - {line}"
+        return forms[turn // 2 % 4]
     if kind == "card" and turn % 2:
-        return (".", "/")[turn // 2 % 2].join(re.findall("[0-9]{1,4}", digits))
+        return (".", "/", " - ")[turn // 2 % 3].join(re.findall("[0-9]{1,4}", digits))
+    if kind == "email" and turn % 4 == 1:
+        return text.replace("@", " @ ")
     return text
 
 
@@ -218,22 +226,24 @@ WINDOW_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("before", pa.string())
 
 
 def text_windows(raw: bytes) -> list[dict]:
-    """The stretches of a text that the model looks at, with their start in code points."""
+    """The stretches of a text that the model looks at, with their start in code points.
+
+    They reach as far around every token with a digit or at-sign as an entity may.
+    """
     text = raw.decode("utf-8", "replace")
-    out, tokens = [], list(re.finditer(r"\S+", text))
-    marked = [bool(re.search("[0-9@]", t[0])) for t in tokens]
-    first = 0
-    while first < len(tokens):
-        if not marked[first]:
-            first += 1
-            continue
-        last = first
-        while last + 1 < len(tokens) and marked[last + 1]:
-            last += 1
-        start = tokens[first].start()
-        out.append({"start": start, "before": tokens[first - 1][0] if first else "", "text": text[start : tokens[last].end()]})
-        first = last + 1
-    return out
+    tokens = list(re.finditer(r"\S+", text))
+    bounds: list[list[int]] = []
+    for k, token in enumerate(tokens):
+        if MARK.search(token[0]):
+            first, last = max(0, k - LONGEST + 1), min(len(tokens), k + LONGEST) - 1
+            if bounds and first <= bounds[-1][1] + 1:
+                bounds[-1][1] = last
+            else:
+                bounds.append([first, last])
+    return [
+        {"start": tokens[a].start(), "before": tokens[a - 1][0] if a else "", "text": text[tokens[a].start() : tokens[b].end()]}
+        for a, b in bounds
+    ]
 
 
 def scan_rules(documents: DataFrame) -> DataFrame:

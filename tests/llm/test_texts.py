@@ -69,6 +69,17 @@ def test_model_adds_numbers_in_other_forms_and_keeps_the_rest(spark):
     assert all(set(map(tuple, r.base)) <= set(map(tuple, r.spans)) for r in found.values())
 
 
+def test_model_finds_data_written_with_blanks_around_signs(spark):
+    rows = [(k, f"please ring +1 (482) 555-{1000 + k} at noon") for k in range(150)]
+    rows += [(k, f"you may write to ann.lee{k}@example.com about it") for k in range(150, 300)]
+    rows += [(k, "the bill was paid with 4111 1111 1111 1111 last " + "abcdefghij"[k % 10] * (k % 17)) for k in range(300, 450)]
+    odd = ["482 - 555 - 6762", "jane.doe @ example.com", "4111 - 1111 - 1111 - 1111"]
+    rows += [(-k, f"so it is {text} as they said") for k, text in enumerate(odd, 1)]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    for k, (kind, text) in enumerate(zip(("phone", "email", "card"), odd), 1):
+        assert [tuple(s) for s in found[-k].spans] == [(kind, 9, 9 + len(text))]
+
+
 def test_token_counts_equal_the_tokenizer():
     vocabulary = token_counts.unigram_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     tokenizer = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
