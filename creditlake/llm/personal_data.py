@@ -35,8 +35,10 @@ CORE = re.compile(r"[\w+(](?:.*[\w)])?", re.S)
 MARK = re.compile("[0-9@]")
 #: The most tokens of one entity: a card number of four groups with dashes between them has seven.
 LONGEST = 7
-#: The most windows that the model learns from.
-TRAINING_WINDOWS = 1500
+#: The most different windows that the model learns from, for each kind and for those without any.
+WINDOWS_PER_KIND = 300
+#: Windows of more characters are not learnt from.
+TRAINING_LENGTH = 300
 STEPS, STEP_SIZE, PENALTY = 80, 8.0, 3e-4
 
 
@@ -273,6 +275,23 @@ def _inside(window: dict, spans: list[dict]) -> list[tuple[str, int, int]]:
     return [(s["kind"], s["start"] - start, s["end"] - start) for s in spans if start <= s["start"] and s["end"] <= end]
 
 
+def training_windows(scanned: DataFrame) -> list[tuple[str, str, list[tuple[str, int, int]]]]:
+    """Windows to learn from, as ``train`` takes them: for each kind and for none, those first by hash, without repeats."""
+    inside = "filter(base, s -> s.start >= window.start and s.end <= window.start + char_length(window.text))"
+    places = (
+        scanned.select("base", F.explode("windows").alias("window"))
+        .where(F.char_length("window.text") < TRAINING_LENGTH)
+        .select("window", F.expr(inside).alias("base"), F.xxhash64("window.text", "window.before").alias("key"))
+    )
+    kinds = F.expr("if(size(base) > 0, array_distinct(base.kind), array('none'))")
+    keys = stored(places.select(F.explode(kinds).alias("kind"), "key").distinct(), "personal-data-keys")
+    chosen = {
+        row.key for kind in (*KINDS, "none") for row in keys.where(F.col("kind") == kind).orderBy("key").limit(WINDOWS_PER_KIND).collect()
+    }
+    sample = places.where(F.col("key").isin(sorted(chosen))).dropDuplicates(["key"]).collect() if chosen else []
+    return [(r.window["before"], r.window["text"], _inside(r.window, r.base)) for r in sorted(sample, key=lambda r: r.key)]
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data in every document's whole text.
 
@@ -280,20 +299,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     of ``KINDS`` and then start) and ``spans`` (those and what the model adds,
     in the same order). Spans have ``kind``, ``start`` and ``end`` in code
     points, end exclusive; added ones overlap no others. The model learns from
-    at most ``TRAINING_WINDOWS`` places, chosen by hash, and adds nothing if
-    there are none. Null and empty texts have no spans, repeated rows give
+    at most ``WINDOWS_PER_KIND`` different places of each kind and as many
+    without any, chosen by hash, and adds nothing if there are none. Null and empty texts have no spans, repeated rows give
     repeated results, and other columns are ignored.
     """
     scanned = stored(scan_rules(documents), "personal-data")
-    sample = (
-        scanned.where("size(windows) > 0")
-        .select("base", F.explode("windows").alias("window"))
-        .orderBy(F.xxhash64("window.text", "window.before", "window.start"), "window.text")
-        .limit(TRAINING_WINDOWS)
-        .collect()
-    )
-    examples = [(r.window["before"], r.window["text"], _inside(r.window, r.base)) for r in sample if len(r.window["text"]) < 300]
-    weights = train(examples)
+    weights = train(training_windows(scanned))
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -80,6 +80,15 @@ def test_model_finds_data_written_with_blanks_around_signs(spark):
         assert [tuple(s) for s in found[-k].spans] == [(kind, 9, 9 + len(text))]
 
 
+def test_model_learns_from_every_kind_despite_copies_and_plain_numbers(spark):
+    rows = [(k, "a copied page of 2019") for k in range(3000)] + [(k, f"plain number {k} here") for k in range(3000)]
+    rows += [(k, f"paid with 4111 1111 1111 1111 by {'abc'[k]}") for k in range(3)]
+    scanned = personal_data.scan_rules(spark.createDataFrame(rows, "doc_id int, text string"))
+    windows = personal_data.training_windows(scanned)
+    assert len({w[:2] for w in windows}) == len(windows) == personal_data.WINDOWS_PER_KIND + 3
+    assert sum(spans == [("card", 10, 29)] for _, _, spans in windows) == 3
+
+
 def test_token_counts_equal_the_tokenizer():
     vocabulary = token_counts.unigram_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     tokenizer = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=True))
