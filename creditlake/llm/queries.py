@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from creditlake.llm import exact_duplicates as exact
 from creditlake.llm import near_duplicates as near
-from creditlake.llm import decontamination, language_model, main_text, mixing, personal_data, quality, secret_scan, token_counts
+from creditlake.llm import (
+    decontamination, filter_audit, language_model, main_text, mixing, personal_data, quality, secret_scan, simhash,
+    target_sampling, token_counts,
+)
 from creditlake.llm.spans import listed, of_kinds
 from creditlake.sources.feeds import read_table
 
@@ -109,3 +112,28 @@ def document_personal_data(spark: SparkSession, landing_dir: str) -> DataFrame:
 def text_probability(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How probable a language model finds each document, learnt from four fifths of them."""
     return language_model.score_texts(read_table(spark, landing_dir, "documents"), held_out(5))
+
+
+def fingerprint_groups(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The SimHash of each document, and the documents that it is linked to through similar ones."""
+    found = simhash.similar_fingerprints(read_table(spark, landing_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def filter_interactions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    labels = read_table(spark, landing_dir, "labels")
+    return filter_audit.audit_filters(
+        read_table(spark, landing_dir, "documents"),
+        filter_audit.text_filters(F.col("text")),
+        {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")},
+        repeats="E",
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = target_sampling.sample_like(
+        read_table(spark, landing_dir, "documents"), read_table(spark, landing_dir, "benchmark")
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
