@@ -33,6 +33,8 @@ OOT_MONTHS = 2
 TEST_FRACTION = 0.2
 SPLIT_SEED = 88
 SEARCH_SEED = 42
+# First train date of the walk-forward backtest; the last is the last run month.
+BACKTEST_START = dt.date(2024, 3, 1)
 SEARCH_ITERATIONS = 100
 CV_FOLDS = 3
 

@@ -735,3 +735,92 @@ SELECT n, positives,
        CASE WHEN positives > 0 AND negatives > 0 THEN won / (positives * negatives) END AS auc,
        round(2 * CASE WHEN positives > 0 AND negatives > 0 THEN won / (positives * negatives) END - 1, 3) AS gini
 FROM counts, pairs"""
+
+# ---------------------------------------------------------------- loan history and monitoring
+
+_ANY_EARLIER_DAY = SILVER_LOANS_CTE.replace(
+    f"WHERE {run_month(parse_date('snapshot_date'))}", f"WHERE {parse_date('snapshot_date')} <= DATE '2024-12-01'"
+)
+
+SILVER_LOAN_ENHANCED = f"""WITH {_ANY_EARLIER_DAY},
+enhanced AS (
+  SELECT *, installment_completion_base * 100 AS installment_completion_pct,
+         CASE WHEN loan_amt > 0 THEN (loan_amt - balance) / loan_amt * 100 ELSE 0 END AS payment_completion_pct,
+         loan_amt / nullif(tenure, 0) AS monthly_installment,
+         CASE WHEN due_amt > 0 THEN paid_amt / due_amt ELSE 1 END AS paid_to_due_ratio
+  FROM (SELECT *, CASE WHEN tenure > 0 THEN installment_num / tenure ELSE 0 END AS installment_completion_base FROM silver_loans)
+),
+scored AS (
+  SELECT *, 10 - CASE WHEN overdue_amt > 0 THEN 3 ELSE 0 END
+            - CASE WHEN dpd > 30 THEN 4 WHEN dpd > 15 THEN 2 WHEN dpd > 0 THEN 1 ELSE 0 END
+            - CASE WHEN paid_to_due_ratio < 0.5 THEN 3 WHEN paid_to_due_ratio < 0.8 THEN 1 ELSE 0 END AS health
+  FROM enhanced
+)
+SELECT loan_id, Customer_ID, installment_num, snapshot_date, mob, installments_missed, first_missed_date, dpd,
+       m AS processing_date, installment_completion_pct, payment_completion_pct, monthly_installment,
+       CASE WHEN loan_amt > 0 THEN monthly_installment / loan_amt * 100 ELSE 0 END AS debt_burden_pct,
+       tenure - installment_num AS remaining_installments, paid_to_due_ratio, health AS loan_health_score
+FROM scored JOIN {MONTHS_2023_2024} ON m >= snapshot_date"""
+
+
+def _restatements(table: str, record_id: str, columns: list[str]) -> str:
+    """Records with more than one different row; values are compared as text, so that NULL and NaN equal themselves."""
+    values = sorted(c for c in columns if c not in (record_id, "snapshot_date"))
+    text = {c: f"coalesce(CAST({parse_date(c) if c == "loan_start_date" else c} AS VARCHAR), '<null>')" for c in values}
+    changed = ", ".join(f"CASE WHEN count(DISTINCT {c}) > 1 THEN '{c}' END" for c in values)
+    return f"""SELECT '{table}' AS table_name, id AS record_id, d AS snapshot_date, count(*) AS versions,
+  list_filter([{changed}], lambda x: x IS NOT NULL) AS changed_columns
+FROM (SELECT DISTINCT {record_id} AS id, {parse_date('snapshot_date')} AS d, {', '.join(f'{text[c]} AS {c}' for c in values)} FROM {table})
+WHERE d IS NOT NULL GROUP BY id, d HAVING count(*) > 1"""
+
+
+RESTATEMENT_REPORT = "\nUNION ALL\n".join(
+    [
+        _restatements("clickstream_monthly", "Customer_ID", ["Customer_ID", "snapshot_date", *FE]),
+        _restatements("attribute_history", "Customer_ID", ["Customer_ID", "snapshot_date", *ATTRIBUTE_VALUES]),
+        _restatements("financial_history", "Customer_ID", ["Customer_ID", "snapshot_date", *FINANCIAL_VALUES]),
+        _restatements(
+            "loan_daily", "loan_id",
+            ["loan_id", "Customer_ID", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt", "paid_amt",
+             "overdue_amt", "balance", "snapshot_date"],
+        ),
+    ]
+)
+
+DELINQUENCY_ROLL_RATES = f"""WITH {SILVER_LOANS_CTE},
+arrears AS (SELECT loan_id, snapshot_date, max(installments_missed) AS missed FROM silver_loans GROUP BY 1, 2),
+moves AS (
+  SELECT b.snapshot_date, a.missed AS missed_before, b.missed AS missed_after, count(*) AS loans
+  FROM arrears a JOIN arrears b ON a.loan_id = b.loan_id AND b.snapshot_date = a.snapshot_date + INTERVAL 1 MONTH
+  GROUP BY 1, 2, 3
+)
+SELECT *, loans / sum(loans) OVER (PARTITION BY snapshot_date, missed_before) AS roll_rate FROM moves"""
+
+FEATURE_DRIFT_BY_MONTH = f"""WITH cells AS (
+  {' UNION ALL '.join(f"SELECT {parse_date('snapshot_date')} AS d, '{c}' AS feature, CASE WHEN NOT isnan({c}) THEN {c} END AS v FROM clickstream_monthly" for c in FE)}
+),
+base AS (SELECT * FROM cells WHERE d BETWEEN DATE '2023-07-01' AND DATE '2024-06-30'),
+ranked AS (
+  SELECT feature, v, row_number() OVER (PARTITION BY feature ORDER BY v) AS place, count(*) OVER (PARTITION BY feature) AS n
+  FROM base WHERE v IS NOT NULL
+),
+cuts AS (SELECT DISTINCT feature, min(v) AS cut FROM ranked, generate_series(1, 9) g(k) WHERE 10 * place >= k * n GROUP BY feature, k),
+edges AS (SELECT feature, list(cut) AS cuts FROM cuts GROUP BY feature),
+binned AS (
+  SELECT d, feature, CASE WHEN v IS NULL THEN -1 ELSE len(list_filter(cuts, lambda c: c < v)) END AS bin FROM cells JOIN edges USING (feature)
+),
+e AS (
+  SELECT feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share
+  FROM binned WHERE d BETWEEN DATE '2023-07-01' AND DATE '2024-06-30' GROUP BY feature, bin
+),
+a AS (
+  SELECT d, feature, bin, count(*) / sum(count(*)) OVER (PARTITION BY d, feature) AS share, sum(count(*)) OVER (PARTITION BY d, feature) AS n
+  FROM binned WHERE d BETWEEN DATE '2024-07-01' AND DATE '2024-12-01' AND day(d) = 1 GROUP BY d, feature, bin
+),
+months AS (SELECT DISTINCT d, feature, n FROM a),
+bins AS (SELECT feature, bin FROM e UNION SELECT feature, bin FROM a)
+SELECT d AS snapshot_date, feature, CAST(n AS BIGINT) AS rows,
+       sum((greatest(coalesce(a.share, 0), 0.0001) - greatest(coalesce(e.share, 0), 0.0001))
+           * ln(greatest(coalesce(a.share, 0), 0.0001) / greatest(coalesce(e.share, 0), 0.0001))) AS psi
+FROM months JOIN bins USING (feature) LEFT JOIN e USING (feature, bin) LEFT JOIN a USING (d, feature, bin, n)
+GROUP BY d, feature, n"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlake.ml import model as mdl
 from creditlake.ml.boosting import BoostedTrees
 from creditlake.operators.auc import auc_by_group
+from creditlake.operators.ordered import running_sums_before
 
 
 def predictions(fitted: BoostedTrees, scaler: dict, clickstream: DataFrame, model_name: str) -> DataFrame:
@@ -18,6 +19,33 @@ def predictions(fitted: BoostedTrees, scaler: dict, clickstream: DataFrame, mode
     )
 
 
+def with_outcomes(predictions_df: DataFrame, labels: DataFrame) -> DataFrame:
+    """The predictions whose customer has a label in the same month, with that label."""
+    return predictions_df.join(labels.select("Customer_ID", "snapshot_date", "label"), ["Customer_ID", "snapshot_date"])
+
+
 def auc_by_month(predictions_df: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = predictions_df.join(labels.select("Customer_ID", "snapshot_date", "label"), ["Customer_ID", "snapshot_date"])
-    return auc_by_group(joined, "label", "model_predictions", ["snapshot_date"])
+    return auc_by_group(with_outcomes(predictions_df, labels), "label", "model_predictions", ["snapshot_date"])
+
+
+def cutoff_table(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Bad rate by band of predicted risk, and what approving all bands up to each would mean.
+
+    ``scored`` has ``model_predictions`` and ``label``. Band 1 is the safest; each
+    holds about the same number of rows, and equal predictions share a band.
+    """
+    counts = scored.groupBy("model_predictions").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad"))
+    total = F.broadcast(counts.agg(F.sum("n").alias("total")).withColumn("one", F.lit(1)))
+    placed = running_sums_before(counts, "model_predictions", ["n"]).withColumn("one", F.lit(1)).join(total, "one")
+    n_bad, score = F.sum("bad"), F.col("model_predictions")
+    by_band = placed.groupBy((F.floor(F.col("n_before") * bands / F.col("total")) + 1).cast("int").alias("band")).agg(
+        F.sum("n").alias("loans"), n_bad.alias("defaults"), F.min(score).alias("min_score"), F.max(score).alias("max_score")
+    )
+    # One row for each band.
+    safer = Window.orderBy("band")
+    approved, everything = F.sum("loans").over(safer), F.sum("loans").over(Window.partitionBy())
+    return by_band.select(
+        "band", "loans", "defaults", (F.col("defaults") / F.col("loans")).alias("bad_rate"), "min_score", "max_score",
+        (approved / everything).alias("approved_share"),
+        (F.sum("defaults").over(safer) / approved).alias("approved_bad_rate"),
+    )

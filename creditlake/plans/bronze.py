@@ -21,6 +21,11 @@ def parse_dates(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: parse_feed_date(F.col(c)) for c in columns})
 
 
+def date_columns(feed: DataFrame) -> list[str]:
+    """The columns of a raw feed that hold dates as text."""
+    return [name for name, kind in feed.dtypes if kind == "string" and name.endswith("_date")]
+
+
 def snapshot_rows(df: DataFrame, months: list[dt.date], date_col: str = "snapshot_date") -> DataFrame:
     """Rows whose parsed date is exactly one of the run months."""
     return df.where(in_months(F.col(date_col), months))

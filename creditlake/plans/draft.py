@@ -19,6 +19,7 @@ from creditlake import config
 from creditlake.functions import loans as ln
 from creditlake.functions.clickstream import exact_sum_parts, truncated_mean_of
 from creditlake.functions.dates import next_month_start, parse_feed_date
+from creditlake.operators.hot_keys import join_hot_left
 from creditlake.operators.asof import latest_in_month
 from creditlake.operators.spine import in_months
 
@@ -114,9 +115,4 @@ def feature_store_previous_month(
     """Every re-dated loan left-joined to its run date's activity, profile and
     balance-sheet rows, each unique per customer and run date."""
     keys = ["customer_id", "snapshot_date"]
-    df = (
-        loans.join(profiles, keys, "left")
-        .join(balances, keys, "left")
-        .join(activity, keys, "left")
-    )
-    return df.select(*FEATURE_COLUMNS)
+    return join_hot_left(loans, [profiles, balances, activity], keys).select(*FEATURE_COLUMNS)

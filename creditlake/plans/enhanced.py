@@ -10,10 +10,12 @@ unbounded form as its own operator.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlake import config
+from creditlake import config, schemas
 from creditlake.functions import attributes as attr
 from creditlake.functions import clickstream as cs
 from creditlake.functions import financials as fin
@@ -23,7 +25,9 @@ from creditlake.functions.dates import parse_feed_date
 from creditlake.functions.text import duration_to_months, extract_numeric_prefix
 from creditlake.operators.asof import latest_per_key
 from creditlake.operators.fill import fill_by_type
+from creditlake.operators.hot_keys import join_hot_left
 from creditlake.plans import silver
+from creditlake.plans.bronze import parse_dates
 
 # ---------------------------------------------------------------- loans
 
@@ -86,11 +90,24 @@ def with_loan_health(loans: DataFrame) -> DataFrame:
 def silver_loans_enhanced(bronze_loans: DataFrame) -> DataFrame:
     """Main silver loans plus calendar months on book, schedule-based days past
     due, progress ratios, payment discipline and the health score."""
-    df = silver.silver_loans(bronze_loans)
-    df = with_schedule_dpd(with_calendar_mob(df))
+    df = silver.silver_loans(with_schedule_dpd(with_calendar_mob(bronze_loans)))
     return with_loan_health(with_payment_discipline(with_loan_progress(df)))
 
 
+def cumulative_loans_enhanced(raw_loans: DataFrame, months: list[dt.date]) -> DataFrame:
+    """For each run month, the enhanced silver loans of that month and all before it.
+
+    A loan row comes back in every later run month with its values unchanged and
+    the month as ``processing_date``, so each month shows the whole book's
+    history as known then. Rows without a readable snapshot date are left out.
+    """
+    dated = parse_dates(raw_loans, ["loan_start_date", "snapshot_date"]).where(F.col("snapshot_date") <= F.lit(max(months)))
+    rows = silver_loans_enhanced(dated)
+    later = F.filter(F.lit(sorted(months)), lambda month: month >= F.col("snapshot_date"))
+    base = [*schemas.column_names(schemas.SILVER_LOANS), "processing_date"]
+    return rows.withColumn("processing_date", F.explode(later)).select(*base, *(c for c in rows.columns if c not in base))
+
+
 # ---------------------------------------------------------------- clickstream
 
 
@@ -287,12 +304,12 @@ def loan_feature_join(
     """
     keys = ["Customer_ID", "snapshot_date"]
     df = loans.where(F.col("mob") == mob).select(*LOAN_BASE, *LOAN_FEATURES)
-    click = _without_clashes(clickstream, df.columns, tuple(keys))
-    df = df.join(click, keys, "left")
-    attrs = attributes.drop("snapshot_date").withColumnRenamed("processing_date", "snapshot_date")
-    df = df.join(_without_clashes(attrs, df.columns, tuple(keys)), keys, "left")
-    fins = financials.drop("snapshot_date").withColumnRenamed("processing_date", "snapshot_date")
-    return df.join(_without_clashes(fins, df.columns, tuple(keys)), keys, "left")
+    by_month = lambda table: table.drop("snapshot_date").withColumnRenamed("processing_date", "snapshot_date")
+    present, sides = list(df.columns), []
+    for side in (clickstream, by_month(attributes), by_month(financials)):
+        sides.append(_without_clashes(side, present, tuple(keys)))
+        present += [c for c in sides[-1].columns if c not in keys]
+    return join_hot_left(df, sides, keys)
 
 
 def gold_feature_store_enhanced(joined: DataFrame) -> DataFrame:

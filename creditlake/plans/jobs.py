@@ -11,10 +11,12 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditlake import config
+from creditlake import config, schemas
 from creditlake.plans import bronze, gold, silver, validation
-from creditlake.sources.feeds import Feeds
+from creditlake.plans.monitoring import control_totals
+from creditlake.sources.feeds import Feeds, read_feed_csv
 from creditlake.sources.store import Store
 
 SNAPSHOT = "snapshot_date"
@@ -75,6 +77,26 @@ def feature_store_job(
     return store.write(features, "gold", "feature_store", SNAPSHOT, months)
 
 
+def csv_ingest_job(spark: SparkSession, delivery_dir: str, store: Store) -> DataFrame:
+    """Lands the main feeds, delivered as headed CSV, in monthly bronze tables.
+
+    Dates are typed, and the delivered text is kept beside them (as
+    ``<name>_text``), so that no row is lost over an unreadable date. Returns the
+    control totals by feed and date of what has landed, to compare with the
+    sender's figures.
+    """
+    landed = {}
+    for name in schemas.MAIN_FEEDS:
+        feed = read_feed_csv(spark, os.path.join(delivery_dir, f"{name}.csv"), name)
+        dates = bronze.date_columns(feed)
+        typed = bronze.parse_dates(feed.withColumns({f"{c}_text": F.col(c) for c in dates}), dates)
+        path = store.path("bronze", name)
+        typed.hint("rebalance", F.col(SNAPSHOT)).write.mode("overwrite").partitionBy(SNAPSHOT).parquet(path)
+        stored = spark.read.schema(typed.schema).parquet(path)
+        landed[name] = stored.select(*(F.col(f"{c}_text").alias(c) if c in dates else c for c in feed.columns))
+    return control_totals(landed)
+
+
 def datamart_job(
     spark: SparkSession, landing_dir: str, store: Store, months: list[dt.date]
 ) -> DataFrame:

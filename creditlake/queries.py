@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from creditlake import config, schemas
 from creditlake.functions.dates import month_range, parse_feed_date
+from creditlake.ml import backtest
 from creditlake.ml import model as mdl
 from creditlake.ml import scoring
 from creditlake.ml import splits as ml_splits
 from creditlake.ml import training
 from creditlake.operators.auc import auc_by_group
 from creditlake.operators.spine import month_spine as spine
-from creditlake.plans import bronze, draft, enhanced, gold, jobs, marts, profiling, silver, validation
+from creditlake.plans import bronze, draft, enhanced, gold, jobs, marts, monitoring, profiling, silver, validation
 from creditlake.sources.feeds import Feeds
 from creditlake.sources.store import Store, job_root
 from creditlake.streaming import jobs as streams
@@ -236,7 +237,14 @@ def loan_health(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def silver_loan_enhanced(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
-    """Enhanced silver loans for the run months, written partitioned by month."""
+    """For each run month, the enhanced silver loans known by then, written partitioned by run month."""
+    loans = enhanced.cumulative_loans_enhanced(Feeds(spark, landing_dir).loan_daily, list(months))
+    store = _store(spark, "enhanced_datamart", landing_dir)
+    return store.write(loans, "silver", "loan_history_enhanced", "processing_date", list(months))
+
+
+def _monthly_loans_enhanced(spark: SparkSession, landing_dir: str, months: list) -> DataFrame:
+    """The enhanced silver loans with each row in its own month only."""
     store = _store(spark, "enhanced_datamart", landing_dir)
     b = jobs.write_bronze_loans(store, Feeds(spark, landing_dir), list(months))
     return store.write(enhanced.silver_loans_enhanced(b), "silver", "loan_daily_enhanced", "snapshot_date", list(months))
@@ -379,7 +387,7 @@ def comprehensive_risk_score(spark: SparkSession, landing_dir: str) -> DataFrame
 
 
 def _enhanced_silvers(spark: SparkSession, landing_dir: str, months: list) -> tuple:
-    loans = silver_loan_enhanced(spark, landing_dir, months)
+    loans = _monthly_loans_enhanced(spark, landing_dir, months)
     click = silver_clickstream_enhanced(spark, landing_dir, months)
     attrs = silver_attributes_enhanced(spark, landing_dir, months)
     fins = silver_financials_enhanced(spark, landing_dir, months)
@@ -653,6 +661,66 @@ def score_auc_by_month(spark: SparkSession, landing_dir: str, model_name: str =
     return scoring.auc_by_month(predictions, label_store_backfill(spark, landing_dir))
 
 
+def score_cutoff_table(spark: SparkSession, landing_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
+    """Bad rate and approval share by band of predicted risk, over all scored months, to choose a cut-off."""
+    predictions = prediction_backfill(spark, landing_dir, None, model_name)
+    return scoring.cutoff_table(scoring.with_outcomes(predictions, label_store_backfill(spark, landing_dir)))
+
+
+BACKTEST_DATES = month_range(config.BACKTEST_START, config.BACKFILL_END)
+
+
+def walk_forward_backtest(spark: SparkSession, landing_dir: str, train_dates=BACKTEST_DATES) -> DataFrame:
+    """The default model refitted at successive train dates, each tested on the two months after its training window."""
+    return backtest.walk_forward(_labels(spark, landing_dir), Feeds(spark, landing_dir).clickstream_monthly, list(train_dates))
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def _report(spark: SparkSession, name: str, landing_dir: str, report: DataFrame) -> DataFrame:
+    """The report written as a table and read back."""
+    path = os.path.join(job_root(spark, name, landing_dir), "report")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def feature_leakage_scan(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """How well each numeric feature alone separates defaulted loans from the others."""
+    store = _store(spark, "leakage_scan", landing_dir)
+    months = list(months)
+    attributes = store.write(_silver_attributes(spark, landing_dir, months), "silver", "attributes", "processing_date", months)
+    financials = store.write(_silver_financials(spark, landing_dir, months), "silver", "financials", "processing_date", months)
+    scan = monitoring.feature_separation(
+        _silver_loans(spark, landing_dir, months), _silver_clickstream(spark, landing_dir, months), attributes, financials
+    )
+    return _report(spark, "feature_leakage_scan", landing_dir, scan)
+
+
+def feature_drift_by_month(spark: SparkSession, landing_dir: str, train_date: dt.date = config.TRAIN_DATE) -> DataFrame:
+    """Stability index of each clickstream feature in the months after the training window."""
+    window = ml_splits.modelling_windows(train_date)
+    counts = monitoring.value_counts(Feeds(spark, landing_dir).clickstream_monthly, config.FEATURE_COLUMNS)
+    return monitoring.feature_drift(
+        _report(spark, "feature_drift_by_month", landing_dir, counts),
+        (window["train_test_start"], window["train_test_end"]),
+        month_range(window["oot_start"], config.BACKFILL_END),
+    )
+
+
+RECORD_IDS = {name: "loan_id" if name == "loan_daily" else "Customer_ID" for name in schemas.MAIN_FEEDS}
+
+
+def restatement_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Records that a feed delivered more than once with different values, and the columns that changed."""
+    return monitoring.restatements(_main_feeds(spark, landing_dir), RECORD_IDS)
+
+
+def delinquency_roll_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How loans move from month to month between numbers of missed instalments."""
+    return monitoring.roll_rates(_silver_loans(spark, landing_dir))
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake import schemas
-from creditlake.sources.store import path_exists
+from creditlake.sources.store import CSV_OPTIONS, path_exists
 
 
 def feed_path(landing_dir: str, name: str) -> str:
@@ -65,4 +65,13 @@ def read_feed_csv(spark: SparkSession, path: str, name: str, all_strings: bool =
     schema = schemas.RAW_FEEDS[name]
     if all_strings:
         schema = schemas.struct([(f.name, schemas.S) for f in schema.fields])
-    return spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(schema).csv(path)
+
+
+def write_feed_csv(feed: DataFrame, path: str) -> None:
+    """Delivers a feed as headed CSV files in a new folder; :func:`read_feed_csv` reads them back unchanged.
+
+    A file whose texts may hold line breaks is read by one task, so large feeds
+    should come in many files; here each task writes its own.
+    """
+    feed.write.options(**CSV_OPTIONS).csv(path)

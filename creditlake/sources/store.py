@@ -21,6 +21,13 @@ from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold")
 
+#: Headed CSV that gives every text back as written: all values in quotes, quotes inside doubled,
+#: backslashes plain, and line breaks and blanks kept. NULL and empty text become one.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "quoteAll": True, "lineSep": "\n", "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
@@ -89,7 +96,7 @@ class Store:
         (
             observed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .option("header", True)
+            .options(**(CSV_OPTIONS if file_format == "csv" else {}))
             .partitionBy(partition_col)
             .format(file_format)
             .save(path)
@@ -97,9 +104,9 @@ class Store:
         written = set(obs.get["months"] or [])
         body = T.StructType([f for f in schema.fields if f.name != partition_col])
         for month in sorted(set(months) - written):
-            self.spark.createDataFrame([], body).write.mode("overwrite").option("header", True).format(
-                file_format
-            ).save(os.path.join(path, f"{partition_col}={month.isoformat()}"))
+            self.spark.createDataFrame([], body).write.mode("overwrite").options(
+                **(CSV_OPTIONS if file_format == "csv" else {})
+            ).format(file_format).save(os.path.join(path, f"{partition_col}={month.isoformat()}"))
         return self.read_path(path, schema, partition_col, months, file_format)
 
     def read_path(
@@ -113,7 +120,7 @@ class Store:
         stored = T.StructType(
             [f for f in schema.fields if f.name != partition_col] + [schema[partition_col]]
         )
-        df = self.spark.read.schema(stored).option("header", True).format(file_format).load(path)
+        df = self.spark.read.schema(stored).options(**(CSV_OPTIONS if file_format == "csv" else {})).format(file_format).load(path)
         if months is not None:
             df = df.where(F.col(partition_col).isin(list(months)))
         return df.select(schema.fieldNames())

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from creditlake import queries, schemas
 from creditlake.functions.dates import month_range
-from creditlake.plans import jobs
+from creditlake.plans import bronze, jobs
+from creditlake.sources import feeds
 from creditlake.sources.feeds import Feeds
 from creditlake.sources.store import Store
 from tests.oracle import rows_of
@@ -140,3 +141,33 @@ def test_landing_address_does_not_depend_on_working_directory(spark, monkeypatch
     monkeypatch.chdir(tmp_path)
     assert job_root(spark, "job", "file:///feeds/landing/") == before
     assert job_root(spark, "job", "/feeds/landing") == before
+
+
+def test_csv_feeds_keep_every_value(spark, tmp_path):
+    """Texts made up for the test: line breaks, quotes, backslashes, separators and outer blanks."""
+    texts = ["CU1 ", " x", "a\nb", "a\r\nb", "\r", 'q"q', '"', "\\", '\\"', "a,b", "#c", "\tx\t", "東京 é", "x\\", '1\n"2","3"\n', "", None]
+    rows = [(text, text, k, text, "x", text) for k, text in enumerate(texts)]
+    path = str(tmp_path / "attribute_history.csv")
+    feeds.write_feed_csv(spark.createDataFrame(rows, schemas.RAW_ATTRIBUTES), path)
+    found = {r.Age: r for r in feeds.read_feed_csv(spark, path, "attribute_history").collect()}
+    assert [tuple(v or "" for v in (found[k].Customer_ID, found[k].Name, found[k].SSN, found[k].snapshot_date)) for k in range(len(texts))] == [
+        (text or "",) * 4 for text in texts
+    ]
+    numbers = [0.1 + 0.2, 1e308, 5e-324, 1 / 3, float("inf"), None]
+    path = str(tmp_path / "clickstream_monthly.csv")
+    feeds.write_feed_csv(spark.createDataFrame([(str(k), "d", *[x] * 20) for k, x in enumerate(numbers)], schemas.RAW_CLICKSTREAM), path)
+    assert [r.fe_1 for r in feeds.read_feed_csv(spark, path, "clickstream_monthly").orderBy("Customer_ID").collect()] == numbers
+
+
+def test_csv_ingest_lands_all_rows_and_counts_them(spark, tmp_path):
+    """Feeds made up for the test, of which only the attributes have rows."""
+    for name in schemas.MAIN_FEEDS:
+        rows = [("c", "Ann\nLee ", 30, "", None, "2023-01-01"), ("d", None, None, "1", "x", "1/1/2023"), ("é", "b", 5, "1", "x", "?")]
+        feed = spark.createDataFrame(rows if name == "attribute_history" else [], schemas.RAW_FEEDS[name])
+        feeds.write_feed_csv(feed, str(tmp_path / f"{name}.csv"))
+    store = Store(spark, str(tmp_path / "store"))
+    totals = {r.snapshot_date: tuple(r)[2:] for r in jobs.csv_ingest_job(spark, str(tmp_path), store).collect()}
+    assert totals == {dt.date(2023, 1, 1): (2, 4, 30, 30.0), None: (1, 0, 5, 5.0)}
+    assert bronze.date_columns(spark.createDataFrame([], schemas.RAW_FINANCIALS)) == ["snapshot_date"]
+    landed = spark.read.parquet(store.path("bronze", "attribute_history"))
+    assert landed.where("snapshot_date = '2023-01-01'").count() == 2 and landed.where("Name = 'Ann\\nLee '").count() == 1
