@@ -38,11 +38,12 @@ BLOCK_BYTES = 4 << 20
 
 def run_buckets(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The number of words of each text, and the text and the bucket of every run of up to ``longest`` words."""
-    lists = pc.split_pattern_regex(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")), BETWEEN_WORDS)
+    # In lower case first: after a cast, that kernel reads a slice from the wrong place.
+    lists = pc.split_pattern_regex(pc.ascii_lower(texts.fill_null("")).cast(pa.large_string()), BETWEEN_WORDS)
     words, row = pc.list_flatten(lists), pc.list_parent_indices(lists)
     real = pc.greater(pc.binary_length(words), 0)
     words, row = words.filter(real).dictionary_encode(), row.filter(real).to_numpy()
-    known = [w.encode() for w in words.dictionary.to_pylist()]
+    known = words.dictionary.cast(pa.large_binary()).to_pylist()
     index = words.indices.to_numpy().astype(np.int64)
     runs, names, rows, found = index, known, [], []
     for length in range(1, longest + 1):

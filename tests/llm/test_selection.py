@@ -8,6 +8,7 @@ import re
 import zlib
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -154,6 +155,15 @@ def test_target_sample_matches_plain_drawing(spark, longest):
     assert target_sampling.sample_like(documents.limit(0), other).count() == 0
 
 
+def test_words_of_a_part_of_a_batch():
+    texts = pa.array(["Oak", "elm ash", None, "Fir oak  fir", ""])
+    for column in (texts, texts.cast(pa.large_string())):
+        words, rows, found = target_sampling.run_buckets(column.slice(1, 4), 2, 1000)
+        assert words.tolist() == [2, 0, 3, 0]
+        runs = [(0, b"elm"), (0, b"ash"), (2, b"fir"), (2, b"oak"), (2, b"fir"), (0, b"elm ash"), (2, b"fir oak"), (2, b"oak fir")]
+        assert list(zip(rows.tolist(), found.tolist())) == [(row, zlib.crc32(run) % 1000) for row, run in runs]
+
+
 def test_equal_scores_are_drawn_by_id(spark):
     rows = [(k, 30 if k else 3, 5 if k % 2 else 7) for k in range(21)] + [(None, 30, 7)]
     scored = spark.createDataFrame(rows, "doc_id int, n_words long, score long")
