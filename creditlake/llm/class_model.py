@@ -26,7 +26,8 @@ GROUPS = CLASSES * OUTPUTS
 #: Weight rows of the second softmax: one for each class, the others hashed.
 WITHIN_ROWS = 8192
 STEP_SIZE = 1.0
-BATCH_TOKENS = 8192
+#: Words of one gradient step; their scores fit a processor's cache.
+BATCH_TOKENS = 4096
 #: Stands for the end of a text, as a word.
 END_HASH = np.uint64(0x5851F42D4C957F2D)
 
@@ -70,13 +71,20 @@ def within_class(history: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.column_stack([classes.astype(np.int32), hashed])
 
 
-def log_probabilities(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
-    """Natural logarithms of every class's or output's probability after each history."""
-    scores = weights[history[:, 0]]
+def _scores(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
+    """The sum of each history's weights for every class or output, less the largest."""
+    scores = weights.take(history[:, 0], axis=0)
     for k in range(1, history.shape[1]):
-        scores += weights[history[:, k]]
+        scores += weights.take(history[:, k], axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
+
+
+def log_probabilities(weights: np.ndarray, history: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the ``chosen`` class's or output's probability after each history."""
+    scores = _scores(weights, history)
+    own = scores[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 class Trainer:
@@ -89,15 +97,17 @@ class Trainer:
     def learn(self, history: np.ndarray, classes: np.ndarray) -> None:
         for start in range(0, len(classes), BATCH_TOKENS):
             rows, own = history[start : start + BATCH_TOKENS], classes[start : start + BATCH_TOKENS]
-            miss = -np.exp(log_probabilities(self.weights, rows))
+            miss = _scores(self.weights, rows)
+            np.exp(miss, out=miss)
+            miss /= -miss.sum(axis=1, keepdims=True)
             miss[np.arange(len(own)), own] += 1
             for k in range(rows.shape[1]):
                 order = np.argsort(rows[:, k])
                 ordered = rows[order, k]
                 first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-                slope = np.add.reduceat(miss[order], first, axis=0)
+                slope = np.add.reduceat(miss.take(order, axis=0), first, axis=0)
                 touched = ordered[first]
-                self.squares[touched] += (slope**2).sum(axis=1)
+                self.squares[touched] += np.einsum("ij,ij->i", slope, slope)
                 self.weights[touched] += STEP_SIZE * slope / np.sqrt(self.squares[touched])[:, None]
 
 

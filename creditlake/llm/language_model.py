@@ -30,8 +30,10 @@ from creditlake.llm.words import TOKEN_BYTES, find_words, text_blocks
 from creditlake.shipping import ship_package
 
 CHUNK_BLOCKS = 8
+#: About as many bytes of words are counted in one place.
+RANGE_BYTES = 16 << 20
 PIECE = "chunk string, part int, hashes binary, trained binary, groups binary"
-ANSWER = "chunk string, part int, counts binary, totals array<double>"
+ANSWER = "chunk string, part int, counts binary, totals binary"
 
 
 def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
@@ -132,10 +134,8 @@ def read_chunks(texts: DataFrame, classes: np.ndarray, weights: np.ndarray, with
             history = tokens.history()
             for start in range(0, len(own), class_model.BATCH_TOKENS):
                 part = slice(start, start + class_model.BATCH_TOKENS)
-                found = log_probabilities(weights, history[part])
-                inside = log_probabilities(within, within_class(history[part], own[part]))
-                at = np.arange(len(found))
-                scores[part] = found[at, own[part]] + inside[at, tokens.outputs[part]]
+                of_class = log_probabilities(weights, history[part], own[part])
+                scores[part] = of_class + log_probabilities(within, within_class(history[part], own[part]), tokens.outputs[part])
             parts.append((rows, tokens, scores))
             if len(parts) == CHUNK_BLOCKS:
                 yield pack(parts)
@@ -178,7 +178,7 @@ def count_words(chunks: DataFrame, parts: int) -> DataFrame:
         ends = np.cumsum([len(h) // 8 for h in asked.hashes])
         packed = [c.astype(np.uint64).tobytes() for c in np.split(counts[word], ends[:-1])]
         own = {"chunk": asked.chunk, "part": asked.part, "counts": packed, "totals": None}
-        whole = {"chunk": [None], "part": [None], "counts": [None], "totals": [totals.tolist()]}
+        whole = {"chunk": [None], "part": [None], "counts": [None], "totals": [totals.astype(float).tobytes()]}
         return pd.concat([pd.DataFrame(own), pd.DataFrame(whole)]).astype({"part": "Int32"})
 
     asked = chunks.select("chunk", "hashes", "trained", "groups").mapInArrow(ask, PIECE)
@@ -203,11 +203,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     classes, within = learn_classes(training)
     weights, within = learn_weights(training, classes, within)
     chunks = stored(read_chunks(texts, classes, weights, within), "text-chunks")
-    answers = stored(count_words(chunks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "word-counts")
-    totals = answers.where("chunk is null").select(F.posexplode("totals").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
-    sums = np.zeros(2 * GROUPS)
-    for row in totals.collect():
-        sums[row.at] = row.n
+    asked = chunks.agg(F.coalesce(F.sum(F.octet_length("hashes")), F.lit(0))).first()[0]
+    answers = stored(count_words(chunks, asked // RANGE_BYTES + 1), "word-counts")
+    sums = summed(answers.where("chunk is null").select("totals"), (2 * GROUPS,))
     words, distinct = sums[:GROUPS], sums[GROUPS:]
     base_total = np.log10(words.sum() + 0.5 * (distinct.sum() + 1))
     group_totals = np.log10(words + 0.5 * (distinct + 1))
