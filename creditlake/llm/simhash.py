@@ -126,7 +126,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     ``prints`` has each ``fingerprint`` once, with the number of its ``copies``.
     """
     spark = prints.sparkSession
-    labels = stored(prints.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("label")), "labels")
+    labels = None
     masks = chain_starts()
     keys = F.explode(F.array(*(F.struct(F.lit(s).alias("start"), F.lit(m).cast("long").alias("mask")) for s, m in masks)))
     members = prints.select("fingerprint", "copies", keys.alias("key")).select("key.*", "fingerprint", "copies")
@@ -138,8 +138,13 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
             .where("n > 1")
         )
         members = stored(members.join(small_side(buckets), BUCKET), "bucket-members")
+        if labels is None:
+            # Only fingerprints that share a bucket can have links.
+            shared = members.select(F.col("fingerprint").alias("node")).distinct()
+            labels = stored(shared.withColumn("label", F.col("node")), "labels")
         if members.isEmpty():
-            return labels
+            own = prints.select(F.col("fingerprint").alias("node")).join(labels, "node", "left")
+            return own.select("node", F.coalesce("label", "node").alias("label"))
         labels = merge_groups(labels, links(members, "hub", "fingerprint"))
         members = members.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint")
         mixed = members.where("n > 2").groupBy(*BUCKET).agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
