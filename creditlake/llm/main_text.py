@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,12 +58,12 @@ MAIN_SHARE = 0.8
 
 @dataclass
 class Block:
-    """A stretch of text between block elements, and where it stands."""
+    """A stretch of text between block elements, and the number of its place in the page's tree."""
 
-    path: tuple[str, ...]
-    aside: bool
+    place: int
     text: str
     linked: int
+    aside: bool = False
 
     @property
     def weight(self) -> int:
@@ -70,9 +71,49 @@ class Block:
         return max(0, len(self.text) - 2 * self.linked)
 
 
-def article_depth(path: tuple[str, ...]) -> int:
-    """The length of the path to the outermost article or main element, 0 if there is none."""
-    return next((k for k, name in enumerate(path, 1) if name.partition(".")[0] in ("article", "main")), 0)
+@dataclass
+class Tree:
+    """The container paths of a page. Place 0 is the page itself; a place comes after the one around it.
+
+    ``article`` is the outermost article or main element at or around a place, -1 if there is none.
+    """
+
+    names: list[str] = field(default_factory=lambda: [""])
+    outer: list[int] = field(default_factory=lambda: [-1])
+    article: list[int] = field(default_factory=lambda: [-1])
+    depth: list[int] = field(default_factory=lambda: [0])
+    inner: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def enter(self, place: int, name: str) -> int:
+        """The place of the containers called ``name`` directly in ``place``."""
+        found = self.inner.setdefault((place, name), len(self.names))
+        if found == len(self.names):
+            self.names.append(name)
+            self.outer.append(place)
+            self.depth.append(self.depth[place] + 1)
+            starts = self.article[place] < 0 and name.partition(".")[0] in ("article", "main")
+            self.article.append(found if starts else self.article[place])
+        return found
+
+    def path(self, place: int) -> tuple[str, ...]:
+        names = []
+        while place:
+            names.append(self.names[place])
+            place = self.outer[place]
+        return tuple(reversed(names))
+
+    def find(self, path: tuple[str, ...]) -> int | None:
+        place = 0
+        for name in path:
+            if (place := self.inner.get((place, name))) is None:
+                return None
+        return place
+
+
+@dataclass
+class Page:
+    tree: Tree
+    blocks: list[Block]
 
 
 @dataclass
@@ -86,6 +127,7 @@ class Element:
     reply: bool
     in_article: bool
     first: int
+    place: int = 0
     last: int = -1
     has_main: bool = False
     has_article: bool = False
@@ -105,60 +147,63 @@ def _describe(tag: str, attributes: str, in_article: bool, first: int) -> Elemen
     return Element(tag, ".".join([tag, *classes]), aside, fixed, bool(words & REPLY_WORDS), in_article, first)
 
 
-def _mark_asides(blocks: list[Block], elements: list[Element]) -> None:
+def _mark_asides(page: Page, elements: list[Element]) -> None:
     """Marks the blocks that stand beside the article.
 
     An element that encloses the article is not aside, whatever it is called;
     the elements in it are then judged one by one. ``elements`` come in the
     order in which they begin.
     """
-    sums = [0, *accumulate(b.weight for b in blocks)]
     asides = [e for e in elements if e.aside and e.last > e.first]
-
-    def mark(some: list[Element]) -> None:
-        done = 0
-        for e in some:
-            for block in blocks[max(e.first, done) : e.last]:
-                block.aside = True
-            done = max(done, e.last)
+    if not asides:
+        return
+    weights = np.array([b.weight for b in page.blocks])
+    in_article = np.array([page.tree.article[b.place] >= 0 for b in page.blocks])
+    sums = np.concatenate([[0], np.cumsum(weights)])
+    #: How many elements that count as aside each block stands in.
+    around = np.zeros(len(weights) + 1, np.int64)
+    for e in asides:
+        around[e.first] += 1
+        around[e.last] -= 1
+    around = np.cumsum(around)[:-1]
 
     def encloses_article(e: Element) -> bool:
         inside = sums[e.last] - sums[e.first]
         if e.has_main or not e.has_article and (e.fixed or 2 * inside <= sums[-1]):
             return e.has_main
-        earlier, later = ([b for b in part if b.weight and not b.aside] for part in (blocks[: e.first], blocks[e.last :]))
+        others = (around == 0) & (weights > 0)
         if e.has_article:
-            return inside > sum(b.weight for b in earlier + later if e.fixed or e.reply or article_depth(b.path))
+            return inside > weights[others if e.fixed or e.reply else others & in_article].sum()
         if e.reply:
-            return not earlier
-        return e.in_article or not any(article_depth(b.path) for b in earlier + later)
+            return not others[: e.first].any()
+        return e.in_article or not (others & in_article).any()
 
-    mark(asides)
     done = 0
-    for k, e in enumerate(asides):
+    for e in asides:
         if e.first < done:
             continue
         if encloses_article(e):
-            for block in blocks[e.first : e.last]:
-                block.aside = False
-            mark([inner for inner in asides[k + 1 :] if inner.first < e.last])
+            around[e.first : e.last] -= 1
         else:
             done = e.last
+    for block, n in zip(page.blocks, around.tolist()):
+        block.aside = n > 0
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order; never fails on malformed markup."""
-    blocks: list[Block] = []
+def read_page(source: str) -> Page:
+    """The containers and blocks of a page in order; never fails on malformed markup."""
+    page = Page(Tree(), [])
     parts: list[str] = []
     elements: list[Element] = []
     stack: list[Element] = []
+    opened: Counter[str] = Counter()
     linked, in_link, at = 0, False, 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(tuple(e.name for e in stack), False, text, linked))
+            page.blocks.append(Block(stack[-1].place if stack else 0, text, linked))
         parts.clear()
         linked = 0
 
@@ -169,8 +214,17 @@ def read_blocks(page: str) -> list[Block]:
             parts.append(text)
             linked += len(text) if in_link else 0
 
-    while found := TAG.search(page, at):
-        add(page[at : found.start()])
+    def close() -> Element:
+        element = stack.pop()
+        opened[element.tag] -= 1
+        element.last = len(page.blocks)
+        if stack:
+            stack[-1].has_main |= element.has_main or element.tag == "main"
+            stack[-1].has_article |= element.has_article or element.tag == "article" and not element.reply
+        return element
+
+    while found := TAG.search(source, at):
+        add(source[at : found.start()])
         at = found.end()
         tag = (found[2] or found[5] or "").lower()
         if not tag:
@@ -178,8 +232,8 @@ def read_blocks(page: str) -> list[Block]:
         closing = bool(found[1] or found[4])
         if tag in RAW:
             if not closing:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-                at = end.end() if end else len(page) if tag != "head" else at
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
+                at = end.end() if end else len(source) if tag != "head" else at
             continue
         if tag == "a":
             in_link = not closing
@@ -190,53 +244,57 @@ def read_blocks(page: str) -> list[Block]:
         flush()
         if tag in CONTAINERS:
             if not closing:
-                within = any(e.tag in ("article", "main") for e in stack)
-                element = _describe(tag, found[3] or found[6] or "", within, len(blocks))
-                for outer in stack:
-                    outer.has_main |= tag == "main"
-                    outer.has_article |= tag == "article" and not element.reply
+                within = bool(stack) and (stack[-1].in_article or stack[-1].tag in ("article", "main"))
+                element = _describe(tag, found[3] or found[6] or "", within, len(page.blocks))
+                element.place = page.tree.enter(stack[-1].place if stack else 0, element.name)
                 stack.append(element)
                 elements.append(element)
-            elif any(e.tag == tag for e in stack):
-                while stack:
-                    stack[-1].last = len(blocks)
-                    if stack.pop().tag == tag:
-                        break
-    add(page[at:])
+                opened[tag] += 1
+            elif opened[tag]:
+                while close().tag != tag:
+                    pass
+    add(source[at:])
     flush()
-    for element in stack:
-        element.last = len(blocks)
-    _mark_asides(blocks, elements)
-    return blocks
+    while stack:
+        close()
+    _mark_asides(page, elements)
+    return page
 
 
-def main_container(blocks: list[Block]) -> tuple[str, ...] | None:
+def main_container(page: Page) -> int | None:
     """The deepest container that holds most of a page's running text, or the whole article around it."""
-    weights: dict[tuple[str, ...], int] = {}
-    total = 0
-    for block in blocks:
-        weight = 0 if block.aside else block.weight
-        total += weight
-        for depth in range(len(block.path) + 1):
-            weights[block.path[:depth]] = weights.get(block.path[:depth], 0) + weight
-    if not total:
+    tree = page.tree
+    weights = [0] * len(tree.names)
+    for block in page.blocks:
+        weights[block.place] += 0 if block.aside else block.weight
+    for place in range(len(weights) - 1, 0, -1):
+        weights[tree.outer[place]] += weights[place]
+    if not weights[0]:
         return None
-    deepest = max((path for path, weight in weights.items() if weight >= MAIN_SHARE * total), key=len)
-    return deepest[: article_depth(deepest) or None]
+    deepest = max((k for k, weight in enumerate(weights) if weight >= MAIN_SHARE * weights[0]), key=tree.depth.__getitem__)
+    return tree.article[deepest] if tree.article[deepest] >= 0 else deepest
 
 
-def text_under(blocks: list[Block], path: tuple[str, ...]) -> str:
-    return "\n\n".join(b.text for b in blocks if not b.aside and b.path[: len(path)] == path)
+def text_under(page: Page, place: int) -> str:
+    """The text in a container and all containers of the same path."""
+    under = [k == place for k in range(len(page.tree.names))]
+    for k, outer in enumerate(page.tree.outer[1:], 1):
+        under[k] |= under[outer]
+    return "\n\n".join(b.text for b in page.blocks if not b.aside and under[b.place])
 
 
-def extract(page: str, agreed: str | None) -> str:
+def extract(source: str, agreed: str | None) -> str:
     """A page's main text, from the agreed container if the page has it, else from its own."""
-    blocks = read_blocks(page)
-    text = text_under(blocks, tuple(agreed.split(">"))) if agreed else ""
-    if text:
-        return text
-    own = main_container(blocks)
-    return text_under(blocks, own) if own is not None else text_under(blocks, ())
+    page = read_page(source)
+    place = page.tree.find(tuple(agreed.split(">"))) if agreed else None
+    text = text_under(page, place) if place is not None else ""
+    return text or text_under(page, main_container(page) or 0)
+
+
+def proposed_path(source: str) -> str | None:
+    """The path of the container that a page proposes; None if that is the page itself or it has no text."""
+    page = read_page(source)
+    return ">".join(page.tree.path(main_container(page) or 0)) or None
 
 
 def agreed_paths(pages: DataFrame) -> DataFrame:
@@ -248,8 +306,7 @@ def agreed_paths(pages: DataFrame) -> DataFrame:
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = (main_container(read_blocks(p or "")) for p in batch.column("html").to_pylist())
-            named = pa.array([">".join(p) if p else None for p in paths], pa.string())
+            named = pa.array([proposed_path(p or "") for p in batch.column("html").to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("host"), named], ["host", "path"])
 
     return (

@@ -2,10 +2,11 @@
 
 The words of each source, documents in a pseudorandom order, are packed into
 blocks. The mix is a row of slots, cut into output shards; how many slots of a
-shard each source fills is drawn at random. The draw is a multinomial one given
-the sources' totals, made by halving the row of slots again and again, so every
-shard finds its own counts and offsets without the others and the totals come
-out exactly. A source's slots take its blocks in an order of their own in each
+shard each source fills is drawn at random. The row of slots is first cut into
+long stretches that hold the sources in proportion. Within a stretch the draw is
+a multinomial one given its totals, made by halving the stretch again and again,
+so every shard finds its own counts and offsets without the others and the
+totals come out exactly. A source's slots take its blocks in an order of their own in each
 pass, by a pseudorandom permutation of block numbers, and the slots are joined
 to the documents by block number.
 """
@@ -33,8 +34,8 @@ BLOCK_WORDS = 256
 SHARD_SLOTS = 1024
 ORDER_BUCKET_ROWS = 10_000
 SEED = 7
-#: The largest population that numpy draws from exactly; beyond it a normal draw takes its place.
-EXACT_DRAW = 10**9
+#: Shards of a stretch: about 130 billion words, as many slots as numpy draws from exactly.
+STRETCH_SHARDS = 1 << 19
 
 SLOTS = "shard long, position int, source_at int, block long, words int"
 
@@ -103,13 +104,34 @@ class SourcePlan:
         return block, np.where(last, rest - at * BLOCK_WORDS, words)
 
 
-def shard_counts(shard: int, shards: int, totals: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
+def proportional_stretches(totals: list[int], slots: int) -> np.ndarray:
+    """How many of every ``slots`` slots each source fills: a row for each stretch, the last one shorter.
+
+    Each stretch takes its share of what is left of every source; the largest
+    fractions are rounded up.
+    """
+    left, rows = list(totals), []
+    while rest := sum(left):
+        size = min(slots, rest)
+        row = [n * size // rest for n in left]
+        by_fraction = sorted(range(len(left)), key=lambda k: (-(left[k] * size % rest), k))
+        for k in by_fraction[: size - sum(row)]:
+            row[k] += 1
+        rows.append(row)
+        left = [n - taken for n, taken in zip(left, row)]
+    return np.array(rows, np.int64).reshape(len(rows), len(totals))
+
+
+def shard_counts(shard: int, stretches: np.ndarray, stretch_shards: int = STRETCH_SHARDS) -> tuple[np.ndarray, np.ndarray]:
     """The slots that each source fills in one shard, and in all shards before it."""
-    first, last, counts, before = 0, shards, totals.copy(), np.zeros_like(totals)
+    stretch = shard // stretch_shards
+    counts, before = stretches[stretch], stretches[:stretch].sum(axis=0)
+    first = stretch * stretch_shards
+    last = first + -(-int(counts.sum()) // SHARD_SLOTS)
     while last - first > 1:
         middle = (first + last) // 2
-        size = min(middle * SHARD_SLOTS, slots) - first * SHARD_SLOTS
-        left = _draw(counts, size, np.random.default_rng([SEED, first, last]))
+        random = np.random.default_rng([SEED, first, last])
+        left = random.multivariate_hypergeometric(counts, (middle - first) * SHARD_SLOTS, method="marginals")
         if shard < middle:
             last, counts = middle, left
         else:
@@ -117,19 +139,6 @@ def shard_counts(shard: int, shards: int, totals: np.ndarray, slots: int) -> tup
     return counts, before
 
 
-def _draw(counts: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
-    """How many of ``size`` items drawn without return fall to each source."""
-    if counts.sum() < EXACT_DRAW:
-        return random.multivariate_hypergeometric(counts, size, method="marginals")
-    out, left, rest = np.zeros_like(counts), size, int(counts.sum())
-    for k, count in enumerate(counts.tolist()):
-        share, others = count / rest if rest else 0.0, rest - count
-        spread = np.sqrt(max(0.0, left * share * (1 - share) * (rest - left) / max(rest - 1, 1)))
-        out[k] = min(max(round(random.normal(left * share, spread)), left - others, 0), count, left)
-        left, rest = left - int(out[k]), others
-    return out
-
-
 def document_words(documents: DataFrame) -> DataFrame:
     """Every document's ``row``, ``doc_id``, ``source`` and ``size`` in words, and where its words begin in its source.
 
@@ -192,13 +201,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> M
     sizes = [totals[s] for s in sources]
     targets = source_targets(sizes, [weights[k % len(weights)] for k in range(len(sources))])
     plans = [SourcePlan(size, round(target)) for size, target in zip(sizes, targets)]
-    slots = np.array([p.slots for p in plans], np.int64)
-    shards = -(-int(slots.sum()) // SHARD_SLOTS)
+    stretches = proportional_stretches([p.slots for p in plans], STRETCH_SHARDS * SHARD_SLOTS)
+    shards = -(-int(stretches.sum()) // SHARD_SLOTS)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column(0).to_pylist():
-                counts, before = shard_counts(shard, shards, slots, int(slots.sum()))
+                counts, before = shard_counts(shard, stretches)
                 parts = [
                     (np.full(n, k), *plans[k].blocks_of(start + np.arange(n), k))
                     for k, (n, start) in enumerate(zip(counts.tolist(), before.tolist()))
@@ -214,7 +223,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> M
                     ["shard", "position", "source_at", "block", "words"],
                 )
 
-    filled = spark.range(shards).mapInArrow(fill, SLOTS)
+    # Stored, so that the join below knows how many slots there are and broadcasts only a small table.
+    filled = stored(spark.range(shards).mapInArrow(fill, SLOTS), "mix-slots")
     listed = spark.createDataFrame(
         [(k, s, sizes[k], targets[k]) for k, s in enumerate(sources)],
         "source_at int, named string, source_size long, target double",

@@ -114,6 +114,21 @@ def test_mix_meets_targets(spark):
     assert mixing.source_targets([10, 100, 100], [5, 2, 1]) == [30, 120, 60]
 
 
+def test_shards_of_every_stretch_add_up_to_the_totals():
+    totals = [9_000, 5, 0, 41_234]
+    stretches = mixing.proportional_stretches(totals, 4 * mixing.SHARD_SLOTS)
+    assert stretches.sum(axis=0).tolist() == totals and (stretches >= 0).all()
+    assert set(stretches[:-1].sum(axis=1).tolist()) == {4 * mixing.SHARD_SLOTS}
+    before = np.zeros(4, np.int64)
+    for shard in range(-(-sum(totals) // mixing.SHARD_SLOTS)):
+        counts, found = mixing.shard_counts(shard, stretches, 4)
+        assert found.tolist() == before.tolist()
+        assert counts.sum() == min(mixing.SHARD_SLOTS, sum(totals) - before.sum())
+        before += counts
+    assert before.tolist() == totals
+    assert mixing.proportional_stretches([], 10).shape == (0, 0)
+
+
 def test_language_model_counts_and_total_probability(spark):
     draw = random.Random(6)
     texts = [" ".join(draw.choice(["The", "cat", "sat", "on", "mats"]) for _ in range(draw.randrange(30))) for _ in range(60)] + [None, "new Word"]

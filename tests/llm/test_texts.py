@@ -6,6 +6,7 @@ All addresses, numbers and keys in these tests are made up.
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -140,6 +141,21 @@ def test_wrappers_of_the_article_are_not_aside(markup, text):
     assert "".join(main_text.extract(f"<body>{markup}</body>", None).split()) == "".join(text.split())
 
 
+@pytest.mark.parametrize(
+    "tag, kept",
+    [
+        ("<div>", 16_000),  # the innermost container with four fifths of the text
+        ("<div></section>", 16_000),
+        ("<div class=ad>", 8_000),  # the same, once the inner half has gone as an advert
+        ("<div class=comments><article>", 10_000),  # the outer half, as comments aren't longer than their article
+    ],
+)
+def test_unclosed_tags_take_time_in_proportion(tag, kept):
+    began = time.monotonic()
+    assert main_text.extract(f"{tag}some words " * 20_000, None).count("some words") == kept
+    assert time.monotonic() - began < 20
+
+
 def test_pages_of_a_host_agree(spark):
     usual = "<body><div class='post-{0}'><p>" + "long text " * 20 + "</p></div><div class=x><p>{1}</p></div></body>"
     rows = [(k, "http://a.example/x", usual.format(k, "short")) for k in range(5)]
