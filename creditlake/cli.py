@@ -4,6 +4,7 @@
     python -m creditlake.cli backfill --landing DIR --start 2023-01-01 --end 2024-12-01
     python -m creditlake.cli train --landing DIR --snapshotdate 2024-09-01
     python -m creditlake.cli score --landing DIR --snapshotdate 2024-10-01 --modelname credit_model_2024_09_01.pkl
+    python -m creditlake.cli forecast --landing DIR --snapshotdate 2024-06-01
 
 ``score`` takes ``--enddate`` to score all months from the snapshot date to that one.
 """
@@ -35,7 +36,7 @@ def session(cores: str) -> SparkSession:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="creditlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("bronze-loans", "train", "score", "backfill"):
+    for name in ("bronze-loans", "train", "score", "forecast", "backfill"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True, help="folder with one <feed>.parquet or <feed>.csv per feed")
         p.add_argument("--master", default="*", help="local cores when no cluster master is configured")
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         result = queries.bronze_loan_snapshot(spark, args.landing, args.snapshotdate)
     elif args.command == "train":
         result = queries.train_default_model(spark, args.landing, args.snapshotdate)
+    elif args.command == "forecast":
+        result = queries.new_loan_default_forecast(spark, args.landing, args.snapshotdate)
     elif args.command == "score":
         result = queries.prediction_backfill(
             spark, args.landing, month_range(args.snapshotdate, args.enddate or args.snapshotdate), args.modelname

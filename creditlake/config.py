@@ -43,6 +43,9 @@ SCORE_START = dt.date(2024, 9, 1)
 SCORE_END = dt.date(2024, 12, 1)
 SCORE_MONTH = dt.date(2024, 10, 1)
 
+# Run date of the default forecast for new loans.
+FORECAST_DATE = dt.date(2024, 6, 1)
+
 FEATURE_COUNT = 20
 FEATURE_COLUMNS = [f"fe_{j}" for j in range(1, FEATURE_COUNT + 1)]
 

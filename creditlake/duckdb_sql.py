@@ -824,3 +824,33 @@ SELECT d AS snapshot_date, feature, CAST(n AS BIGINT) AS rows,
            * ln(greatest(coalesce(a.share, 0), 0.0001) / greatest(coalesce(e.share, 0), 0.0001))) AS psi
 FROM months JOIN bins USING (feature) LEFT JOIN e USING (feature, bin) LEFT JOIN a USING (d, feature, bin, n)
 GROUP BY d, feature, n"""
+
+LOAN_BALANCE_BREAKS = f"""WITH {BRONZE_LOANS_CTE}
+SELECT DISTINCT b.loan_id, b.Customer_ID, b.snapshot_date, a.balance AS balance_before, b.paid_amt, b.balance,
+  round(b.balance - (a.balance - b.paid_amt), 2) AS difference
+FROM bronze_loans a JOIN bronze_loans b
+  ON a.loan_id = b.loan_id AND a.Customer_ID = b.Customer_ID AND b.snapshot_date = a.snapshot_date + INTERVAL 1 MONTH
+WHERE NOT isnan(a.balance) AND NOT isnan(b.balance) AND NOT isnan(b.paid_amt)
+  AND abs(round(b.balance - (a.balance - b.paid_amt), 2)) > 0.10"""
+
+PORTFOLIO_RISK_REPORT = f"""WITH {SILVER_LOANS_CTE},
+owed AS (SELECT *, CASE WHEN isnan(balance) OR balance IS NULL THEN 0 ELSE balance END AS owes, coalesce(dpd, 0) AS late FROM silver_loans),
+worst AS (
+  SELECT * FROM owed
+  QUALIFY row_number() OVER (PARTITION BY loan_id, Customer_ID, snapshot_date ORDER BY late DESC, owes DESC, tenure DESC) = 1
+),
+history AS (SELECT Customer_ID, {parse_date('snapshot_date')} AS since, Occupation FROM attribute_history),
+newest AS (
+  SELECT c.Customer_ID, c.snapshot_date, h.Occupation FROM (SELECT DISTINCT Customer_ID, snapshot_date FROM worst) c
+  JOIN history h ON h.Customer_ID = c.Customer_ID AND h.since <= c.snapshot_date
+  QUALIFY rank() OVER (PARTITION BY c.Customer_ID, c.snapshot_date ORDER BY h.since DESC) = 1
+),
+placed AS (
+  SELECT w.*, coalesce(j.job, 'Unknown') AS occupation FROM worst w
+  LEFT JOIN (SELECT Customer_ID, snapshot_date, min(Occupation) AS job FROM newest GROUP BY 1, 2) j USING (Customer_ID, snapshot_date)
+)
+SELECT snapshot_date, tenure, occupation, count(*) AS loans, sum(owes) AS balance,
+  coalesce(sum(owes) FILTER (late >= 30), 0) AS balance_30, coalesce(sum(owes) FILTER (late >= 90), 0) AS balance_90,
+  CASE WHEN sum(owes) <> 0 THEN coalesce(sum(owes) FILTER (late >= 30), 0) / sum(owes) END AS par_30,
+  CASE WHEN sum(owes) <> 0 THEN coalesce(sum(owes) FILTER (late >= 90), 0) / sum(owes) END AS par_90
+FROM placed GROUP BY GROUPING SETS ((snapshot_date, tenure, occupation), (snapshot_date, tenure), (snapshot_date, occupation), (snapshot_date))"""

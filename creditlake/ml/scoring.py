@@ -19,6 +19,28 @@ def predictions(fitted: BoostedTrees, scaler: dict, clickstream: DataFrame, mode
     )
 
 
+def reasons(fitted: BoostedTrees, scaled: DataFrame) -> DataFrame:
+    """For each scaled clickstream row, its prediction and the features that raise it, largest effect first.
+
+    A feature's effect is what the prediction loses if that feature alone takes
+    its train mean. Features without an effect above 0 are left out.
+    """
+    used = fitted.features()
+    number = {f"{c}_scaled": k for k, c in enumerate(mdl.FEATURES)}
+    named = F.transform(
+        F.arrays_zip(F.col("changes").alias("effect"), F.array(*(F.lit(number[c]) for c in used)).cast("array<int>").alias("at")),
+        lambda e: F.struct((-e["effect"]).alias("rank"), e["at"].alias("at")),
+    )
+    raised = F.array_sort(F.filter(named, lambda e: e["rank"] < 0))
+    names = F.array(*(F.lit(c) for c in mdl.FEATURES))
+    scored = mdl.score(fitted, scaled, "model_predictions").withColumn("changes", fitted.effects(scaled.sparkSession))
+    return scored.withColumn("raised", raised).select(
+        "Customer_ID", "snapshot_date", "model_predictions",
+        F.transform("raised", lambda e: F.get(names, e["at"])).alias("reasons"),
+        F.transform("raised", lambda e: -e["rank"]).alias("effects"),
+    )
+
+
 def with_outcomes(predictions_df: DataFrame, labels: DataFrame) -> DataFrame:
     """The predictions whose customer has a label in the same month, with that label."""
     return predictions_df.join(labels.select("Customer_ID", "snapshot_date", "label"), ["Customer_ID", "snapshot_date"])

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from creditlake import config, schemas
 from creditlake.functions.dates import month_range, parse_feed_date
-from creditlake.ml import backtest
+from creditlake.ml import backtest, forecast
 from creditlake.ml import model as mdl
 from creditlake.ml import scoring
 from creditlake.ml import splits as ml_splits
 from creditlake.ml import training
 from creditlake.operators.auc import auc_by_group
 from creditlake.operators.spine import month_spine as spine
-from creditlake.plans import bronze, draft, enhanced, gold, jobs, marts, monitoring, profiling, silver, validation
+from creditlake.plans import bronze, draft, enhanced, gold, jobs, marts, monitoring, portfolio, profiling, silver, validation
 from creditlake.sources.feeds import Feeds
 from creditlake.sources.store import Store, job_root
 from creditlake.streaming import jobs as streams
@@ -721,6 +721,59 @@ def delinquency_roll_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
     return monitoring.roll_rates(_silver_loans(spark, landing_dir))
 
 
+def loan_balance_breaks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Loan months whose balance doesn't follow from the month before and the payment."""
+    return portfolio.balance_breaks(_bronze_loans(spark, landing_dir))
+
+
+def portfolio_risk_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Outstanding balance and its overdue share by month, loan term and occupation, with subtotals."""
+    return portfolio.portfolio_risk(_silver_loans(spark, landing_dir), Feeds(spark, landing_dir).attribute_history)
+
+
+def customer_profile_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The attribute and financial records of each customer with the period in which they were the newest."""
+    feeds = Feeds(spark, landing_dir)
+    return portfolio.profile_history(feeds.attribute_history, feeds.financial_history)
+
+
+# ---------------------------------------------------------------- lending decisions
+
+
+def application_feature_set(spark: SparkSession, landing_dir: str, months=BACKFILL_MONTHS) -> DataFrame:
+    """What was known about each borrower on the day the loan started, beside the outcome six months later."""
+    months = list(months)
+    store = _store(spark, f"applications_{_span(months)}", landing_dir)
+    loans = store.write(_silver_loans(spark, landing_dir, months), "silver", "loans", "snapshot_date", months)
+    return portfolio.application_features(
+        loans, gold.label_store(loans), _silver_clickstream(spark, landing_dir, months),
+        _silver_attributes(spark, landing_dir, months), _silver_financials(spark, landing_dir, months), months,
+    )
+
+
+def new_loan_default_forecast(spark: SparkSession, landing_dir: str, run_date: dt.date = config.FORECAST_DATE) -> DataFrame:
+    """Default risk of loans too young to have an outcome, learnt from what was known about older ones.
+
+    Uses nothing dated after ``run_date``. Saves the model under that date and
+    replaces that date's forecasts.
+    """
+    starts = [m for m in BACKFILL_MONTHS if m <= run_date]
+    store = _store(spark, "forecasts", landing_dir)
+    known = store.write(application_feature_set(spark, landing_dir, starts), "silver", f"applications_{run_date.isoformat()}", "application_date", starts)
+    fitted, forecasts = forecast.forecast_defaults(known, run_date)
+    fitted.save(spark, os.path.join(store.root, "models", run_date.isoformat()))
+    dated = forecasts.withColumn("run_date", F.lit(run_date))
+    return store.write(dated, "gold", "default_forecasts", "run_date", [run_date]).drop("run_date")
+
+
+def score_reason_codes(spark: SparkSession, landing_dir: str, months=None, model_name: str = MODEL_NAME) -> DataFrame:
+    """Which features raised each predicted default risk, strongest first."""
+    months = list(months or month_range(config.SCORE_START, config.SCORE_END))
+    fitted, scaler = _saved_model(spark, landing_dir, model_name)
+    clicks = bronze.bronze_clickstream(Feeds(spark, landing_dir).clickstream_monthly, months)
+    return scoring.reasons(fitted, mdl.apply_scaler(clicks, scaler))
+
+
 # ---------------------------------------------------------------- streaming
 
 
