@@ -267,7 +267,8 @@ def silver_financials_enhanced(bronze_fin: DataFrame) -> DataFrame:
 
 def comprehensive_risk_score(financials: DataFrame, occupation: DataFrame) -> DataFrame:
     """Credit-mix plus payment-behaviour plus occupation risk, NULL or missing as 0."""
-    occ = occupation.select("Customer_ID", "processing_date", "occupation_risk_score")
+    # Both sides have a row for each customer and run month, many times what their feeds' size suggests: never broadcast.
+    occ = occupation.select("Customer_ID", "processing_date", "occupation_risk_score").hint("merge")
     joined = financials.join(occ, ["Customer_ID", "processing_date"], "left")
     zero = F.lit(0)
     score = (
