@@ -28,11 +28,11 @@ LABEL_LOANS, FEATURE_LOANS = "loan_daily", "loan_features"
 
 
 def write_bronze_loans(store: Store, feeds: Feeds, months: list[dt.date], table: str = LABEL_LOANS) -> DataFrame:
-    return store.write(bronze.bronze_loans(feeds.loan_daily, months), "bronze", table, SNAPSHOT, months)
+    return store.write(bronze.bronze_loans(feeds.loan_daily, months), "bronze", table, SNAPSHOT, months, in_place=True)
 
 
 def write_silver_loans(store: Store, bronze_loans: DataFrame, months: list[dt.date], table: str = LABEL_LOANS) -> DataFrame:
-    return store.write(silver.silver_loans(bronze_loans), "silver", table, SNAPSHOT, months)
+    return store.write(silver.silver_loans(bronze_loans), "silver", table, SNAPSHOT, months, in_place=True)
 
 
 def label_store_job(
@@ -62,19 +62,19 @@ def feature_store_job(
     bronze_loans = write_bronze_loans(store, feeds, months, FEATURE_LOANS)
     silver_loans = write_silver_loans(store, bronze_loans, months, FEATURE_LOANS)
     b_click = store.write(
-        bronze.bronze_clickstream(feeds.clickstream_monthly, months), "bronze", "clickstream", SNAPSHOT, months
+        bronze.bronze_clickstream(feeds.clickstream_monthly, months), "bronze", "clickstream", SNAPSHOT, months, in_place=True
     )
     b_attr = store.write(
-        bronze.bronze_latest_state(feeds.attribute_history, months), "bronze", "attributes", PROCESSING, months
+        bronze.bronze_latest_state(feeds.attribute_history, months), "bronze", "attributes", PROCESSING, months, in_place=True
     )
     b_fin = store.write(
-        bronze.bronze_latest_state(feeds.financial_history, months), "bronze", "financials", PROCESSING, months
+        bronze.bronze_latest_state(feeds.financial_history, months), "bronze", "financials", PROCESSING, months, in_place=True
     )
-    s_click = store.write(silver.silver_clickstream(b_click), "silver", "clickstream", SNAPSHOT, months)
-    s_attr = store.write(silver.silver_attributes(b_attr), "silver", "attributes", PROCESSING, months)
-    s_fin = store.write(silver.silver_financials(b_fin), "silver", "financials", PROCESSING, months)
+    s_click = store.write(silver.silver_clickstream(b_click), "silver", "clickstream", SNAPSHOT, months, in_place=True)
+    s_attr = store.write(silver.silver_attributes(b_attr), "silver", "attributes", PROCESSING, months, in_place=True)
+    s_fin = store.write(silver.silver_financials(b_fin), "silver", "financials", PROCESSING, months, in_place=True)
     features = gold.feature_store(s_click, silver_loans, s_attr, s_fin, mob)
-    return store.write(features, "gold", "feature_store", SNAPSHOT, months)
+    return store.write(features, "gold", "feature_store", SNAPSHOT, months, in_place=True)
 
 
 def csv_ingest_job(spark: SparkSession, delivery_dir: str, store: Store) -> DataFrame:

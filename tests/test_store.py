@@ -171,3 +171,12 @@ def test_csv_ingest_lands_all_rows_and_counts_them(spark, tmp_path):
     assert bronze.date_columns(spark.createDataFrame([], schemas.RAW_FINANCIALS)) == ["snapshot_date"]
     landed = spark.read.parquet(store.path("bronze", "attribute_history"))
     assert landed.where("snapshot_date = '2023-01-01'").count() == 2 and landed.where("Name = 'Ann\\nLee '").count() == 1
+
+
+def test_rows_written_in_place_replace_their_months(spark):
+    store, months = Store(spark, tempfile.mkdtemp(prefix="run-place-")), [dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
+    rows = spark.range(10).select("id", F.add_months(F.lit(months[0]), F.col("id").cast("int") % 2).alias("month"))
+    store.write(rows, "bronze", "t", "month", months, in_place=True)
+    kept = store.write(rows.where("id < 5 and id % 2 = 0"), "bronze", "t", "month", months[:1], in_place=True)
+    assert sorted(r.id for r in kept.collect()) == [0, 2, 4]
+    assert store.read("bronze", "t", rows.schema, "month", months).count() == 8
