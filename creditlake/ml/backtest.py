@@ -32,12 +32,14 @@ def _scaled(rows: DataFrame) -> DataFrame:
     """The features standardised with the statistics of each model's own training rows."""
     valid = lambda c: F.when(~F.isnan(c), F.col(c))
     statistics = [f(valid(c)).alias(f"{name}_{c}") for c in FEATURES for name, f in (("m", F.avg), ("s", F.stddev_pop))]
-    # One row for each train date.
-    fitted = F.broadcast(rows.where("fold = 0").groupBy("model").agg(*statistics))
     # Rounded, so that the order in which partitions are added up doesn't show.
-    short = lambda name: F.format_string("%.10e", F.coalesce(name, F.lit(0.0))).cast("double")
-    spread = lambda c: F.when(short(f"s_{c}") > 0, short(f"s_{c}")).otherwise(F.lit(1.0))
-    scaled = [((valid(c) - short(f"m_{c}")) / spread(c)).alias(f"{c}_scaled") for c in FEATURES]
+    short = lambda name: F.format_string("%.10e", F.coalesce(name, F.lit(0.0))).cast("double").alias(name)
+    # One row for each train date.
+    fitted = rows.where("fold = 0").groupBy("model").agg(*statistics)
+    fitted = F.broadcast(fitted.select("model", *(short(f"{name}_{c}") for c in FEATURES for name in "ms")))
+    # Without rows to learn from there are no statistics; values then stay as they are.
+    mean, spread = lambda c: F.coalesce(f"m_{c}", F.lit(0.0)), lambda c: F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(F.lit(1.0))
+    scaled = [((valid(c) - mean(c)) / spread(c)).alias(f"{c}_scaled") for c in FEATURES]
     return rows.join(fitted, "model", "left").select("model", "fold", "label", *scaled)
 
 

@@ -89,6 +89,14 @@ def test_cutoff_bands_keep_equal_scores_together(spark):
     assert (found[0].approved_share, found[0].min_score, found[0].max_score) == (0.3, 0.1, 0.1)
 
 
+def test_backtest_rounds_statistics_once_for_each_date(spark):
+    features = (F.col("id").cast("double").alias(c) for c in backtest.FEATURES)
+    rows = spark.range(3).select(F.lit(0).alias("model"), F.lit(0).alias("fold"), F.lit(1).alias("label"), *features)
+    plan = backtest._scaled(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "format_string" in plan
+    assert "format_string" not in plan.splitlines()[0]
+
+
 def test_backtest_of_a_date_depends_on_earlier_rows_only(spark):
     """Labels and clicks made up for the test: the label follows the first feature."""
     draw, labels, clicks = random.Random(2), [], []
