@@ -89,6 +89,18 @@ def test_cutoff_bands_keep_equal_scores_together(spark):
     assert (found[0].approved_share, found[0].min_score, found[0].max_score) == (0.3, 0.1, 0.1)
 
 
+def test_leakage_scan_writes_rows_where_they_are(spark, sf001, monkeypatch):
+    write, in_place = queries.Store.write, {}
+
+    def noted(self, df, layer, table, *args, **options):
+        in_place[table] = options.get("in_place", False)
+        return write(self, df, layer, table, *args, **options)
+
+    monkeypatch.setattr(queries.Store, "write", noted)
+    queries.feature_leakage_scan(spark, sf001, [JAN, FEB])
+    assert in_place == {"attributes": True, "financials": True}
+
+
 def test_backtest_rounds_statistics_once_for_each_date(spark):
     features = (F.col("id").cast("double").alias(c) for c in backtest.FEATURES)
     rows = spark.range(3).select(F.lit(0).alias("model"), F.lit(0).alias("fold"), F.lit(1).alias("label"), *features)
