@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Working column: which share of its key's rows a row belongs to.
 SHARE = "_share"
+#: Bits in which the keys of a table are marked. They take at most 2**21 rows of 64 bits, however many keys there are.
+KEY_BITS = 2**27
 
 
 def hot_keys(rows: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
@@ -45,12 +47,27 @@ def repeated(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(F.broadcast(hot), keys, "left").select(*rows.columns, shares.alias(SHARE))
 
 
+def likely_partners(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose key isn't in ``other``, and with all whose key is.
+
+    The keys of ``other`` are marked in a broadcast table of bits by their hash, so no row is shuffled.
+    """
+    mark = F.pmod(F.xxhash64(*keys), F.lit(KEY_BITS))
+    place, bit = F.floor(mark / 64).cast("long"), F.expr("shiftleft(1L, cast(_mark % 64 as int))")
+    marked = other.select(mark.alias("_mark")).groupBy(F.floor(F.col("_mark") / 64).cast("long").alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    placed = rows.withColumns({"_mark": mark, "_place": place})
+    return placed.join(F.broadcast(marked), "_place").where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def join_hot_left(left: DataFrame, others: list[DataFrame], keys: list[str], tasks: int | None = None) -> DataFrame:
-    """``left`` left-joined to each of ``others`` on ``keys``, its hot keys dealt over several tasks."""
+    """``left`` left-joined to each of ``others`` on ``keys``, its hot keys dealt over several tasks.
+
+    Only rows of ``others`` that are likely to have a partner are sent to these tasks.
+    """
     hot = hot_keys(left, keys, tasks)
     out = dealt(left, hot, keys)
     for other in others:
-        out = out.join(repeated(other, hot, keys), [*keys, SHARE], "left")
+        out = out.join(repeated(likely_partners(other, left, keys), hot, keys), [*keys, SHARE], "left")
     return out.drop(SHARE)
 
 

@@ -38,3 +38,15 @@ def test_a_hot_key_is_joined_in_several_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_only_likely_partners_are_sent_to_a_join(spark):
+    few = spark.range(50).selectExpr("concat('k', id * 100) as key", "cast(id % 2 as int) as month")
+    many = spark.range(5000).selectExpr("concat('k', id) as key", "cast(id / 100 % 2 as int) as month", "id as row")
+    keys = ["key", "month"]
+    found = hot_keys.likely_partners(many, few, keys)
+    assert found.columns == many.columns
+    partners = set(many.join(few, keys, "left_semi").select("row").toPandas()["row"])
+    kept = list(found.toPandas()["row"])
+    assert len(partners) == 50 and partners <= set(kept)
+    assert len(kept) == len(set(kept)) < 100
