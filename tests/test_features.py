@@ -1,4 +1,5 @@
 from creditlake import queries, duckdb_sql
+from creditlake.plans import gold
 from tests.oracle import assert_matches_sql
 
 
@@ -40,3 +41,15 @@ def test_feature_store_matches_sql(spark, sf001):
 
 def test_store_validation_matches_sql(spark, sf001):
     assert_matches_sql(queries.datamart_backfill(spark, sf001), sf001, duckdb_sql.STORE_VALIDATION)
+
+
+def test_features_are_written_by_the_tasks_that_join_them(spark):
+    def table(month, columns):
+        numbers = {c: "double" for c in columns} | {"Customer_ID": "string", "loan_id": "string", month: "date"}
+        return spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in numbers.items()))
+
+    features = gold.feature_store(
+        table("snapshot_date", ["fe_sum"]).drop("loan_id"), table("snapshot_date", gold.LOAN_FEATURES),
+        table("processing_date", gold.ATTRIBUTE_FEATURES), table("processing_date", gold.FINANCIAL_FEATURES),
+    )
+    assert "Rebalance" not in features._jdf.queryExecution().optimizedPlan().toString()
