@@ -47,7 +47,8 @@ def with_outcomes(predictions_df: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def auc_by_month(predictions_df: DataFrame, labels: DataFrame) -> DataFrame:
-    return auc_by_group(with_outcomes(predictions_df, labels), "label", "model_predictions", ["snapshot_date"])
+    # Ranking reads the joined rows several times.
+    return auc_by_group(with_outcomes(predictions_df, labels).persist(), "label", "model_predictions", ["snapshot_date"])
 
 
 def cutoff_table(scored: DataFrame, bands: int = 10) -> DataFrame:

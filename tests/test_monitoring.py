@@ -126,3 +126,19 @@ def test_backtest_of_a_date_depends_on_earlier_rows_only(spark):
     assert (row.train_rows, row.oot_rows, row.oot_end) == (540, 90, dt.date(2024, 2, 29)) and row.auc_oot > 0.8
     empty = together[dates[2]]
     assert (empty.train_rows, empty.oot_rows, empty.train_label_rate) == (0, 45, None)
+
+
+@pytest.mark.parametrize("report", [scoring.auc_by_month])
+def test_score_reports_join_outcomes_once(spark, report):
+    """Four predictions made up for the test; each is worked out only once."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def predicted(number):
+        worked_out.add(1)
+        return number / 10.0
+
+    customers = spark.range(4).select(F.col("id").cast("string").alias("Customer_ID"), F.lit(JAN).alias("snapshot_date"), "id")
+    labels = customers.select("Customer_ID", "snapshot_date", (F.col("id") % 2).cast("int").alias("label"))
+    assert report(customers.withColumn("model_predictions", predicted("id")).drop("id"), labels).count() > 0
+    assert worked_out.value == 4
