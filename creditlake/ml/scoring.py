@@ -57,7 +57,7 @@ def cutoff_table(scored: DataFrame, bands: int = 10) -> DataFrame:
     ``scored`` has ``model_predictions`` and ``label``. Band 1 is the safest; each
     holds about the same number of rows, and equal predictions share a band.
     """
-    counts = scored.groupBy("model_predictions").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad"))
+    counts = scored.groupBy("model_predictions").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("bad")).persist()
     total = F.broadcast(counts.agg(F.sum("n").alias("total")).withColumn("one", F.lit(1)))
     placed = running_sums_before(counts, "model_predictions", ["n"]).withColumn("one", F.lit(1)).join(total, "one")
     n_bad, score = F.sum("bad"), F.col("model_predictions")

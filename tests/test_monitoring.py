@@ -128,7 +128,7 @@ def test_backtest_of_a_date_depends_on_earlier_rows_only(spark):
     assert (empty.train_rows, empty.oot_rows, empty.train_label_rate) == (0, 45, None)
 
 
-@pytest.mark.parametrize("report", [scoring.auc_by_month])
+@pytest.mark.parametrize("report", [scoring.auc_by_month, lambda made, labels: scoring.cutoff_table(scoring.with_outcomes(made, labels))])
 def test_score_reports_join_outcomes_once(spark, report):
     """Four predictions made up for the test; each is worked out only once."""
     worked_out = spark.sparkContext.accumulator(0)
